@@ -161,14 +161,12 @@ def fit_linear(train: DataFrame, label: str, numeric: list[str], categorical: li
             k1, k2 = index[(g[0], r[g[0]])], index[(g[1], r[g[1]])]
             a[k1, k2] = a[k2, k1] = n
 
-    constraints = []
+    blocks = []
     for c in categorical:
-        row = np.zeros(p)
-        for v, cnt in counts[c].items():
-            row[index[(c, v)]] = cnt
-        if row.any():
-            constraints.append(row)
-    beta = _solve_constrained(a, b, np.array(constraints) if constraints else np.zeros((0, p)))
+        values = sorted(counts[c])
+        if values:
+            blocks.append((index[(c, values[0])], np.array([counts[c][v] for v in values], dtype=float)))
+    beta = _solve_constrained(a, b, blocks)
 
     cat_weights = {c: {v: float(beta[index[(c, v)]]) for v in counts[c]} for c in categorical}
     return LinearModel(label=label, numeric=list(numeric), categorical=list(categorical),
@@ -177,21 +175,49 @@ def fit_linear(train: DataFrame, label: str, numeric: list[str], categorical: li
                        category_weights=cat_weights, category_counts=counts)
 
 
-def _solve_constrained(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Minimize ``|y - X beta|^2`` subject to ``c beta = 0`` from ``a = X'X``, ``b = X'y``."""
+def _solve_constrained(a: np.ndarray, b: np.ndarray,
+                       blocks: list[tuple[int, np.ndarray]]) -> np.ndarray:
+    """Minimize ``|y - X beta|^2`` given ``a = X'X`` and ``b = X'y``.
+
+    Each block ``(start, f)`` constrains ``sum_i f_i * beta[start + i] = 0``. The
+    problem is solved in an orthonormal basis of the constraints' null space that
+    is block-diagonal (identity on unconstrained columns), after scaling every
+    column to unit norm so that a huge numeric range (an outlier distance) does
+    not swamp the category columns; one refinement step follows.
+    """
     p = a.shape[0]
-    if c.shape[0]:
-        _, s, vh = np.linalg.svd(c, full_matrices=True)
-        rank = int((s > s.max() * 1e-12).sum())
-        basis = vh[rank:].T
-    else:
-        basis = np.eye(p)
+    basis = np.zeros((p, p - len(blocks)))
+    constrained = np.zeros(p, dtype=bool)
+    col = 0
+    for start, f in blocks:
+        m = len(f)
+        constrained[start:start + m] = True
+    for i in np.flatnonzero(~constrained):
+        basis[i, col] = 1.0
+        col += 1
+    for start, f in blocks:
+        m = len(f)
+        _, _, vh = np.linalg.svd(f[None, :], full_matrices=True)
+        basis[start:start + m, col:col + m - 1] = vh[1:].T
+        col += m - 1
     reduced = basis.T @ a @ basis
     rhs = basis.T @ b
-    z, *_ = np.linalg.lstsq(reduced, rhs, rcond=None)
-    # One step of iterative refinement against the reduced normal equations.
-    dz, *_ = np.linalg.lstsq(reduced, rhs - reduced @ z, rcond=None)
-    return basis @ (z + dz)
+    diag = np.sqrt(np.clip(np.diag(reduced), 1e-300, None))
+    scaled = reduced / np.outer(diag, diag)
+    srhs = rhs / diag
+    u, *_ = np.linalg.lstsq(scaled, srhs, rcond=None)
+    for _ in range(2):
+        du, *_ = np.linalg.lstsq(scaled, srhs - scaled @ u, rcond=None)
+        u = u + du
+    x = u / diag
+    # Directions the data leave undetermined: report the minimum-norm solution
+    # in the original (unscaled) coordinates.
+    _, sv, vt = np.linalg.svd(scaled)
+    free = vt[sv <= sv.max() * 1e-10].T
+    if free.size:
+        q, _ = np.linalg.qr(free / diag[:, None])
+        x = x - q @ (q.T @ x)
+    return basis @ x
 
 
 # ---------------------------------------------------------------- persistence
