@@ -123,3 +123,51 @@ def approx_fare_distance_quantiles(spark: SparkSession, root: str,
     return agg.select("source_file",
                       *[F.col("_d")[i].alias(f"distance_{n}") for i, n in enumerate(names)],
                       *[F.col("_f")[i].alias(f"fare_{n}") for i, n in enumerate(names)])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ALL = ", ".join(YELLOW_COLUMNS)
+
+DUPLICATE_TRIPS_BY_FILE_SQL = f"""
+WITH per_value AS (
+  SELECT {_ALL}, source_file, count(*) AS n FROM yellow_trips GROUP BY ALL),
+firsts AS (
+  SELECT *, min(source_file) OVER (PARTITION BY {_ALL}) AS first_file FROM per_value)
+SELECT source_file, sum(n) AS row_count, count(*) AS distinct_rows, sum(n) - count(*) AS repeated_rows,
+       CAST(sum(CASE WHEN first_file < source_file THEN n ELSE 0 END) AS BIGINT) AS rows_seen_earlier
+FROM firsts GROUP BY source_file
+"""
+
+LATE_ROWS_BY_FILE_SQL = r"""
+WITH t AS (
+  SELECT source_file, tpep_pickup_datetime AS p,
+         CAST(regexp_extract(source_file, '_(\d{4}-\d{2})\.', 1) || '-01' AS TIMESTAMP) AS s,
+         CAST(regexp_extract(source_file, '_(\d{4})-', 1) AS INTEGER) AS y
+  FROM yellow_trips)
+SELECT source_file, count(*) AS row_count,
+       count(*) FILTER (WHERE p IS NULL) AS null_pickup,
+       count(*) FILTER (WHERE p < s) AS before_month,
+       count(*) FILTER (WHERE p >= s + INTERVAL 1 MONTH) AS after_month,
+       count(*) FILTER (WHERE year(p) <> y) AS other_year
+FROM t GROUP BY source_file
+"""
+
+TRIP_QUALITY_BY_FILE_SQL = """
+SELECT t.source_file, count(*) AS row_count,
+  count(*) FILTER (WHERE passenger_count IS NULL) AS no_meter_data,
+  count(*) FILTER (WHERE fare_amount = 0) AS zero_fare,
+  count(*) FILTER (WHERE total_amount < 0) AS negative_total,
+  count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS dropoff_before_pickup,
+  count(*) FILTER (WHERE trip_distance >= 100) AS long_distance,
+  count(*) FILTER (WHERE total_amount IS NOT NULL AND abs(total_amount - (
+      coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+      + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0)
+      + coalesce(congestion_surcharge, 0))) > 0.005) AS total_mismatch,
+  count(*) FILTER (WHERE PULocationID IS NULL OR DOLocationID IS NULL
+      OR PULocationID IN (264, 265) OR DOLocationID IN (264, 265)
+      OR PULocationID NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+      OR DOLocationID NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL))
+      AS unknown_zone
+FROM yellow_trips t GROUP BY t.source_file
+"""

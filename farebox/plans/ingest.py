@@ -173,3 +173,28 @@ def ingest_zone_lookup(spark: SparkSession, root: str, table_path: str | None =
     zones = taxi_zones(spark, root)
     replace_table(zones, path)
     return read_back(spark, path, zones.schema)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ROW_ORDINAL_PER_FILE_SQL = r"""
+SELECT source_file, line_no,
+       row_number() OVER (PARTITION BY source_file ORDER BY line_no) - 1 AS row_index
+FROM trip_file_lines WHERE regexp_replace(line, '\r$', '') <> ''
+"""
+
+LANDING_AUDIT_SQL = """
+WITH expected AS (
+  SELECT t.taxi || '_tripdata_' || m.period || '.csv' AS file_name, t.taxi AS taxi_type, m.period
+  FROM (VALUES ('yellow'), ('green')) t(taxi),
+       (VALUES ('2019-01'), ('2019-02'), ('2019-03'), ('2019-04'), ('2019-05'), ('2019-06')) m(period)),
+lines AS (
+  SELECT source_file, count(*) AS n, sum(octet_length(encode(line)) + 1) AS bytes
+  FROM trip_file_lines GROUP BY source_file)
+SELECT e.file_name, e.taxi_type, e.period, f.file_name IS NOT NULL AS present, f.landed_at,
+       CASE WHEN f.file_name IS NOT NULL THEN coalesce(l.n, 0) END AS line_count,
+       CAST(CASE WHEN f.file_name IS NOT NULL THEN coalesce(octet_length(encode(f.header_line)) + 1, 0)
+                 + coalesce(l.bytes, 0) END AS BIGINT) AS byte_count
+FROM expected e LEFT JOIN landed_files f ON f.file_name = e.file_name
+LEFT JOIN lines l ON l.source_file = e.file_name
+"""

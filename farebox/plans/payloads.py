@@ -67,3 +67,14 @@ def registry_pull_counts(spark: SparkSession, root: str) -> DataFrame:
     has_key = obj.isNotNull() & F.map_contains_key(obj, F.lit("pull_count"))
     downloads = F.when(has_key, obj["pull_count"]).otherwise(F.lit(NOT_AVAILABLE))
     return payloads.select("payload_id", "image_name", "status_code", downloads.alias("downloads"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REGISTRY_PULL_COUNTS_SQL = """
+SELECT payload_id, image_name, status_code,
+       CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+                 AND json_exists(body, '$.pull_count')
+            THEN json_extract_string(body, '$.pull_count') ELSE 'Not available' END AS downloads
+FROM registry_payloads
+"""

@@ -240,3 +240,150 @@ def borough_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
                  .agg(F.sum("_n").alias("trip_count"),
                       cents_to_amount(F.sum("_total")).alias("total_amount_sum"),
                       cents_to_amount(F.sum("_tips")).alias("tip_amount_sum")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what each report returns, over views named after the
+# input tables; the test suite compares the Spark plans with them.
+
+_CENTS = "CAST(round({c} * 100) AS BIGINT)"
+
+COUNT_TRIPS_SQL = "SELECT count(*) AS total_rows FROM yellow_trips"
+
+SHORT_TRIP_COUNT_SQL = """
+SELECT count(*) AS trips_leq_1_mile FROM green_trips
+WHERE lpep_pickup_datetime >= TIMESTAMP '2019-02-01 00:00:00'
+  AND lpep_pickup_datetime < TIMESTAMP '2019-03-01 00:00:00' AND trip_distance <= 1
+"""
+
+ZERO_FARE_COUNT_SQL = "SELECT count(*) AS zero_fare_trips FROM yellow_trips WHERE fare_amount = 0"
+
+TRIPS_BY_MONTH_SQL = """
+SELECT CAST(month(tpep_pickup_datetime) AS INTEGER) AS month, count(*) AS record_count
+FROM yellow_trips GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+DISTINCT_PICKUP_ZONES_SQL = "SELECT count(DISTINCT PULocationID) AS distinct_pu_locations FROM yellow_trips"
+
+VENDORS_IN_DROPOFF_RANGE_SQL = """
+SELECT DISTINCT VendorID FROM yellow_trips
+WHERE tpep_dropoff_datetime >= TIMESTAMP '2019-03-01 00:00:00'
+  AND tpep_dropoff_datetime < TIMESTAMP '2019-03-16 00:00:00'
+"""
+
+LONGEST_TRIP_PER_DAY_SQL = """
+SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_day, max(trip_distance) AS longest_trip_distance
+FROM green_trips WHERE lpep_pickup_datetime IS NOT NULL AND trip_distance < 100 GROUP BY 1
+"""
+
+LONGEST_TRIP_DAY_SQL = f"""
+SELECT * FROM ({LONGEST_TRIP_PER_DAY_SQL}) ORDER BY longest_trip_distance DESC, pickup_day LIMIT 1
+"""
+
+REVENUE_BY_PICKUP_ZONE_SQL = f"""
+SELECT z.Zone AS pickup_zone, CAST(sum({_CENTS.format(c='t.total_amount')}) AS DOUBLE) / 100 AS total_amount_sum
+FROM green_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID
+WHERE t.lpep_pickup_datetime >= TIMESTAMP '2019-02-18 00:00:00'
+  AND t.lpep_pickup_datetime < TIMESTAMP '2019-02-19 00:00:00'
+GROUP BY z.Zone
+"""
+
+TOP_REVENUE_PICKUP_ZONE_SQL = f"""
+SELECT * FROM ({REVENUE_BY_PICKUP_ZONE_SQL}) WHERE total_amount_sum IS NOT NULL
+ORDER BY total_amount_sum DESC, pickup_zone LIMIT 1
+"""
+
+TIPS_BY_DROPOFF_ZONE_SQL = f"""
+SELECT d.Zone AS drop_off_zone,
+       CAST(sum({_CENTS.format(c='t.tip_amount')}) AS DOUBLE) / 100 AS total_tip_amount,
+       max(t.tip_amount) AS max_tip_amount
+FROM green_trips t JOIN taxi_zones d ON t.DOLocationID = d.LocationID
+WHERE t.lpep_pickup_datetime >= TIMESTAMP '2019-02-01 00:00:00'
+  AND t.lpep_pickup_datetime < TIMESTAMP '2019-03-01 00:00:00'
+  AND t.PULocationID IN (SELECT LocationID FROM taxi_zones WHERE Zone = 'Harborfield Terminal Plaza')
+GROUP BY d.Zone
+"""
+
+TOP_TIP_DROPOFF_ZONE_SQL = f"""
+SELECT * FROM ({TIPS_BY_DROPOFF_ZONE_SQL}) WHERE total_tip_amount IS NOT NULL
+ORDER BY total_tip_amount DESC, drop_off_zone LIMIT 1
+"""
+
+TRIPS_IN_PERIOD_SQL = """
+SELECT * FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2019-03-01 00:00:00'
+  AND tpep_pickup_datetime < TIMESTAMP '2019-03-16 00:00:00'
+"""
+
+MONTHLY_FILE_SCAN_SQL = """
+SELECT * FROM yellow_trips WHERE source_file IN
+  ('yellow_tripdata_2019-02.parquet', 'yellow_tripdata_2019-03.parquet', 'yellow_tripdata_2019-04.parquet')
+"""
+
+TRIPS_WITH_PICKUP_ZONE_SQL = """
+SELECT t.*, z.Borough AS pickup_borough, z.Zone AS pickup_zone, z.service_zone AS pickup_service_zone
+FROM green_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID
+"""
+
+TRIPS_WITH_ZONE_NAMES_SQL = """
+SELECT t.lpep_pickup_datetime, t.lpep_dropoff_datetime, t.PULocationID, t.DOLocationID,
+       t.trip_distance, t.tip_amount, t.total_amount, t.source_file,
+       p.Borough AS pickup_borough, p.Zone AS pickup_zone,
+       d.Borough AS dropoff_borough, d.Zone AS dropoff_zone
+FROM green_trips t JOIN taxi_zones p ON t.PULocationID = p.LocationID
+JOIN taxi_zones d ON t.DOLocationID = d.LocationID
+"""
+
+PREVIEW_ZONES_SQL = "SELECT * FROM taxi_zones ORDER BY LocationID LIMIT 5"
+
+ROWS_BY_SOURCE_PERIOD_SQL = r"""
+SELECT regexp_extract(source_file, '^(yellow|green)_', 1) AS taxi_type,
+       regexp_extract(source_file, '_(\d{4}-\d{2})\.parquet$', 1) AS period,
+       count(*) AS row_count
+FROM (SELECT source_file FROM yellow_trips UNION ALL SELECT source_file FROM green_trips)
+WHERE regexp_full_match(source_file, '(yellow|green)_tripdata_2019-\d{2}\.parquet')
+GROUP BY 1, 2
+"""
+
+PERIOD_LABELS_SQL = """
+SELECT taxi_type, period, taxi_type || '_tripdata_' || period || '.csv' AS file_name,
+       taxi_type || '_tripdata_' || replace(period, '-', '_') AS table_name, count(*) AS row_count
+FROM (SELECT 'yellow' AS taxi_type, strftime(tpep_pickup_datetime, '%Y-%m') AS period
+      FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL
+      UNION ALL
+      SELECT 'green', strftime(lpep_pickup_datetime, '%Y-%m')
+      FROM green_trips WHERE lpep_pickup_datetime IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+ZONE_PAIR_TRIP_STATS_SQL = f"""
+SELECT t.PULocationID, t.DOLocationID, p.Zone AS pickup_zone, d.Zone AS dropoff_zone,
+       count(*) AS trip_count,
+       CAST(sum({_CENTS.format(c='t.total_amount')}) AS DOUBLE) / 100 AS total_amount_sum,
+       avg(t.trip_distance) AS avg_trip_distance
+FROM yellow_trips t
+LEFT JOIN taxi_zones p ON t.PULocationID = p.LocationID
+LEFT JOIN taxi_zones d ON t.DOLocationID = d.LocationID
+WHERE t.PULocationID IS NOT NULL AND t.DOLocationID IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+TOP_PICKUP_ZONE_EACH_DAY_SQL = f"""
+SELECT pickup_day, PULocationID, CAST(cents AS DOUBLE) / 100 AS total_amount_sum FROM (
+  SELECT *, row_number() OVER (PARTITION BY pickup_day ORDER BY cents DESC NULLS LAST, PULocationID) AS rn
+  FROM (SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_day, PULocationID,
+               sum({_CENTS.format(c='total_amount')}) AS cents
+        FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL
+        GROUP BY 1, 2))
+WHERE rn = 1
+"""
+
+BOROUGH_MONTHLY_REVENUE_SQL = f"""
+SELECT z.Borough AS pickup_borough, strftime(t.tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+       count(*) AS trip_count,
+       CAST(sum({_CENTS.format(c='t.total_amount')}) AS DOUBLE) / 100 AS total_amount_sum,
+       CAST(sum({_CENTS.format(c='t.tip_amount')}) AS DOUBLE) / 100 AS tip_amount_sum
+FROM yellow_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+WHERE t.tpep_pickup_datetime IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -197,3 +197,43 @@ def tip_score_requests(spark: SparkSession, root: str, rejects_path: str | None
     path = rejects_path or f"{run_folder(spark, 'tip_requests')}/unreadable"
     replace_table(unreadable_requests(requests), path)
     return score_requests(model, requests)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TIP_TRAINING_TABLE_SQL = """
+SELECT passenger_count, trip_distance, CAST(PULocationID AS VARCHAR) AS PULocationID,
+       CAST(DOLocationID AS VARCHAR) AS DOLocationID, CAST(payment_type AS VARCHAR) AS payment_type,
+       fare_amount, tolls_amount, tip_amount
+FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2019-02-01 00:00:00'
+  AND tpep_pickup_datetime < TIMESTAMP '2019-03-01 00:00:00'
+  AND fare_amount IS NOT NULL AND fare_amount <> 0
+"""
+
+
+def _plain(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN '' ELSE "
+            f"regexp_replace(CAST(CAST({c} AS DECIMAL(38,9)) AS VARCHAR), '\\.?0+$', '') END")
+
+
+_ROW_TEXT = " || '|' || ".join([
+    "coalesce(CAST(passenger_count AS VARCHAR), '')", _plain("trip_distance"),
+    "coalesce(PULocationID, '')", "coalesce(DOLocationID, '')", "coalesce(payment_type, '')",
+    _plain("fare_amount"), _plain("tolls_amount"), _plain("tip_amount")])
+
+TIP_HOLDOUT_SPLIT_SQL = f"""
+SELECT *, CASE WHEN bucket IN (0, 1) THEN 'eval' ELSE 'train' END AS split FROM (
+  SELECT *, CAST(CAST('0x' || substr(md5({_ROW_TEXT}), 1, 8) AS UBIGINT) % 10 AS INTEGER) AS bucket
+  FROM ({TIP_TRAINING_TABLE_SQL}) WHERE tip_amount IS NOT NULL)
+"""
+
+TIP_FEATURE_VOCABULARIES_SQL = f"""
+WITH train AS (SELECT * FROM ({TIP_HOLDOUT_SPLIT_SQL}) WHERE split = 'train')
+SELECT 'PULocationID' AS feature, PULocationID AS value, count(*) AS train_count
+FROM train WHERE PULocationID IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'DOLocationID', DOLocationID, count(*) FROM train WHERE DOLocationID IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'payment_type', payment_type, count(*) FROM train WHERE payment_type IS NOT NULL GROUP BY 2
+"""

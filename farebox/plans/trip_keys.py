@@ -49,3 +49,46 @@ def fingerprint_disagreements(spark: SparkSession, root: str) -> DataFrame:
     return (per_key.where(F.col("hex_key_count") > 1)
                    .select(F.lower(F.hex("k5")).alias("key_hex"), "row_count", "hex_key_count",
                            "file_count"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _plain(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN '' ELSE "
+            f"regexp_replace(CAST(CAST({c} AS DECIMAL(38,9)) AS VARCHAR), '\\.?0+$', '') END")
+
+
+def _text(c: str) -> str:
+    return f"coalesce(CAST({c} AS VARCHAR), '')"
+
+
+def _time(c: str) -> str:
+    return f"coalesce(strftime({c}, '%Y-%m-%d %H:%M:%S'), '')"
+
+
+_FIVE = " || ".join([_text("VendorID"), _time("tpep_pickup_datetime"), _time("tpep_dropoff_datetime"),
+                     _text("PULocationID"), _text("DOLocationID")])
+_SEVEN = " || ".join([_FIVE, _plain("fare_amount"), _plain("trip_distance")])
+
+TRIP_FINGERPRINT_HEX_SQL = f"SELECT md5({_SEVEN}) AS unique_row_id, * FROM yellow_trips"
+
+TRIP_FINGERPRINT_BINARY_SQL = f"""
+SELECT unhex(md5({_FIVE})) AS unique_row_id, source_file, VendorID, tpep_pickup_datetime,
+       tpep_dropoff_datetime, PULocationID, DOLocationID, fare_amount
+FROM yellow_trips
+"""
+
+TRIP_TIME_PARTS_SQL = """
+SELECT source_file, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+       CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month,
+       CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date
+FROM yellow_trips
+"""
+
+FINGERPRINT_DISAGREEMENTS_SQL = f"""
+SELECT lower(hex(k5)) AS key_hex, count(*) AS row_count, count(DISTINCT k7) AS hex_key_count,
+       count(DISTINCT source_file) AS file_count
+FROM (SELECT unhex(md5({_FIVE})) AS k5, md5({_SEVEN}) AS k7, source_file FROM yellow_trips)
+GROUP BY k5 HAVING count(DISTINCT k7) > 1
+"""
