@@ -21,7 +21,11 @@ def product_records(spark: SparkSession, root: str, default_brand: str = "N/A")
     An absent brand becomes ``default_brand``; a JSON null brand stays null. The
     price is a double, null when absent or null.
     """
-    payloads = read_table(spark, root, "product_payloads")
+    return product_rows(read_table(spark, root, "product_payloads"), default_brand)
+
+
+def product_rows(payloads: DataFrame, default_brand: str = "N/A") -> DataFrame:
+    """Product rows of a DataFrame of payloads (``payload_id``, ``body``)."""
     records = explode_records(payloads, "body", "products", ["payload_id"])
     return records.select(
         "payload_id", F.col("position").cast("int").alias("position"),
@@ -62,7 +66,11 @@ def product_brand_prices(spark: SparkSession, root: str, keys: tuple[str, ...] =
 
 def registry_pull_counts(spark: SparkSession, root: str) -> DataFrame:
     """Each stored registry response's pull count, or ``'Not available'``."""
-    payloads = read_table(spark, root, "registry_payloads")
+    return pull_counts(read_table(spark, root, "registry_payloads"))
+
+
+def pull_counts(payloads: DataFrame) -> DataFrame:
+    """Pull counts of a DataFrame of registry responses."""
     obj = json_object(F.col("body"))
     has_key = obj.isNotNull() & F.map_contains_key(obj, F.lit("pull_count"))
     downloads = F.when(has_key, obj["pull_count"]).otherwise(F.lit(NOT_AVAILABLE))
