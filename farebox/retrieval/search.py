@@ -43,6 +43,23 @@ def _block_top_k(shared, k: int):
     return run
 
 
+def _bucket(n: int):
+    return F.pmod(F.xxhash64("question_id"), F.lit(n))
+
+
+def _batch_count(questions: DataFrame, batch_size: int) -> int:
+    """Smallest power-of-two multiple of the even split whose hash buckets all fit."""
+    n_questions = questions.count()
+    if n_questions <= batch_size:
+        return 1
+    n = -(-n_questions // batch_size)
+    while True:
+        largest = questions.groupBy(_bucket(n).alias("b")).count().agg(F.max("count")).first()[0]
+        if largest <= batch_size:
+            return n
+        n *= 2
+
+
 def top_k_similar(questions: DataFrame, docs: DataFrame, k: int = 3,
                   batch_size: int = BATCH_SIZE) -> DataFrame:
     """``question_id, rank, note_id, score`` for the ``k`` best documents per question.
@@ -50,12 +67,10 @@ def top_k_similar(questions: DataFrame, docs: DataFrame, k: int = 3,
     ``questions``: ``(question_id, embedding)``; ``docs``: ``(note_id, embedding)``.
     """
     spark = questions.sparkSession
-    n_questions = questions.count()
-    n_batches = max(1, -(-n_questions // batch_size))
+    n_batches = _batch_count(questions, batch_size)
     results = []
     for b in range(n_batches):
-        part = questions if n_batches == 1 else questions.where(
-            F.pmod(F.xxhash64("question_id"), F.lit(n_batches)) == b)
+        part = questions if n_batches == 1 else questions.where(_bucket(n_batches) == b)
         rows = part.select("question_id", "embedding").limit(batch_size + 1).collect()
         if len(rows) > batch_size:
             raise ValueError("question batch exceeds its size bound")
