@@ -111,6 +111,66 @@ def csv_bad_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return csv_lines.bad_rows(parsed)
 
 
+def csv_scan_inferred(spark: SparkSession, root: str, taxi: str = "yellow",
+                      overrides: dict[str, str] | None = None) -> DataFrame:
+    """All landed CSV files of ``taxi`` with column types inferred from every value.
+
+    Columns are bound by header name; null markers count as null. A column is
+    ``bigint`` if every non-null value is an integer (``2.0`` included), else
+    ``double`` if every value is decimal text, else ``timestamp_ntz`` if every
+    value is a valid ``yyyy-MM-dd HH:mm:ss`` time, else ``string``; a column with
+    no value is ``string``. ``overrides`` fixes the type of named columns (as
+    Spark type names); by default the pickup and drop-off times are read as
+    times, an unparseable time becoming null. Inference is one aggregation over
+    the lines, then one projection casts them; blank and wrong-length lines are
+    left out.
+    """
+    if overrides is None:
+        overrides = {c: "timestamp_ntz" for c in schemas.time_columns(taxi)}
+    files = csv_lines.csv_files(landed_files(spark, root), taxi)
+    headers = [r[0] for r in files.where(F.col("header_line").isNotNull())
+               .select(csv_lines.strip_cr(F.col("header_line"))).distinct().collect()]
+    names: list[str] = []
+    for h in sorted(headers):
+        for n in h.split(","):
+            if n and n not in names:
+                names.append(n)
+    if not names:
+        return spark.createDataFrame([], "source_file string, line_no bigint")
+    texts = csv_lines.good_rows(parsed_csv(spark, root, taxi, [(n, schemas.TEXT) for n in names],
+                                           csv_lines.FRAME))
+    checks = {
+        "bigint": lambda v: v.rlike(csv_lines.INT_INTEGRAL) &
+        F.regexp_replace(v, r"\.0*$", "").try_cast("bigint").isNotNull(),
+        "double": lambda v: v.rlike(csv_lines.DECIMAL_TEXT) & v.try_cast("double").isNotNull(),
+        "timestamp_ntz": lambda v: v.rlike(csv_lines.TIME_TEXT) & v.try_cast("timestamp_ntz").isNotNull(),
+    }
+    aggs = []
+    for i, n in enumerate(names):
+        v = F.col(n)
+        aggs.append(F.count(v).alias(f"n{i}"))
+        for t, ok in checks.items():
+            aggs.append(F.count(F.when(v.isNotNull() & ~ok(v), 1)).alias(f"{t}{i}"))
+    stats = texts.agg(*aggs).first()
+    typed = []
+    for i, n in enumerate(names):
+        if n in overrides:
+            kind = overrides[n]
+        elif stats[f"n{i}"] == 0:
+            kind = "string"
+        else:
+            kind = next((t for t in checks if stats[f"{t}{i}"] == 0), "string")
+        v = F.col(n)
+        if kind == "bigint":
+            value = F.regexp_replace(v, r"\.0*$", "").try_cast("bigint")
+        elif kind == "string":
+            value = v
+        else:
+            value = v.try_cast(kind)
+        typed.append(value.alias(n))
+    return texts.select("source_file", "line_no", *typed)
+
+
 # ---------------------------------------------------------------- ordinals and audits
 
 def row_ordinal_per_file(spark: SparkSession, root: str) -> DataFrame:

@@ -64,6 +64,27 @@ def product_brand_prices(spark: SparkSession, root: str, keys: tuple[str, ...] =
                    .orderBy(F.col("avg_price").desc_nulls_last(), F.col("brand").asc_nulls_last()))
 
 
+def product_records_inferred(spark: SparkSession, root: str, json_path: str | None = None) -> DataFrame:
+    """Product payload bodies read as JSON documents with types inferred from the data.
+
+    Each stored body becomes one JSON line ``{"payload_id": ..., "body": ...}``
+    (line breaks between tokens removed), and Spark's JSON reader infers one
+    schema over all of them. One row per product of every readable body, with
+    every key any product carries; bodies that are not valid JSON are dropped.
+    """
+    payloads = read_table(spark, root, "product_payloads").where(F.col("body").isNotNull())
+    lines = payloads.select(F.concat(F.lit('{"payload_id": '), F.col("payload_id").cast("string"),
+                                     F.lit(', "body": '), F.regexp_replace("body", r"[\r\n]+", " "),
+                                     F.lit("}")).alias("value"))
+    path = json_path or f"{run_folder(spark, 'product_documents')}/documents"
+    lines.write.mode("overwrite").text(path)
+    docs = spark.read.option("mode", "DROPMALFORMED").json(path)
+    if "body" not in docs.columns or "products" not in docs.schema["body"].dataType.names:
+        return spark.createDataFrame([], "payload_id bigint, position int")
+    rows = docs.select("payload_id", F.posexplode("body.products").alias("position", "product"))
+    return rows.select("payload_id", F.col("position").cast("int").alias("position"), "product.*")
+
+
 def registry_pull_counts(spark: SparkSession, root: str) -> DataFrame:
     """Each stored registry response's pull count, or ``'Not available'``."""
     return pull_counts(read_table(spark, root, "registry_payloads"))

@@ -89,3 +89,21 @@ def test_unknown_file_is_a_field_count_error(spark, files):
     lines = spark.createDataFrame([("missing.csv", 1, "1,2,3")], "source_file string, line_no bigint, line string")
     row = csv_lines.parse_lines(lines, files, COLUMNS, csv_lines.ROW).first()
     assert row["reason"] == "field_count"
+
+
+def test_inferred_scan_types(spark, sf001):
+    from farebox.plans.ingest import csv_scan_inferred
+    df = csv_scan_inferred(spark, sf001, "green")
+    types = dict(df.dtypes)
+    assert types["lpep_pickup_datetime"] == "timestamp_ntz"
+    assert types["store_and_fwd_flag"] == "string"
+    assert types["fare_amount"] == "double"
+    assert types["PULocationID"] == "bigint"  # "2.0" style codes still infer as integers
+    assert types["ehail_fee"] == "string"     # never filled
+
+
+def test_inferred_product_documents(spark, sf001):
+    from farebox.plans.payloads import product_records, product_records_inferred
+    inferred = product_records_inferred(spark, sf001)
+    assert {"payload_id", "position", "brand", "price", "tags"} <= set(inferred.columns)
+    assert inferred.count() == product_records(spark, sf001).count()
