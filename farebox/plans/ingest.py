@@ -139,12 +139,8 @@ def csv_scan_inferred(spark: SparkSession, root: str, taxi: str = "yellow",
         return spark.createDataFrame([], "source_file string, line_no bigint")
     texts = csv_lines.good_rows(parsed_csv(spark, root, taxi, [(n, schemas.TEXT) for n in names],
                                            csv_lines.FRAME))
-    checks = {
-        "bigint": lambda v: v.rlike(csv_lines.INT_INTEGRAL) &
-        F.regexp_replace(v, r"\.0*$", "").try_cast("bigint").isNotNull(),
-        "double": lambda v: v.rlike(csv_lines.DECIMAL_TEXT) & v.try_cast("double").isNotNull(),
-        "timestamp_ntz": lambda v: v.rlike(csv_lines.TIME_TEXT) & v.try_cast("timestamp_ntz").isNotNull(),
-    }
+    checks = {kind: (lambda v, k=kind: csv_lines.is_valid(k, v, csv_lines.FRAME))
+              for kind in ("bigint", "double", "timestamp_ntz")}
     aggs = []
     for i, n in enumerate(names):
         v = F.col(n)
@@ -162,7 +158,7 @@ def csv_scan_inferred(spark: SparkSession, root: str, taxi: str = "yellow",
             kind = next((t for t in checks if stats[f"{t}{i}"] == 0), "string")
         v = F.col(n)
         if kind == "bigint":
-            value = F.regexp_replace(v, r"\.0*$", "").try_cast("bigint")
+            value = F.substring_index(v, ".", 1).try_cast("bigint")
         elif kind == "string":
             value = v
         else:
