@@ -72,3 +72,26 @@ def test_ingest_index_is_gap_free_in_line_order(spark, sf001):
     typed = ingest.csv_scan_typed(spark, sf001).where(F.col("source_file") == "yellow_tripdata_2019-01.csv")
     idx = [r["index"] for r in df.orderBy("index").collect()]
     assert idx == list(range(typed.count()))
+
+
+def test_day_ranges_collapse_consecutive_days():
+    import datetime as dt
+    d = dt.date
+    days = [d(2019, 1, 3), d(2019, 1, 1), d(2019, 1, 2), d(2019, 1, 5), d(2002, 12, 31)]
+    assert loads.day_ranges(days) == [(d(2002, 12, 31), d(2002, 12, 31)), (d(2019, 1, 1), d(2019, 1, 3)),
+                                      (d(2019, 1, 5), d(2019, 1, 5))]
+
+
+def test_row_target_scan_is_limited_to_batch_days(spark, sf001):
+    target = loads.new_target(spark, "yellow", "row")
+    loads.load_month(spark, sf001, target, "2019-01")
+    batch = read_back(spark, target.path, target.schema).limit(50)
+    cond = loads.batch_pickup_filter(batch, "tpep_pickup_datetime", None)
+    existing = read_back(spark, target.path, target.schema).where(cond).select("unique_row_id")
+    plan = existing._jdf.queryExecution().executedPlan().toString()
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "GreaterThanOrEqual(tpep_pickup_datetime" in pushed
+    days = {r[0] for r in batch.select(F.to_date("tpep_pickup_datetime")).collect()}
+    kept = {r[0] for r in read_back(spark, target.path, target.schema).where(cond)
+            .select(F.to_date("tpep_pickup_datetime")).distinct().collect()}
+    assert kept == days
