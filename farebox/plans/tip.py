@@ -51,7 +51,9 @@ def tip_training_table(spark: SparkSession, root: str, table_path: str | None =
     path = table_path or f"{run_folder(spark, 'tip_training_table')}/table"
     rows = training_rows(spark, root)
     replace_table(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    table.createOrReplaceTempView("tip_training_table")
+    return table
 
 
 def with_split(df: DataFrame) -> DataFrame:
