@@ -67,3 +67,25 @@ def test_prompts_keep_questions_without_hits(spark):
     docs = spark.createDataFrame([(10, "first"), (20, "second")], "note_id bigint, body string")
     got = {r["question_id"]: r["context"] for r in grounded_prompts(questions, hits, docs).collect()}
     assert got == {1: ["first", "second"], 2: []}
+
+
+def test_batch_complete_with_a_stub_generator(spark):
+    from farebox.retrieval.completion import batch_complete
+
+    def make_generate():
+        # A made-up generator for the test: echoes the prompt length, fails on one word.
+        def generate(prompts):
+            if any("explode" in p for p in prompts):
+                raise RuntimeError("refused")
+            return [f"{len(p)} chars" for p in prompts]
+        return generate
+
+    prompts = spark.createDataFrame(
+        [(1, "sys", ["ctx one"], "Which flow?"), (2, "sys", [], "Please explode"), (3, "sys", None, None)],
+        "question_id bigint, system_message string, context array<string>, prompt string")
+    rows = {(r["question_id"], r["grounded"]): r for r in batch_complete(prompts, make_generate, 1).collect()}
+    assert len(rows) == 6
+    assert "Context:\nctx one" in rows[(1, True)]["prompt_text"]
+    assert "Context" not in rows[(1, False)]["prompt_text"]
+    assert rows[(1, True)]["answer"].endswith("chars") and rows[(1, True)]["error"] is None
+    assert rows[(2, True)]["answer"] is None and "refused" in rows[(2, True)]["error"]
