@@ -254,3 +254,74 @@ SELECT e.file_name, e.taxi_type, e.period, f.file_name IS NOT NULL AS present, f
 FROM expected e LEFT JOIN landed_files f ON f.file_name = e.file_name
 LEFT JOIN lines l ON l.source_file = e.file_name
 """
+
+_INT_COLUMNS = "('passenger_count', 'payment_type', 'trip_type')"
+_DECIMAL_COLUMNS = ("('trip_distance', 'fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount', "
+                    "'ehail_fee', 'improvement_surcharge', 'total_amount', 'congestion_surcharge')")
+_TIME_COLUMNS = ("('tpep_pickup_datetime', 'tpep_dropoff_datetime', 'lpep_pickup_datetime', "
+                 "'lpep_dropoff_datetime')")
+
+CSV_BAD_LINES_QUARANTINE_SQL = rf"""
+WITH files AS (
+  SELECT file_name, string_split(regexp_replace(header_line, '\r$', ''), ',') AS hdr
+  FROM landed_files WHERE file_format = 'csv'),
+lines AS (
+  SELECT t.source_file, t.line_no, t.line, regexp_replace(t.line, '\r$', '') AS clean, f.hdr
+  FROM trip_file_lines t JOIN files f ON f.file_name = t.source_file),
+judged AS (
+  SELECT *, CASE
+    WHEN clean = '' THEN 'blank'
+    WHEN hdr IS NULL OR len(string_split(clean, ',')) <> len(hdr) THEN 'field_count'
+    WHEN list_bool_or(list_transform(range(1, len(hdr) + 1), lambda i: CASE
+        WHEN string_split(clean, ',')[i] = '' THEN false
+        WHEN hdr[i] IN {_INT_COLUMNS} THEN NOT coalesce(
+          regexp_full_match(string_split(clean, ',')[i], '[+-]?[0-9]+')
+          AND TRY_CAST(string_split(clean, ',')[i] AS INTEGER) IS NOT NULL, false)
+        WHEN hdr[i] IN {_DECIMAL_COLUMNS} THEN NOT coalesce(
+          regexp_full_match(string_split(clean, ',')[i], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+          AND TRY_CAST(string_split(clean, ',')[i] AS DOUBLE) IS NOT NULL, false)
+        WHEN hdr[i] IN {_TIME_COLUMNS} THEN NOT coalesce(
+          regexp_full_match(string_split(clean, ',')[i], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+          AND TRY_CAST(string_split(clean, ',')[i] AS TIMESTAMP) IS NOT NULL, false)
+        ELSE false END)) THEN 'bad_value'
+    END AS reason
+  FROM lines)
+SELECT source_file, line_no, reason, line FROM judged WHERE reason IS NOT NULL
+"""
+
+
+def _typed_scan_sql(taxi: str) -> str:
+    markers = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan')"
+    forms = {
+        schemas.LONG: (r"'[+-]?[0-9]+(\.0*)?'", r"TRY_CAST(regexp_replace({v}, '\.0*$', '') AS BIGINT)"),
+        schemas.DOUBLE: (r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'", "TRY_CAST({v} AS DOUBLE)"),
+        schemas.TIME: ("'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'", "TRY_CAST({v} AS TIMESTAMP)"),
+    }
+    cols = schemas.profile_kinds(taxi, "frame")
+    raws, values, oks = [], [], []
+    for i, (name, kind) in enumerate(cols):
+        raws.append(f"CASE WHEN list_position(hdr, '{name}') BETWEEN 1 AND len(fs) "
+                    f"THEN fs[list_position(hdr, '{name}')] END AS r{i}")
+        v = f"(CASE WHEN r{i} IN {markers} THEN NULL ELSE r{i} END)"
+        if kind == schemas.TEXT:
+            values.append(f"{v} AS {name}")
+            continue
+        pattern, cast = forms[kind]
+        ok = f"(regexp_full_match({v}, {pattern}) AND {cast.format(v=v)} IS NOT NULL)"
+        values.append(f"CASE WHEN {ok} THEN {cast.format(v=v)} END AS {name}")
+        oks.append(f"({v} IS NULL OR coalesce({ok}, false))")
+    return f"""
+WITH files AS (
+  SELECT file_name, string_split(regexp_replace(header_line, '\\r$', ''), ',') AS hdr
+  FROM landed_files WHERE file_format = 'csv' AND taxi_type = '{taxi}' AND header_line IS NOT NULL),
+lines AS (
+  SELECT t.source_file, t.line_no, regexp_replace(t.line, '\\r$', '') AS clean, f.hdr,
+         string_split(regexp_replace(t.line, '\\r$', ''), ',') AS fs
+  FROM trip_file_lines t JOIN files f ON f.file_name = t.source_file),
+raw AS (SELECT source_file, line_no, clean, hdr, fs, {", ".join(raws)} FROM lines)
+SELECT source_file, line_no, {", ".join(values)}
+FROM raw WHERE clean <> '' AND len(fs) = len(hdr) AND {" AND ".join(oks)}
+"""
+
+
+CSV_SCAN_TYPED_SQL = _typed_scan_sql("yellow")
