@@ -290,14 +290,26 @@ SELECT source_file, line_no, reason, line FROM judged WHERE reason IS NOT NULL
 """
 
 
-def _typed_scan_sql(taxi: str) -> str:
-    markers = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan')"
+def parse_sql(taxi: str, profile: str, files_where: str = "TRUE") -> str:
+    """DuckDB statement of the line rules: loadable lines of ``taxi`` files as typed rows.
+
+    ``profile`` is ``frame``, ``row`` or ``warehouse``; ``files_where`` narrows the
+    landed files (a condition on ``landed_files``). Output: ``source_file``,
+    ``line_no`` and the profile's columns in file order.
+    """
+    frame = profile == "frame"
+    markers = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan')" if frame else "('')"
+    int_form = r"'[+-]?[0-9]+(\.0*)?'" if frame else "'[+-]?[0-9]+'"
+    int_text = r"regexp_replace({v}, '\.0*$', '')" if frame else "{v}"
+    decimal_form = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
     forms = {
-        schemas.LONG: (r"'[+-]?[0-9]+(\.0*)?'", r"TRY_CAST(regexp_replace({v}, '\.0*$', '') AS BIGINT)"),
-        schemas.DOUBLE: (r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'", "TRY_CAST({v} AS DOUBLE)"),
+        schemas.INT: (int_form, f"TRY_CAST({int_text} AS INTEGER)"),
+        schemas.LONG: (int_form, f"TRY_CAST({int_text} AS BIGINT)"),
+        schemas.DOUBLE: (decimal_form, "TRY_CAST({v} AS DOUBLE)"),
+        schemas.DECIMAL: (decimal_form, "TRY_CAST({v} AS DECIMAL(38,9))"),
         schemas.TIME: ("'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'", "TRY_CAST({v} AS TIMESTAMP)"),
     }
-    cols = schemas.profile_kinds(taxi, "frame")
+    cols = schemas.profile_kinds(taxi, profile)
     raws, values, oks = [], [], []
     for i, (name, kind) in enumerate(cols):
         raws.append(f"CASE WHEN list_position(hdr, '{name}') BETWEEN 1 AND len(fs) "
@@ -310,18 +322,24 @@ def _typed_scan_sql(taxi: str) -> str:
         ok = f"(regexp_full_match({v}, {pattern}) AND {cast.format(v=v)} IS NOT NULL)"
         values.append(f"CASE WHEN {ok} THEN {cast.format(v=v)} END AS {name}")
         oks.append(f"({v} IS NULL OR coalesce({ok}, false))")
+    count_ok = "len(fs) >= len(hdr)" if profile == "warehouse" else "len(fs) = len(hdr)"
     return f"""
 WITH files AS (
   SELECT file_name, string_split(regexp_replace(header_line, '\\r$', ''), ',') AS hdr
-  FROM landed_files WHERE file_format = 'csv' AND taxi_type = '{taxi}' AND header_line IS NOT NULL),
+  FROM landed_files WHERE file_format = 'csv' AND taxi_type = '{taxi}' AND header_line IS NOT NULL
+    AND ({files_where})),
 lines AS (
   SELECT t.source_file, t.line_no, regexp_replace(t.line, '\\r$', '') AS clean, f.hdr,
          string_split(regexp_replace(t.line, '\\r$', ''), ',') AS fs
   FROM trip_file_lines t JOIN files f ON f.file_name = t.source_file),
 raw AS (SELECT source_file, line_no, clean, hdr, fs, {", ".join(raws)} FROM lines)
 SELECT source_file, line_no, {", ".join(values)}
-FROM raw WHERE clean <> '' AND len(fs) = len(hdr) AND {" AND ".join(oks)}
+FROM raw WHERE clean <> '' AND {count_ok} AND {" AND ".join(oks)}
 """
 
 
-CSV_SCAN_TYPED_SQL = _typed_scan_sql("yellow")
+CSV_SCAN_TYPED_SQL = parse_sql("yellow", "frame")
+
+EXTERNAL_CSV_TABLE_SQL = parse_sql("green", "warehouse")
+
+CSV_SCAN_STRICT_SQL = parse_sql("green", "row", "file_name = 'green_tripdata_2019-06.csv'")
