@@ -343,3 +343,11 @@ CSV_SCAN_TYPED_SQL = parse_sql("yellow", "frame")
 EXTERNAL_CSV_TABLE_SQL = parse_sql("green", "warehouse")
 
 CSV_SCAN_STRICT_SQL = parse_sql("green", "row", "file_name = 'green_tripdata_2019-06.csv'")
+
+INGEST_TRIP_CSV_REPLACE_SQL = f"""
+SELECT row_number() OVER (ORDER BY line_no) - 1 AS index,
+       * EXCLUDE (source_file, line_no)
+FROM ({parse_sql("yellow", "frame", "file_name = 'yellow_tripdata_2019-01.csv'")})
+"""
+
+INGEST_ZONE_LOOKUP_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM taxi_zones"

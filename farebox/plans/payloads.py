@@ -107,3 +107,25 @@ SELECT payload_id, image_name, status_code,
             THEN json_extract_string(body, '$.pull_count') ELSE 'Not available' END AS downloads
 FROM registry_payloads
 """
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PRODUCT_RECORDS_SQL = """
+WITH valid AS (
+  SELECT payload_id, CAST(json_extract(body, '$.products') AS JSON[]) AS products
+  FROM product_payloads
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.products') = 'ARRAY'),
+items AS (
+  SELECT payload_id, generate_subscripts(products, 1) - 1 AS position, unnest(products) AS p FROM valid)
+SELECT payload_id, CAST(position AS INTEGER) AS position,
+       CASE WHEN json_exists(p, '$.brand') THEN json_extract_string(p, '$.brand') ELSE 'N/A' END AS brand,
+       TRY_CAST(json_extract_string(p, '$.price') AS DOUBLE) AS price
+FROM items
+"""
+
+PRODUCT_BRAND_PRICES_SQL = f"""
+SELECT brand, CAST(round(sum(CAST(price AS DECIMAL(38,9))) / count(price), 2) AS DOUBLE) AS avg_price
+FROM ({PRODUCT_RECORDS_SQL}) GROUP BY brand ORDER BY avg_price DESC NULLS LAST
+"""

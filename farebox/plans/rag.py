@@ -41,3 +41,46 @@ def rag_grounded_prompts(spark: SparkSession, root: str, k: int = 3) -> DataFram
     hits = rag_retrieve_top_k(spark, root, k)
     notes = read_table(spark, root, "release_notes")
     return grounded_prompts(questions, hits, notes)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _embed_sql(table: str, id_col: str, text_col: str) -> str:
+    return rf"""
+SELECT {id_col}, CAST(sum(n) AS INTEGER) AS n_tokens,
+       list_transform(range(256), lambda i:
+         CAST(coalesce(list_extract(map_extract(map(list(slot), list(n)), i), 1), 0)
+              / sqrt(sum(n * n)) AS FLOAT)) AS embedding
+FROM (
+  SELECT {id_col}, slot, count(*) AS n FROM (
+    SELECT {id_col}, CAST(('0x' || substr(md5(lower(tok)), 7, 2)) AS INTEGER) AS slot
+    FROM (SELECT {id_col}, unnest(regexp_extract_all({text_col}, '[\p{{L}}\p{{N}}]+')) AS tok
+          FROM {table} WHERE {text_col} IS NOT NULL))
+  GROUP BY ALL)
+GROUP BY {id_col}
+"""
+
+
+RELEASE_NOTES_EMBED_SQL = _embed_sql("release_notes", "note_id", "body")
+
+RAG_RETRIEVE_TOP_K_SQL = f"""
+WITH q AS ({_embed_sql("chat_questions", "question_id", "prompt")}),
+     n AS ({RELEASE_NOTES_EMBED_SQL}),
+     scored AS (
+       SELECT q.question_id, n.note_id,
+              list_dot_product(CAST(q.embedding AS DOUBLE[]), CAST(n.embedding AS DOUBLE[])) AS score
+       FROM q, n)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, note_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY round(score, 6) DESC, note_id) AS rank
+  FROM scored)
+WHERE rank <= 3
+"""
+
+RAG_GROUNDED_PROMPTS_SQL = f"""
+WITH hits AS ({RAG_RETRIEVE_TOP_K_SQL}),
+ctx AS (
+  SELECT h.question_id, list(r.body ORDER BY h.rank) AS context
+  FROM hits h JOIN release_notes r ON r.note_id = h.note_id GROUP BY h.question_id)
+SELECT c.question_id, c.system_message, coalesce(ctx.context, CAST([] AS VARCHAR[])) AS context, c.prompt
+FROM chat_questions c LEFT JOIN ctx ON ctx.question_id = c.question_id
+"""

@@ -79,3 +79,17 @@ def write_month_partition(spark: SparkSession, root: str, months: tuple[int, ...
         replace_partitions(rows.withColumn("month", F.lit(m)), path, ["month"])
     schema = t.schema.add(StructField("month", IntegerType()))
     return read_back(spark, path, schema)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+EXTERNAL_TO_NATIVE_TRIPS_SQL = "SELECT * FROM yellow_trips"
+
+PARTITIONED_CLUSTERED_TRIPS_SQL = (
+    "SELECT *, CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date FROM yellow_trips")
+
+WRITE_MONTH_PARTITION_SQL = r"""
+SELECT *, CAST(regexp_extract(source_file, '^yellow_tripdata_2019-(\d{2})\.parquet$', 1) AS INTEGER) AS month
+FROM yellow_trips
+WHERE regexp_full_match(source_file, 'yellow_tripdata_2019-0[1-6]\.parquet')
+"""
