@@ -1,4 +1,4 @@
-"""Per-file audits of typed trip files, to judge a monthly file before loading it.
+"""Per-file audits of typed trip files, to check a monthly file before loading it.
 
 Each audit is a single grouped aggregation per file (or two, for repeats), so
 the work is one scan with map-side partial aggregation; a file holding a third
@@ -125,7 +125,7 @@ def approx_fare_distance_quantiles(spark: SparkSession, root: str,
                       *[F.col("_f")[i].alias(f"fare_{n}") for i, n in enumerate(names)])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 
 _ALL = ", ".join(YELLOW_COLUMNS)
 

@@ -231,7 +231,7 @@ def ingest_zone_lookup(spark: SparkSession, root: str, table_path: str | None =
     return read_back(spark, path, zones.schema)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 
 ROW_ORDINAL_PER_FILE_SQL = r"""
 SELECT source_file, line_no,
@@ -268,7 +268,7 @@ WITH files AS (
 lines AS (
   SELECT t.source_file, t.line_no, t.line, regexp_replace(t.line, '\r$', '') AS clean, f.hdr
   FROM trip_file_lines t JOIN files f ON f.file_name = t.source_file),
-judged AS (
+classified AS (
   SELECT *, CASE
     WHEN clean = '' THEN 'blank'
     WHEN hdr IS NULL OR len(string_split(clean, ',')) <> len(hdr) THEN 'field_count'
@@ -286,7 +286,7 @@ judged AS (
         ELSE false END)) THEN 'bad_value'
     END AS reason
   FROM lines)
-SELECT source_file, line_no, reason, line FROM judged WHERE reason IS NOT NULL
+SELECT source_file, line_no, reason, line FROM classified WHERE reason IS NOT NULL
 """
 
 

@@ -98,7 +98,7 @@ def pull_counts(payloads: DataFrame) -> DataFrame:
     return payloads.select("payload_id", "image_name", "status_code", downloads.alias("downloads"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 
 REGISTRY_PULL_COUNTS_SQL = """
 SELECT payload_id, image_name, status_code,
@@ -109,7 +109,7 @@ FROM registry_payloads
 """
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 
 PRODUCT_RECORDS_SQL = """
 WITH valid AS (

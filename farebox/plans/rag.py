@@ -43,7 +43,7 @@ def rag_grounded_prompts(spark: SparkSession, root: str, k: int = 3) -> DataFram
     return grounded_prompts(questions, hits, notes)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 
 def _embed_sql(table: str, id_col: str, text_col: str) -> str:
     return rf"""

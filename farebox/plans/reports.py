@@ -242,7 +242,7 @@ def borough_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
                       cents_to_amount(F.sum("_tips")).alias("tip_amount_sum")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 # Plain SQL statements of what each report returns, over views named after the
 # input tables; the test suite compares the Spark plans with them.
 

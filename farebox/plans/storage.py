@@ -81,7 +81,7 @@ def write_month_partition(spark: SparkSession, root: str, months: tuple[int, ...
     return read_back(spark, path, schema)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 
 EXTERNAL_TO_NATIVE_TRIPS_SQL = "SELECT * FROM yellow_trips"
 

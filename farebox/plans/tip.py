@@ -201,7 +201,7 @@ def tip_score_requests(spark: SparkSession, root: str, rejects_path: str | None
     return score_requests(model, requests)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 
 TIP_TRAINING_TABLE_SQL = """
 SELECT passenger_count, trip_distance, CAST(PULocationID AS VARCHAR) AS PULocationID,

@@ -51,7 +51,7 @@ def fingerprint_disagreements(spark: SparkSession, root: str) -> DataFrame:
                            "file_count"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 
 def _plain(c: str) -> str:
     return (f"CASE WHEN {c} IS NULL THEN '' ELSE "
