@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from farebox.functions.money import cents, cents_to_amount, exact_sum
-from farebox.functions.time_parts import (file_period, file_taxi, in_days, in_period,
-                                          month_label, file_name_for, table_name_for)
+from farebox.functions.time_parts import (file_name_for, file_period, file_taxi, in_days, in_period,
+                                          month_label, month_list, table_name_for)
 from farebox.operators.joins import attach_zone, bounded_broadcast
 from farebox.operators.topk import top_per_group, top_rows
-from farebox.sources.tables import green_trips, taxi_zones, yellow_trips
+from farebox.sources.tables import green_trips, taxi_zones, trips, yellow_trips
 
 GREEN_PICKUP = "lpep_pickup_datetime"
 YELLOW_PICKUP = "tpep_pickup_datetime"
@@ -140,8 +140,6 @@ def trips_in_period(spark: SparkSession, root: str, start: str = "2019-03-01 00:
 def monthly_file_scan(spark: SparkSession, root: str, taxi: str = "yellow",
                       first: str = "2019-02", last: str = "2019-04") -> DataFrame:
     """Typed rows of the monthly Parquet files for ``first``..``last``, chosen by file name."""
-    from farebox.functions.time_parts import month_list
-    from farebox.sources.tables import trips
     names = [f"{taxi}_tripdata_{p}.parquet" for p in month_list(first, last)]
     return trips(spark, root, taxi).where(F.col("source_file").isin(names))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField
+from pyspark.sql.types import IntegerType, StructField
 
 from farebox.functions.time_parts import in_days
 from farebox.session import run_folder, shuffle_partitions

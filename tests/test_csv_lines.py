@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from farebox import schemas
 from farebox.sources import csv_lines
