@@ -95,3 +95,12 @@ def test_row_target_scan_is_limited_to_batch_days(spark, sf001):
     kept = {r[0] for r in read_back(spark, target.path, target.schema).where(cond)
             .select(F.to_date("tpep_pickup_datetime")).distinct().collect()}
     assert kept == days
+
+
+def test_day_ranges_are_capped_and_still_cover_every_day():
+    import datetime as dt
+    days = [dt.date(2019, 1, 1) + dt.timedelta(days=3 * i + (i % 5)) for i in range(1000)]
+    runs = loads.day_ranges(days, max_ranges=10)
+    assert len(runs) == 10
+    assert all(any(a <= d <= b for a, b in runs) for d in days)
+    assert all(runs[i][1] < runs[i + 1][0] for i in range(len(runs) - 1))
