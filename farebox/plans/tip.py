@@ -112,8 +112,9 @@ def tip_model_evaluate(spark: SparkSession, root: str) -> DataFrame:
     metrics = resid.agg(
         F.avg(F.abs("r")).alias("mean_absolute_error"),
         F.avg(F.col("r") * F.col("r")).alias("mean_squared_error"),
-        (F.lit(1.0) - F.sum(F.col("r") * F.col("r")) / (F.count(F.lit(1)) * F.var_pop("y"))).alias("r2_score"),
-        (F.lit(1.0) - F.var_pop("r") / F.var_pop("y")).alias("explained_variance"))
+        (F.lit(1.0) - F.try_divide(F.sum(F.col("r") * F.col("r")),
+                                   F.count(F.lit(1)) * F.var_pop("y"))).alias("r2_score"),
+        (F.lit(1.0) - F.try_divide(F.var_pop("r"), F.var_pop("y"))).alias("explained_variance"))
     median = exact_median(resid.select(F.abs("r").alias("a")), "a")
     return metrics.select("mean_absolute_error", "mean_squared_error",
                           F.lit(median).cast("double").alias("median_absolute_error"),
