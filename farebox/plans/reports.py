@@ -176,10 +176,9 @@ def rows_by_source_period(spark: SparkSession, root: str, year: int = 2019) -> D
     per_file = parts[0].unionByName(parts[1])
     name = F.col("source_file")
     parquet = name.rlike(rf"^(yellow|green)_tripdata_{year:04d}-\d{{2}}\.parquet$")
-    return (per_file.where(parquet)
-                    .select(file_taxi(name).alias("taxi_type"), file_period(name).alias("period"),
-                            "row_count")
-                    .groupBy("taxi_type", "period").agg(F.sum("row_count").alias("row_count")))
+    # The name pattern is exact, so each file is one (taxi type, period): no regrouping.
+    return per_file.where(parquet).select(file_taxi(name).alias("taxi_type"),
+                                          file_period(name).alias("period"), "row_count")
 
 
 def period_labels(spark: SparkSession, root: str) -> DataFrame:
