@@ -18,7 +18,8 @@ from pyspark.sql.types import IntegerType, StructField
 
 from farebox.functions.time_parts import in_days
 from farebox.session import run_folder, shuffle_partitions
-from farebox.sinks.tables import read_back, replace_partitions, replace_table, safe_name
+from farebox.sinks.tables import (read_back, read_jdbc, replace_partitions, replace_table, safe_name,
+                                  write_jdbc)
 from farebox.sources.tables import table_path, yellow_trips
 
 log = logging.getLogger(__name__)
@@ -81,6 +82,20 @@ def write_month_partition(spark: SparkSession, root: str, months: tuple[int, ...
     return read_back(spark, path, schema)
 
 
+def trips_to_database(spark: SparkSession, root: str, url: str, table: str = "yellow_trips",
+                      batch_size: int = 100_000, properties: dict[str, str] | None = None) -> DataFrame:
+    """Write the typed yellow trips into a relational database table and read it back.
+
+    The table is recreated from the data's columns and types on every run (so a
+    rerun never doubles it) and every task inserts its rows in JDBC batches of
+    at most ``batch_size``. ``url`` names a database the executors can reach;
+    timestamps are read back without a time zone.
+    """
+    trips = yellow_trips(spark, root)
+    write_jdbc(trips, url, table, batch_size, properties)
+    return read_jdbc(spark, url, table, properties).select(*trips.columns)
+
+
 # ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 
 EXTERNAL_TO_NATIVE_TRIPS_SQL = "SELECT * FROM yellow_trips"
