@@ -16,10 +16,6 @@ def ts_literal(text: str) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-def date_literal(text: str) -> Column:
-    return F.to_date(F.lit(text))
-
-
 def in_period(ts: Column, start: str, end: str, inclusive_end: bool = False) -> Column:
     """Half-open (or closed) period test; a null time is never inside."""
     lower = ts >= ts_literal(start)

@@ -8,7 +8,6 @@ only a local-mode session without it gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,11 +74,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few helpers that touch local files."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
