@@ -17,10 +17,9 @@ nothing, so the table ends the same however the files are batched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans.ingest import write_quarantine
 from farebox.plans.loads import Target, first_arrivals, merge_into, stage_lines
 from farebox.sinks.tables import replace_table
@@ -33,8 +32,10 @@ def start_file_stream(spark: SparkSession, landing_dir: str, files: DataFrame, t
                       available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the landed files are loaded."""
     work = target.path.rsplit("/", 1)[0]
-    arrivals = files.select(F.col("file_name").alias("_f"),
-                            F.struct("landed_at", "file_name").alias("_arrival"))
+    # Arrival rank of every landed file: landed_at, then file name. One row per
+    # landed file, computed over the small file list.
+    arrivals = files.select(F.col("file_name").alias("filename"),
+                            F.row_number().over(Window.orderBy("landed_at", "file_name")).alias("rank"))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         rows, bad = stage_lines(batch, files, target)
@@ -42,9 +43,7 @@ def start_file_stream(spark: SparkSession, landing_dir: str, files: DataFrame, t
         staging = f"{work}/staging/batch_{batch_id}"
         replace_table(rows, staging)
         staged = spark.read.schema(target.schema).parquet(staging)
-        ordered = staged.join(bounded_broadcast(arrivals), staged["filename"] == F.col("_f"), "left")
-        firsts = first_arrivals(ordered, F.col("_arrival")).drop("_f", "_arrival")
-        merge_into(spark, target, firsts)
+        merge_into(spark, target, first_arrivals(staged, arrivals))
 
     stream = (spark.readStream.schema(LINE_SCHEMA)
                    .option("maxFilesPerTrigger", max_files_per_trigger)

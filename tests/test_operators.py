@@ -29,3 +29,44 @@ def test_kth_smallest_narrows_exactly(spark, monkeypatch):
 def test_exact_median_even_count(spark):
     df = spark.createDataFrame([(1.0,), (4.0,), (2.0,), (10.0,)], "x double")
     assert quantiles.exact_median(df, "x") == 3.0
+
+
+def test_hot_keys_are_split_by_adaptive_execution(spark):
+    from farebox.operators.joins import insert_only_rows
+    from farebox.plans.loads import file_ranks, first_arrivals
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        hot = F.col("id") % 3 == 0
+        # One key holds a third of the rows, all in one file.
+        rows = spark.range(30000).select(
+            F.when(hot, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 5000).cast("string")))
+            .alias("unique_row_id"),
+            F.when(hot, F.lit("f0")).otherwise(F.concat(F.lit("f"), (F.col("id") % 7 % 4).cast("string")))
+            .alias("filename"), F.col("id").alias("v"))
+        kept = first_arrivals(rows, file_ranks(spark, ["f0", "f1", "f2", "f3"]))
+        got = sorted(r["v"] for r in kept.collect())
+        pdf = rows.toPandas()
+        pdf["rank"] = pdf["filename"].str[1].astype(int)
+        want = sorted(pdf[pdf["rank"] == pdf.groupby("unique_row_id")["rank"].transform("min")]["v"])
+        assert got == want
+        assert "SortMergeJoin(skew=true)" in kept._jdf.queryExecution().executedPlan().toString()
+
+        target = spark.range(30000).select(
+            F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("unique_row_id"))
+        inserts = insert_only_rows(rows, target)
+        assert len(inserts.collect()) == 20000
+        assert "SortMergeJoin(skew=true)" in inserts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
