@@ -168,6 +168,93 @@ def tip_model_export_reload(spark: SparkSession, root: str, model_root: str | No
     return reloaded.predict(labelled_rows(spark, root))
 
 
+# ---------------------------------------------------------------- tuning
+
+TUNE_SCHEMA = ("trial int, l1_reg double, l2_reg double, reg_param double, elastic_net_param double, "
+               "eval_mean_squared_error double, eval_r2_score double, is_best boolean")
+
+
+def penalty_params(l1: float, l2: float, n: int, label_std: float) -> tuple[float, float]:
+    """Spark's ``(regParam, elasticNetParam)`` for separate L1 and L2 strengths.
+
+    For the objective ``(RSS/2 + l1*sum|w| + l2*sum(w^2)/2) / n``: Spark scales
+    its L2 part by the label's standard deviation, so ``a = l1/n``,
+    ``b = l2*std/n``, ``regParam = a + b`` and ``elasticNetParam = a / (a + b)``.
+    """
+    a = l1 / n
+    b = l2 * label_std / n
+    reg = a + b
+    return reg, (a / reg if reg > 0 else 0.0)
+
+
+def tip_model_tune(spark: SparkSession, root: str, trials: int = 5, parallelism: int = 2,
+                   l1_range: tuple[float, float] = (0.0, 20.0),
+                   l2_values: tuple[float, ...] = (0.0, 0.1, 1.0, 10.0), seed: int = 7) -> DataFrame:
+    """Search penalty strengths for the tip regression and keep the best trial.
+
+    Each trial draws an L1 strength uniformly from ``l1_range`` and an L2
+    strength from ``l2_values`` (seeded). An MLlib pipeline (mean imputation,
+    category indexing that keeps unseen values, one-hot encoding) feeds
+    ``LinearRegression``; ``fitMultiple`` fits the trials ``parallelism`` at a time
+    on the train split, and each is scored on the evaluation split of the same
+    hash split. One row per trial; ``is_best`` marks the lowest evaluation error
+    (earlier trial on ties).
+    """
+    import concurrent.futures
+
+    import numpy as np
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    rows = with_split(labelled_rows(spark, root))
+    rows = rows.select(*[F.col(c).cast("double").alias(c) for c in NUMERIC], *CATEGORICAL,
+                       F.col(LABEL).cast("double").alias(LABEL), "split")
+    train = rows.where(F.col("split") == "train")
+    evals = rows.where(F.col("split") == "eval")
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(LABEL).alias("sy")).first()
+    n, sy = int(stats["n"]), float(stats["sy"] or 0.0)
+
+    rng = np.random.default_rng(seed)
+    draws = [(float(rng.uniform(*l1_range)), float(rng.choice(l2_values))) for _ in range(trials)]
+
+    imputed = [f"{c}_imputed" for c in NUMERIC]
+    indexed = [f"{c}_index" for c in CATEGORICAL]
+    encoded = [f"{c}_onehot" for c in CATEGORICAL]
+    prep = Pipeline(stages=[
+        Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="mean"),
+        StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
+    ]).fit(train)
+    train_v = prep.transform(train).select("features", LABEL).persist()
+    eval_v = prep.transform(evals).select("features", LABEL)
+    lr = LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=200, tol=1e-7)
+    maps = []
+    for l1, l2 in draws:
+        reg, mix = penalty_params(l1, l2, max(n, 1), sy)
+        maps.append({lr.regParam: reg, lr.elasticNetParam: mix})
+    try:
+        fitted = lr.fitMultiple(train_v, maps)
+        with concurrent.futures.ThreadPoolExecutor(max_workers=parallelism) as pool:
+            models = dict(pool.map(lambda _: next(fitted), range(len(maps))))
+    finally:
+        train_v.unpersist()
+
+    results = []
+    for i, (l1, l2) in enumerate(draws):
+        scored = models[i].transform(eval_v)
+        r = F.col(LABEL) - F.col("prediction")
+        m = scored.agg(F.avg(r * r).alias("mse"),
+                       (F.lit(1.0) - F.try_divide(F.sum(r * r), F.count(F.lit(1)) * F.var_pop(LABEL)))
+                       .alias("r2")).first()
+        reg, mix = penalty_params(l1, l2, max(n, 1), sy)
+        results.append((i, l1, l2, reg, mix, m["mse"], m["r2"]))
+    finite = [x for x in results if x[5] is not None]
+    best = min(finite, key=lambda x: (x[5], x[0]))[0] if finite else None
+    return spark.createDataFrame([(*x, x[0] == best) for x in results], TUNE_SCHEMA)
+
+
 # ---------------------------------------------------------------- scoring requests
 
 def request_instances(requests: DataFrame) -> DataFrame:

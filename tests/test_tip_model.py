@@ -102,3 +102,22 @@ def test_scoring_requests_sets_unreadable_bodies_aside(spark, model):
     assert [(r["request_id"], r["instance_index"]) for r in scored] == [(1, 0), (1, 1)]
     assert scored[0]["payment_type"] == "2" and math.isfinite(scored[1]["predicted_tip_amount"])
     assert sorted(r["request_id"] for r in tip.unreadable_requests(reqs).collect()) == [3, 4]
+
+
+def test_penalty_mapping():
+    assert tip.penalty_params(0.0, 0.0, 100, 2.0) == (0.0, 0.0)
+    reg, mix = tip.penalty_params(10.0, 0.0, 100, 2.0)
+    assert reg == pytest.approx(0.1) and mix == 1.0
+    reg, mix = tip.penalty_params(0.0, 5.0, 100, 2.0)
+    assert reg == pytest.approx(0.1) and mix == 0.0
+
+
+def test_tuning_trials(spark, sf001):
+    rows = tip.tip_model_tune(spark, sf001, trials=4, parallelism=2).collect()
+    assert [r["trial"] for r in rows] == [0, 1, 2, 3]
+    assert all(0.0 <= r["l1_reg"] <= 20.0 and r["l2_reg"] in (0.0, 0.1, 1.0, 10.0) for r in rows)
+    best = [r for r in rows if r["is_best"]]
+    assert len(best) == 1
+    assert best[0]["eval_mean_squared_error"] == min(r["eval_mean_squared_error"] for r in rows)
+    again = tip.tip_model_tune(spark, sf001, trials=4, parallelism=2).collect()
+    assert [(r["l1_reg"], r["l2_reg"]) for r in again] == [(r["l1_reg"], r["l2_reg"]) for r in rows]
