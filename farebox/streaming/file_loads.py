@@ -38,12 +38,13 @@ def start_file_stream(spark: SparkSession, landing_dir: str, files: DataFrame, t
                             F.row_number().over(Window.orderBy("landed_at", "file_name")).alias("rank"))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         rows, bad = stage_lines(batch, files, target)
         write_quarantine(bad, f"{work}/quarantine")
         staging = f"{work}/staging/batch_{batch_id}"
         replace_table(rows, staging)
-        staged = spark.read.schema(target.schema).parquet(staging)
-        merge_into(spark, target, first_arrivals(staged, arrivals))
+        staged = session.read.schema(target.schema).parquet(staging)
+        merge_into(session, target, first_arrivals(staged, arrivals))
 
     stream = (spark.readStream.schema(LINE_SCHEMA)
                    .option("maxFilesPerTrigger", max_files_per_trigger)
