@@ -101,7 +101,8 @@ def external_csv_table(spark: SparkSession, root: str, taxi: str = "green",
     name = view_name or f"{taxi}_tripdata_external"
     table.createOrReplaceTempView(name)
     left_out = parsed.where(F.col("reason").isNotNull()).count()
-    log.info("external table %s leaves out %d lines", name, left_out)
+    if left_out:
+        log.warning("external table %s leaves out %d unreadable lines", name, left_out)
     return table
 
 

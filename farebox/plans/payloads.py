@@ -50,7 +50,8 @@ def product_brand_prices(spark: SparkSession, root: str, keys: tuple[str, ...] =
     defaults = {"brand": "N/A", "price": None} if defaults is None else defaults
     payloads = read_table(spark, root, "product_payloads")
     bad = payloads.where(unreadable(payloads, "body", "products")).count()
-    log.info("%d product payloads are not valid JSON with a products array", bad)
+    if bad:
+        log.warning("%d product payloads are not valid JSON with a products array", bad)
     records = explode_records(payloads, "body", "products", ["payload_id"])
     projected = project_records(records, list(keys), defaults)
     if "price" in keys:

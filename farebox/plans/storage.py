@@ -39,7 +39,7 @@ def external_to_native_trips(spark: SparkSession, root: str, external: str = "ye
         row = spark.table(safe_name(name)).agg(F.count(F.lit(1)).alias("rows"),
                                                F.countDistinct("PULocationID").alias("zones")).first()
         counts[name] = (row["rows"], row["zones"])
-        log.info("%s: %d rows, %d distinct pickup zones", name, row["rows"], row["zones"])
+        log.warning("%s: %d rows, %d distinct pickup zones", name, row["rows"], row["zones"])
     if counts[external] != counts[native]:
         raise AssertionError(f"native copy differs from the external table: {counts}")
     return spark.table(safe_name(native))
