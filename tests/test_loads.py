@@ -104,3 +104,24 @@ def test_day_ranges_are_capped_and_still_cover_every_day():
     assert len(runs) == 10
     assert all(any(a <= d <= b for a, b in runs) for d in days)
     assert all(runs[i][1] < runs[i + 1][0] for i in range(len(runs) - 1))
+
+
+def test_first_file_keeps_all_its_repeats(spark):
+    # One key twice in January's file and once in February's: both January rows stay.
+    rows = spark.createDataFrame([("k", "jan.csv", 1), ("k", "jan.csv", 2), ("k", "feb.csv", 3),
+                                  ("m", "feb.csv", 4)], "unique_row_id string, filename string, v int")
+    kept = loads.first_arrivals(rows, loads.file_ranks(spark, ["jan.csv", "feb.csv"]))
+    assert sorted(r["v"] for r in kept.collect()) == [1, 2, 4]
+
+
+def test_period_bounds(spark):
+    import datetime as dt
+    from farebox.functions.time_parts import in_days, in_period
+    times = [dt.datetime(2019, 3, 1, 0, 0), dt.datetime(2019, 3, 15, 12, 0), dt.datetime(2019, 3, 16, 0, 0),
+             dt.datetime(2019, 2, 28, 23, 59, 59), None]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    days = [r[0] for r in df.select(in_days(F.col("t"), "2019-03-01", "2019-03-15")).collect()]
+    assert days == [True, True, False, False, None]
+    half_open = [r[0] for r in df.select(in_period(F.col("t"), "2019-03-01 00:00:00",
+                                                   "2019-03-16 00:00:00")).collect()]
+    assert half_open == [True, True, False, False, None]

@@ -89,3 +89,12 @@ def test_batch_complete_with_a_stub_generator(spark):
     assert "Context" not in rows[(1, False)]["prompt_text"]
     assert rows[(1, True)]["answer"].endswith("chars") and rows[(1, True)]["error"] is None
     assert rows[(2, True)]["answer"] is None and "refused" in rows[(2, True)]["error"]
+
+
+def test_tied_scores_rank_the_smaller_id_first(spark):
+    # Made-up notes: two identical bodies tie on every question.
+    notes = spark.createDataFrame([(7, "flow trigger"), (3, "flow trigger"), (5, "unrelated words")],
+                                  "note_id bigint, body string")
+    questions = spark.createDataFrame([(1, "trigger flow?")], "question_id bigint, prompt string")
+    hits = top_k_similar(embed(questions, "question_id", "prompt"), embed(notes, "note_id", "body"), 3)
+    assert [r["note_id"] for r in hits.orderBy("rank").collect()] == [3, 7, 5]
