@@ -18,6 +18,7 @@ from farebox.sources.tables import read_table
 
 
 def note_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Lexical embedding of every release note with at least one token."""
     return embed(read_table(spark, root, "release_notes"), "note_id", "body")
 
 

@@ -75,6 +75,7 @@ def with_split(df: DataFrame) -> DataFrame:
 
 
 def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows with a tip, the rows the model is fitted and scored on."""
     return training_rows(spark, root).where(F.col(LABEL).isNotNull())
 
 
