@@ -101,8 +101,14 @@ class LinearModel:
 def fit_linear(train: DataFrame, label: str, numeric: list[str], categorical: list[str]) -> LinearModel:
     """Exact constrained least squares on ``train`` rows with a non-null label."""
     rows = train.where(F.col(label).isNotNull())
-    mean_row = rows.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in numeric]).first()
-    means = {c: float(mean_row[c]) if mean_row[c] is not None else 0.0 for c in numeric}
+    # One pass for the means and the vocabulary sizes; the sizes bound what the
+    # statistics pass sends to the driver, so they are checked before it runs.
+    first = rows.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in numeric],
+                     *[F.approx_count_distinct(c, 0.01).alias(f"_v_{c}") for c in categorical]).first()
+    means = {c: float(first[c]) if first[c] is not None else 0.0 for c in numeric}
+    expected = 1 + len(numeric) + sum(int(first[f"_v_{c}"]) for c in categorical)
+    if expected > MAX_PARAMETERS * 1.05:
+        raise ValueError(f"about {expected} parameters exceed the limit of {MAX_PARAMETERS}")
 
     zs = [F.coalesce(F.col(c).cast("double") - F.lit(means[c]), F.lit(0.0)).alias(f"_z{j}")
           for j, c in enumerate(numeric)]
