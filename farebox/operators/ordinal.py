@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from farebox.operators.joins import bounded_broadcast
-from farebox.session import checkpoint_root, shuffle_partitions
+from farebox.session import checkpoint_root
 
 
 def dense_ordinal(df: DataFrame, group_col: str, order_cols: list[str], out_col: str,
@@ -27,9 +27,9 @@ def dense_ordinal(df: DataFrame, group_col: str, order_cols: list[str], out_col:
     """Add ``out_col``: 0, 1, 2, ... within each ``group_col`` in ``order_cols`` order."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or shuffle_partitions(spark)
     keys = [group_col, *order_cols]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
                     .withColumn("_pos", F.monotonically_increasing_id())
                     .checkpoint(eager=True))

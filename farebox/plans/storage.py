@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StructField
 
 from farebox.functions.time_parts import in_days
-from farebox.session import run_folder, shuffle_partitions
+from farebox.session import run_folder
 from farebox.sinks.tables import (read_back, read_jdbc, replace_partitions, replace_table, safe_name,
                                   write_jdbc)
 from farebox.sources.tables import table_path, yellow_trips
@@ -55,8 +55,7 @@ def partitioned_clustered_trips(spark: SparkSession, root: str, path: str | None
     path = path or f"{run_folder(spark, 'partitioned_trips')}/table"
     t = yellow_trips(spark, root)
     rows = t.withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime"))
-    n = shuffle_partitions(spark)
-    laid_out = (rows.repartitionByRange(n, "dropoff_date", "VendorID", "tpep_pickup_datetime")
+    laid_out = (rows.repartitionByRange("dropoff_date", "VendorID", "tpep_pickup_datetime")
                     .sortWithinPartitions("dropoff_date", "VendorID"))
     replace_table(laid_out, path, ["dropoff_date"])
     return read_back(spark, path, rows.schema)
