@@ -3,9 +3,9 @@
 Every question must be scored against every document, so the work is a matrix
 product; what must not happen is a shuffle of all pairs. The question vectors
 of a batch (at most ``batch_size`` of them, checked before they are collected)
-are broadcast, and each task multiplies its block of document vectors by them
-with NumPy, keeping only its own best ``k`` documents per question. The final
-ranking then sees at most ``k`` rows per question per task.
+are broadcast, and each task multiplies bounded blocks of its document vectors
+by them with NumPy, keeping only its own best ``k`` documents per question. The
+final ranking then sees at most ``k`` rows per question per task.
 
 Scores are ranked after rounding to 6 decimal places, ties going to the smaller
 document ID, so results repeat across runs and partitionings.
@@ -23,23 +23,44 @@ BATCH_SIZE = 20_000
 HITS_SCHEMA = "question_id long, note_id long, score double, _rounded double"
 
 
-def _block_top_k(shared, k: int):
+BLOCK_CELLS = 4_000_000
+
+
+def _block_top_k(shared, k: int, block_cells: int):
+    """Per task: the running top ``k`` documents of every broadcast question.
+
+    Documents are scored in blocks of at most ``block_cells`` scores, so task
+    memory stays bounded; the best ``k`` per question (score rounded to 6
+    places, descending, then smaller ID) are kept with one vectorized sort per
+    block, and only they leave the task.
+    """
     def run(batches):
         q_ids, q_mat = shared.value
+        n_q = len(q_ids)
+        if n_q == 0:
+            return
+        block = max(1, block_cells // n_q)
+        best_ids = np.empty((0, n_q), dtype=np.int64)
+        best_scores = np.empty((0, n_q))
         for pdf in batches:
-            if pdf.empty or len(q_ids) == 0:
+            if pdf.empty:
                 continue
-            docs = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            ids = pdf["note_id"].to_numpy(np.int64)
-            scores = docs @ q_mat.T                       # documents x questions
-            rounded = np.round(scores, 6)
-            take = min(k, len(ids))
-            out = []
-            for j in range(len(q_ids)):
-                order = np.lexsort((ids, -rounded[:, j]))[:take]
-                out.append(pd.DataFrame({"question_id": q_ids[j], "note_id": ids[order],
-                                         "score": scores[order, j], "_rounded": rounded[order, j]}))
-            yield pd.concat(out, ignore_index=True)
+            docs_all = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
+            ids_all = pdf["note_id"].to_numpy(np.int64)
+            for start in range(0, len(ids_all), block):
+                scores = docs_all[start:start + block] @ q_mat.T          # documents x questions
+                ids = np.broadcast_to(ids_all[start:start + block, None], scores.shape)
+                cand_scores = np.concatenate([best_scores, scores])
+                cand_ids = np.concatenate([best_ids, ids])
+                order = np.lexsort((cand_ids, -np.round(cand_scores, 6)), axis=0)[:k]
+                best_scores = np.take_along_axis(cand_scores, order, axis=0)
+                best_ids = np.take_along_axis(cand_ids, order, axis=0)
+        if len(best_ids):
+            yield pd.DataFrame({
+                "question_id": np.tile(q_ids, len(best_ids)),
+                "note_id": best_ids.reshape(-1),
+                "score": best_scores.reshape(-1),
+                "_rounded": np.round(best_scores, 6).reshape(-1)})
     return run
 
 
@@ -61,7 +82,7 @@ def _batch_count(questions: DataFrame, batch_size: int) -> int:
 
 
 def top_k_similar(questions: DataFrame, docs: DataFrame, k: int = 3,
-                  batch_size: int = BATCH_SIZE) -> DataFrame:
+                  batch_size: int = BATCH_SIZE, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """``question_id, rank, note_id, score`` for the ``k`` best documents per question.
 
     ``questions``: ``(question_id, embedding)``; ``docs``: ``(note_id, embedding)``.
@@ -79,7 +100,7 @@ def top_k_similar(questions: DataFrame, docs: DataFrame, k: int = 3,
         q_ids = np.array([r[0] for r in rows], dtype=np.int64)
         q_mat = np.array([r[1] for r in rows], dtype=np.float32).astype(np.float64)
         shared = spark.sparkContext.broadcast((q_ids, q_mat))
-        hits = docs.select("note_id", "embedding").mapInPandas(_block_top_k(shared, k), HITS_SCHEMA)
+        hits = docs.select("note_id", "embedding").mapInPandas(_block_top_k(shared, k, block_cells), HITS_SCHEMA)
         results.append(hits)
     if not results:
         return spark.createDataFrame([], "question_id long, rank int, note_id long, score double")

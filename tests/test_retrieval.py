@@ -57,6 +57,9 @@ def test_top_k_in_several_question_batches(spark, sf001):
     one = sorted(tuple(r) for r in top_k_similar(questions, notes, 3).collect())
     many = sorted(tuple(r) for r in top_k_similar(questions, notes, 3, batch_size=7).collect())
     assert one == many
+    spread = notes.repartition(3)
+    blocks = sorted(tuple(r) for r in top_k_similar(questions, spread, 3, block_cells=40).collect())
+    assert one == blocks
 
 
 def test_prompts_keep_questions_without_hits(spark):
