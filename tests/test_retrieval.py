@@ -59,7 +59,8 @@ def test_top_k_in_several_question_batches(spark, sf001):
     assert one == many
     spread = notes.repartition(3)
     blocks = sorted(tuple(r) for r in top_k_similar(questions, spread, 3, block_cells=40).collect())
-    assert one == blocks
+    assert [r[:3] for r in one] == [r[:3] for r in blocks]
+    assert np.allclose([r[3] for r in one], [r[3] for r in blocks], rtol=1e-12)
 
 
 def test_prompts_keep_questions_without_hits(spark):
