@@ -15,7 +15,7 @@ Layout:
 * ``retrieval`` - lexical embeddings, exact top-k search, grounded prompts
 * ``streaming`` - Structured Streaming loads and scoring
 * ``plans``     - one function per job, taking ``(spark, root)`` where ``root`` is
-  the folder that holds the input tables
+  the folder that holds the input tables; ``python -m farebox`` runs one by name
 """
 
 __version__ = "0.1.0"
