@@ -8,7 +8,7 @@ model, parses stored API payloads, and embeds release notes for retrieval.
 Layout:
 
 * ``sources``   - reading tables, parsing CSV lines and JSON payloads
-* ``functions`` - column expressions (fingerprints, number text, time parts, tokens)
+* ``functions`` - column expressions (fingerprints, number text, time parts, money)
 * ``operators`` - reusable DataFrame operators (joins, ordinals, top-k, quantiles)
 * ``sinks``     - table writes (replace, append, partitioned, JDBC)
 * ``models``    - the linear tip model (fit, score, explain, export)
