@@ -106,3 +106,30 @@ def test_inferred_product_documents(spark, sf001):
     inferred = product_records_inferred(spark, sf001)
     assert {"payload_id", "position", "brand", "price", "tags"} <= set(inferred.columns)
     assert inferred.count() == product_records(spark, sf001).count()
+
+
+def test_inference_order_and_overrides(spark, tmp_path):
+    import os
+    from farebox.plans.ingest import csv_scan_inferred
+    root = str(tmp_path)
+    header = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,fare_amount,store_and_fwd_flag,extra"
+    # Made-up lines: integral decimals stay integers, one decimal makes a double,
+    # an impossible time keeps its column as text unless overridden.
+    lines = [("yellow_tripdata_2019-01.csv", 1, "1,2019-01-01 10:00:00,2019-01-01 10:05:00,5,N,NA"),
+             ("yellow_tripdata_2019-01.csv", 2, "2.0,2019-01-01 11:00:00,2019-01-01 25:61:00,7.5,Y,"),
+             ("yellow_tripdata_2019-01.csv", 3, "1,2019-01-01 12:00:00,2019-01-01 12:30:00,8,N,n/a")]
+    spark.createDataFrame(lines, "source_file string, line_no bigint, line string") \
+         .write.parquet(os.path.join(root, "trip_file_lines.parquet"))
+    spark.createDataFrame([("yellow_tripdata_2019-01.csv", "yellow", "2019-01", "csv", None, header)],
+                          "file_name string, taxi_type string, period string, file_format string, "
+                          "landed_at timestamp_ntz, header_line string") \
+         .write.parquet(os.path.join(root, "landed_files.parquet"))
+    inferred = csv_scan_inferred(spark, root, "yellow", overrides={})
+    types = dict(inferred.dtypes)
+    assert types["VendorID"] == "bigint" and types["fare_amount"] == "double"
+    assert types["tpep_pickup_datetime"] == "timestamp_ntz"
+    assert types["tpep_dropoff_datetime"] == "string"
+    assert types["store_and_fwd_flag"] == "string" and types["extra"] == "string"
+    assert [r["VendorID"] for r in inferred.orderBy("line_no").collect()] == [1, 2, 1]
+    forced = dict(csv_scan_inferred(spark, root, "yellow").dtypes)
+    assert forced["tpep_dropoff_datetime"] == "timestamp_ntz"
