@@ -125,3 +125,12 @@ def test_period_bounds(spark):
     half_open = [r[0] for r in df.select(in_period(F.col("t"), "2019-03-01 00:00:00",
                                                    "2019-03-16 00:00:00")).collect()]
     assert half_open == [True, True, False, False, None]
+
+
+def test_repeated_trigger_adds_nothing(spark, sf001):
+    import datetime as dt
+    triggers = [dt.datetime(2019, m, 1, 9) for m in (1, 2, 3)] + [dt.datetime(2019, 2, 1, 9, 30)]
+    scheduled = loads.scheduled_monthly_load(spark, sf001, "green", triggers)
+    target = loads.new_target(spark, "green", "row")
+    loads.backfill(spark, sf001, target, "2019-01", "2019-03")
+    assert sorted(tuple(r) for r in scheduled.collect()) == rows_of(spark, target)
