@@ -43,3 +43,11 @@ def test_month_rewrite_replaces_only_its_folder(spark, sf001):
     trips = reports.yellow_trips(spark, sf001)
     for m, n in counts.items():
         assert n == trips.where(F.col("source_file") == f"yellow_tripdata_2019-{m:02d}.parquet").count()
+
+
+def test_good_line_filter_stays_above_the_split(spark, sf001):
+    from farebox.plans import ingest
+    plan = ingest.csv_scan_typed(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not any("split(" in f for f in filters)
+    assert "Generate" in plan
