@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from farebox import schemas
 from farebox.functions.time_parts import month_list
@@ -30,9 +30,8 @@ def _schema(pairs: list[tuple[str, str]], prefix: list[StructField] | None = Non
     return StructType(fields)
 
 
-def _spark_type(kind: str):
-    from pyspark.sql.types import _parse_datatype_string
-    return _parse_datatype_string(schemas.SPARK_TYPES[kind])
+def _spark_type(kind: str) -> DataType:
+    return DataType.fromDDL(schemas.SPARK_TYPES[kind])
 
 
 def parsed_csv(spark: SparkSession, root: str, taxi: str | None, columns, rules,
