@@ -36,7 +36,13 @@ def plain_decimal(c: Column) -> Column:
 
 
 def time_text(c: Column) -> Column:
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    """``yyyy-MM-dd HH:mm:ss`` of a time without a time zone.
+
+    Taken from the value's own text rather than ``date_format``, which converts
+    through the session time zone and would move wall-clock times that fall in
+    a daylight-saving gap.
+    """
+    return F.substring(c.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def value_text(c: Column, dtype: DataType) -> Column:

@@ -30,8 +30,8 @@ def in_days(ts: Column, first_day: str, last_day: str) -> Column:
 
 
 def month_label(ts: Column) -> Column:
-    """``yyyy-MM`` of a time."""
-    return F.date_format(ts, "yyyy-MM")
+    """``yyyy-MM`` of a time without a time zone, independent of the session zone."""
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 7)
 
 
 def file_name_for(taxi: Column, period: Column, ext: str = "csv") -> Column:

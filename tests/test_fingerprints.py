@@ -44,3 +44,16 @@ def test_binary_key_ignores_fare(spark):
     df = spark.createDataFrame([(1, T0, T1, 1, 2, 5.0, 1.0), (1, T0, T1, 1, 2, 7.5, 1.0)], SCHEMA)
     assert len({bytes(r[0]) for r in with_row_key_binary(df, "yellow").collect()}) == 1
     assert len({r[0] for r in with_row_key_hex(df, "yellow").collect()}) == 2
+
+
+def test_keys_ignore_the_session_time_zone(spark):
+    # A made-up trip picked up inside a daylight-saving gap of the session zone.
+    df = spark.createDataFrame([(1, dt.datetime(2019, 3, 10, 2, 30, 0), dt.datetime(2019, 3, 10, 3, 5, 0),
+                                 132, 18, 9.0, 1.06)], SCHEMA)
+    text = "1" + "2019-03-10 02:30:00" + "2019-03-10 03:05:00" + "132" + "18" + "9" + "1.06"
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert with_row_key_hex(df, "yellow").first()["unique_row_id"] == hashlib.md5(text.encode()).hexdigest()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
