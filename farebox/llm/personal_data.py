@@ -24,7 +24,7 @@ from farebox.llm.staging import Staging
 from farebox.sources.tables import read_table
 
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95   # share of a value's information that a term reveals
-MIN_LINES = 3                              # different lines in which term and value stand together
+MIN_LINES = 5                              # different lines in which term and value stand together
 MIN_TERM_CHARS = 3
 
 # In order of precedence. A match can only begin where a run of its characters does,
@@ -94,7 +94,7 @@ def _terms(text: Column) -> Column:
 
 
 def disclosing_terms(found: DataFrame, staging: Staging, text_col: str = "text", spans_col: str = "spans") -> DataFrame | None:
-    """``term`` and whether to remove it, for terms that reveal a protected value; None if no term could.
+    """``term`` and whether to remove it, for terms that reveal a protected value; None if no term does.
 
     With n(t, v) lines that hold term and value, n(t), n(v) and N lines in all, a term
     reveals log(N n(t, v) / n(t) n(v)) of the log(N / n(v)) that the value itself tells.
@@ -115,8 +115,6 @@ def disclosing_terms(found: DataFrame, staging: Staging, text_col: str = "text",
     different = F.pow(F.sum("n"), 2) / F.sum(F.col("n") * F.col("n"))
     pairs = staging.store(alike.groupBy("value", "n_value", "term").agg(F.sum("n").alias("n_both"), different.alias("different"))
                           .where(F.col("different") >= MIN_LINES))
-    if pairs.isEmpty():
-        return None
     corpus = found.select(F.explode(F.split(F.col(text_col), "\n")).alias("line"))
     everywhere = (corpus.select(F.xxhash64("line").alias("line"), F.explode(_terms(F.col("line"))).alias("term"))
                   .join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count_distinct("line").alias("n_term")))
