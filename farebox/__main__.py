@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="overrides the master that the cluster or spark-submit sets")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:

@@ -26,7 +26,8 @@ def plain_number(c: Column) -> Column:
     as_dec = c.cast("double").try_cast("decimal(38,9)").cast("string")
     trimmed = F.when(F.instr(as_dec, ".") > 0, F.regexp_replace(as_dec, _TRAILING_ZEROS, "")).otherwise(as_dec)
     # Values beyond decimal(38,9) keep Spark's own double text.
-    return F.when(c.isNull(), F.lit(None)).when(as_dec.isNull(), c.cast("string")).otherwise(trimmed)
+    # Zero is spelled out, as its decimal text depends on the session's ANSI mode.
+    return F.when(c.isNull(), F.lit(None)).when(c == 0, F.lit("0")).when(as_dec.isNull(), c.cast("string")).otherwise(trimmed)
 
 
 def plain_decimal(c: Column) -> Column:

@@ -2,81 +2,71 @@
 
 ``percentile`` (exact) holds every value of a group in one buffer and a global
 sort funnels everything through a range of tasks; neither suits a column with
-billions of rows. Here the k-th smallest value is found by narrowing:
+billions of rows. Here the k-th smallest value is found by narrowing an open
+interval around it:
 
-1. ``percentile_approx`` brackets rank k between two values of the column;
-2. one pass counts the values below and inside the bracket, checking that the
-   bracket really holds rank k (and widening it if not);
-3. when the bracket holds few enough values they are collected and sorted;
-   otherwise the bracket is narrowed again inside itself.
+1. ``percentile_approx`` names two values close to rank k, one on each side;
+2. one pass counts the values below, at and between the two, which either shows
+   that one of them is the answer or leaves a smaller interval without both;
+3. once the interval holds few enough values they are collected and sorted.
 
-Each step is a distributed aggregation; only the final small bracket reaches
-the driver.
+Each step is a distributed aggregation. A value that a large share of the rows
+hold is either the answer or drops out, so repeats never stop the narrowing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import numpy as np
+from pyspark.sql import DataFrame, functions as F
 
 COLLECT_LIMIT = 200_000
 ACCURACY = 10_000
 
 
-def kth_smallest(df: DataFrame, col: str, ks: list[int]) -> list[float]:
-    """Values of 0-based ranks ``ks`` among the non-null values of ``col``."""
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    return [_kth(values, k) for k in ks]
+def _values(df: DataFrame, col: str) -> DataFrame:
+    return df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
 
 
-def _count_split(values: DataFrame, lo: float | None, hi: float | None) -> tuple[int, int]:
-    below = F.lit(False) if lo is None else F.col("v") < lo
-    inside: Column = F.lit(True)
-    if lo is not None:
-        inside = inside & (F.col("v") >= lo)
-    if hi is not None:
-        inside = inside & (F.col("v") <= hi)
-    row = values.agg(F.count(F.when(below, 1)).alias("b"), F.count(F.when(inside, 1)).alias("i")).first()
-    return int(row["b"]), int(row["i"])
+def kth_smallest(df: DataFrame, col: str, ks: list[int]) -> list[float]:
+    """Values of 0-based ranks ``ks`` among the non-null values of ``col``."""
+    values = _values(df, col)
+    n = values.count()
+    return [_kth(values, k, n) for k in ks]
 
 
-def _kth(values: DataFrame, k: int) -> float:
-    lo: float | None = None
-    hi: float | None = None
-    below, inside = _count_split(values, lo, hi)
-    if not 0 <= k < below + inside:
-        raise ValueError(f"rank {k} outside 0..{below + inside - 1}")
+def _kth(inside: DataFrame, k: int, n: int) -> float:
+    """The value of rank ``k`` among the ``n`` rows of ``inside``."""
+    if not 0 <= k < n:
+        raise ValueError(f"rank {k} outside 0..{n - 1}")
     margin = 4.0 / ACCURACY
-    for _ in range(64):
-        if inside <= COLLECT_LIMIT or lo == hi:
-            break
-        window = values
-        if lo is not None:
-            window = window.where(F.col("v") >= lo)
-        if hi is not None:
-            window = window.where(F.col("v") <= hi)
-        rel = (k - below) / inside
-        probs = [max(0.0, rel - margin), min(1.0, rel + margin)]
-        new_lo, new_hi = window.agg(F.percentile_approx("v", probs, ACCURACY)).first()[0]
-        b2, i2 = _count_split(values, new_lo, new_hi)
-        if b2 <= k < b2 + i2 and i2 < inside:
-            lo, hi, below, inside = new_lo, new_hi, b2, i2
+    v = F.col("v")
+    while n > COLLECT_LIMIT:
+        place = k / n
+        low, high = inside.agg(F.percentile_approx("v", [max(0.0, place - margin), min(1.0, place + margin)],
+                                                   ACCURACY)).first()[0]
+        counts = inside.agg(*[F.count(F.when(c, 1)) for c in (v < low, v <= low, v < high, v <= high)]).first()
+        below_low, to_low, below_high, to_high = counts
+        if k < below_low:
+            inside, n = inside.where(v < low), below_low
+        elif k < to_low:
+            return float(low)
+        elif k < below_high:
+            inside, k, n = inside.where((v > low) & (v < high)), k - to_low, below_high - to_low
+        elif k < to_high:
+            return float(high)
         else:
-            margin *= 4
-    if lo is not None and lo == hi:
-        return float(lo)
-    window = values
-    if lo is not None:
-        window = window.where(F.col("v") >= lo)
-    if hi is not None:
-        window = window.where(F.col("v") <= hi)
-    picked = window.orderBy("v").offset(k - below).limit(1).first()
-    return float(picked[0])
+            inside, k, n = inside.where(v > high), k - to_high, n - to_high
+    return float(np.sort([r[0] for r in inside.collect()])[k])
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:
     """Median of the non-null values; the mean of the two middle ones when even."""
-    n = df.where(F.col(col).isNotNull()).count()
+    values = _values(df, col)
+    n = values.count()
     if n == 0:
         return None
-    lo, hi = kth_smallest(df, col, [(n - 1) // 2, n // 2])
-    return (lo + hi) / 2.0
+    middle = _kth(values, (n - 1) // 2, n)
+    if n % 2:
+        return middle
+    upto, after = values.agg(F.count(F.when(F.col("v") <= middle, 1)), F.min(F.when(F.col("v") > middle, F.col("v")))).first()
+    return middle if upto > n // 2 else (middle + after) / 2.0

@@ -15,7 +15,7 @@ from farebox import schemas
 from farebox.functions.time_parts import month_list
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.ordinal import dense_ordinal
-from farebox.session import run_folder
+from farebox.session import run_folder, table_folder
 from farebox.sinks.tables import read_back, replace_partitions, replace_table
 from farebox.sources import csv_lines
 from farebox.sources.tables import landed_files, taxi_zones, trip_file_lines
@@ -69,9 +69,9 @@ def csv_scan_strict(spark: SparkSession, root: str,
                     file_name: str = "green_tripdata_2019-06.csv") -> DataFrame:
     """One landed CSV file by position in row-profile types; any bad line fails the job.
 
-    The check is part of the plan: a bad line raises an error naming the file
-    and line number as soon as a task meets it, so no consumer (a collect or a
-    write) can finish with partial rows. A file that never landed fails at once.
+    The whole file is checked before any row is returned, so a file with a bad line
+    yields nothing, whatever part of it a caller asks for. The error names the first
+    bad line. A file that never landed fails too.
     """
     files = landed_files(spark, root).where(F.col("file_name") == file_name)
     landed = files.limit(1).collect()
@@ -80,10 +80,10 @@ def csv_scan_strict(spark: SparkSession, root: str,
     taxi = landed[0]["taxi_type"]
     cols = schemas.profile_kinds(taxi, "row")
     parsed = parsed_csv(spark, root, taxi, cols, csv_lines.ROW, [file_name])
-    failure = F.raise_error(F.concat(F.lit("bad line in "), F.col("source_file"), F.lit(" at line "),
-                                     F.col("line_no").cast("string"), F.lit(": "), F.col("reason")))
-    checked = parsed.withColumn("_check", F.when(F.col("reason").isNotNull(), failure))
-    return checked.where(F.col("_check").isNull()).select("source_file", "line_no", *[c for c, _ in cols])
+    bad = csv_lines.bad_rows(parsed).agg(F.min(F.struct("line_no", "reason")).alias("first")).first()["first"]
+    if bad:
+        raise ValueError(f"bad line in {file_name} at line {bad['line_no']}: {bad['reason']}")
+    return csv_lines.good_rows(parsed).select("source_file", "line_no", *[c for c, _ in cols])
 
 
 def external_csv_table(spark: SparkSession, root: str, taxi: str = "green",
@@ -211,7 +211,7 @@ def ingest_trip_csv_replace(spark: SparkSession, root: str, month: str = "2019-0
     line order. Bad lines go to a quarantine table with file, line and reason.
     """
     folder = run_folder(spark, "ingest_trip_csv")
-    path = table_path or f"{folder}/table"
+    path = table_path or table_folder(spark, f"{taxi}_trip_csv")
     file_name = f"{taxi}_tripdata_{month}.csv"
     cols = schemas.profile_kinds(taxi, "frame")
     parsed = parsed_csv(spark, root, taxi, cols, csv_lines.FRAME, [file_name])
@@ -225,7 +225,7 @@ def ingest_trip_csv_replace(spark: SparkSession, root: str, month: str = "2019-0
 
 def ingest_zone_lookup(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Copy the zone lookup into a zone table, replacing it, with no index column."""
-    path = table_path or f"{run_folder(spark, 'ingest_zone_lookup')}/table"
+    path = table_path or table_folder(spark, "zone_lookup")
     zones = taxi_zones(spark, root)
     replace_table(zones, path)
     return read_back(spark, path, zones.schema)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.retrieval.embedding import embed
 from farebox.retrieval.prompts import grounded_prompts
 from farebox.retrieval.search import top_k_similar
-from farebox.session import run_folder
+from farebox.session import table_folder
 from farebox.sinks.tables import replace_table
 from farebox.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def note_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def release_notes_embed(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Embed every release note into the vector store, replacing the store."""
-    path = store_path or f"{run_folder(spark, 'vector_store')}/release_notes"
+    path = store_path or table_folder(spark, "release_note_vectors")
     vectors = note_vectors(spark, root)
     replace_table(vectors, path)
     return spark.read.schema(vectors.schema).parquet(path)
@@ -33,7 +33,7 @@ def release_notes_embed(spark: SparkSession, root: str, store_path: str | None =
 def rag_retrieve_top_k(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The ``k`` release notes most similar to each chat question's prompt."""
     questions = embed(read_table(spark, root, "chat_questions"), "question_id", "prompt")
-    return top_k_similar(questions, note_vectors(spark, root), k)
+    return top_k_similar(questions, release_notes_embed(spark, root), k)
 
 
 def rag_grounded_prompts(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

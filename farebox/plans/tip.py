@@ -23,7 +23,7 @@ from farebox.functions.text_forms import concat_texts, value_text
 from farebox.functions.time_parts import in_period
 from farebox.models.linear import LinearModel, fit_linear, load_model, save_model
 from farebox.operators.quantiles import exact_median
-from farebox.session import run_folder
+from farebox.session import run_folder, table_folder
 from farebox.sinks.tables import replace_table
 from farebox.sources.payloads import explode_records, number, unreadable
 from farebox.sources.tables import read_table, yellow_trips
@@ -53,7 +53,7 @@ def training_rows(spark: SparkSession, root: str, start: str = "2019-02-01 00:00
 
 def tip_training_table(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Build the training table and store it under its own name, replacing it."""
-    path = table_path or f"{run_folder(spark, 'tip_training_table')}/table"
+    path = table_path or table_folder(spark, "tip_training_table")
     rows = training_rows(spark, root)
     replace_table(rows, path)
     table = spark.read.schema(rows.schema).parquet(path)
@@ -93,7 +93,7 @@ def fit_tip_model(spark: SparkSession, root: str) -> LinearModel:
 def tip_model_train(spark: SparkSession, root: str, model_root: str | None = None) -> DataFrame:
     """Fit the model, save it as ``tip_model`` and return fitted predictions for all labelled rows."""
     model = fit_tip_model(spark, root)
-    save_model(spark, model, model_root or f"{run_folder(spark, 'models')}/tip_model")
+    save_model(spark, model, model_root or table_folder(spark, "tip_model"))
     rows = with_split(labelled_rows(spark, root)).drop("bucket")
     return model.predict(rows)
 
@@ -168,7 +168,7 @@ def tip_feature_vocabularies(spark: SparkSession, root: str) -> DataFrame:
 
 def tip_model_export_reload(spark: SparkSession, root: str, model_root: str | None = None) -> DataFrame:
     """Save the model as version 1, reload it from storage and score the labelled rows."""
-    folder = model_root or f"{run_folder(spark, 'models')}/tip_model"
+    folder = model_root or table_folder(spark, "tip_model")
     save_model(spark, fit_tip_model(spark, root), folder, version=1)
     reloaded = load_model(spark, folder, version=1)
     return reloaded.predict(labelled_rows(spark, root))

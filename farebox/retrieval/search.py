@@ -1,11 +1,10 @@
 """Exact top-k cosine search between question vectors and a document store.
 
 Every question must be scored against every document, so the work is a matrix
-product; what must not happen is a shuffle of all pairs. The question vectors
-of a batch (at most ``batch_size`` of them, checked before they are collected)
-are broadcast, and each task multiplies bounded blocks of its document vectors
-by them with NumPy, keeping only its own best ``k`` documents per question. The
-final ranking then sees at most ``k`` rows per question per task.
+product. It is cut into cells that pair a block of questions with a block of
+documents, both of bounded size. Each cell is one group on the executors: it
+multiplies its two blocks with NumPy and passes on only its best ``k`` documents
+per question. No vectors reach the driver and no pairs are shuffled.
 
 Scores are ranked after rounding to 6 decimal places, ties going to the smaller
 document ID, so results repeat across runs and partitionings.
@@ -14,71 +13,57 @@ document ID, so results repeat across runs and partitionings.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, functions as F
 
 from farebox.operators.topk import top_per_group
 
-BATCH_SIZE = 20_000
-HITS_SCHEMA = "question_id long, note_id long, score double, _rounded double"
+BATCH_SIZE = 4_096
+DOCUMENTS = 16_384
+BLOCK_CELLS = 4_000_000
+HITS = pa.schema([("question_id", pa.int64()), ("note_id", pa.int64()), ("score", pa.float64()), ("_rounded", pa.float64())])
 
 
-BLOCK_CELLS = 4_000_000
+def _vectors(table: pa.Table) -> np.ndarray:
+    flat = table["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return flat.astype(np.float64).reshape(table.num_rows, -1)
 
 
-def _block_top_k(shared, k: int, block_cells: int):
-    """Per task: the running top ``k`` documents of every broadcast question.
+def _cell_top_k(k: int, block_cells: int):
+    """The best ``k`` documents of a cell for each of its questions.
 
-    Documents are scored in blocks of at most ``block_cells`` scores, so task
-    memory stays bounded; the best ``k`` per question (score rounded to 6
-    places, descending, then smaller ID) are kept with one vectorized sort per
-    block, and only they leave the task.
+    Documents are scored in blocks of at most ``block_cells`` scores; one
+    vectorized sort per block keeps the best so far.
     """
-    def run(batches):
-        q_ids, q_mat = shared.value
-        n_q = len(q_ids)
-        if n_q == 0:
-            return
-        block = max(1, block_cells // n_q)
-        best_ids = np.empty((0, n_q), dtype=np.int64)
-        best_scores = np.empty((0, n_q))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            docs_all = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            ids_all = pdf["note_id"].to_numpy(np.int64)
-            for start in range(0, len(ids_all), block):
-                scores = docs_all[start:start + block] @ q_mat.T          # documents x questions
-                ids = np.broadcast_to(ids_all[start:start + block, None], scores.shape)
-                cand_scores = np.concatenate([best_scores, scores])
-                cand_ids = np.concatenate([best_ids, ids])
-                order = np.lexsort((cand_ids, -np.round(cand_scores, 6)), axis=0)[:k]
-                best_scores = np.take_along_axis(cand_scores, order, axis=0)
-                best_ids = np.take_along_axis(cand_ids, order, axis=0)
-        if len(best_ids):
-            yield pd.DataFrame({
-                "question_id": np.tile(q_ids, len(best_ids)),
-                "note_id": best_ids.reshape(-1),
-                "score": best_scores.reshape(-1),
-                "_rounded": np.round(best_scores, 6).reshape(-1)})
+    def run(questions: pa.Table, docs: pa.Table) -> pa.Table:
+        if not questions.num_rows or not docs.num_rows:
+            return HITS.empty_table()
+        q_ids, q_mat = questions["question_id"].to_numpy(), _vectors(questions)
+        ids_all, docs_all = docs["note_id"].to_numpy(), _vectors(docs)
+        block = max(1, block_cells // len(q_ids))
+        best_ids = np.empty((0, len(q_ids)), dtype=np.int64)
+        best_scores = np.empty((0, len(q_ids)))
+        for start in range(0, len(ids_all), block):
+            scores = docs_all[start:start + block] @ q_mat.T          # documents x questions
+            ids = np.broadcast_to(ids_all[start:start + block, None], scores.shape)
+            scores, ids = np.concatenate([best_scores, scores]), np.concatenate([best_ids, ids])
+            order = np.lexsort((ids, -np.round(scores, 6)), axis=0)[:k]
+            best_scores, best_ids = np.take_along_axis(scores, order, axis=0), np.take_along_axis(ids, order, axis=0)
+        return pa.table([np.tile(q_ids, len(best_ids)), best_ids.reshape(-1), best_scores.reshape(-1),
+                         np.round(best_scores, 6).reshape(-1)], schema=HITS)
     return run
 
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("question_id"), F.lit(n))
+def _cells(df: DataFrame, size: int) -> int:
+    return max(1, -(-df.count() // size))
+
+
+def _own(id_col: str, cells: int) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(cells)).cast("int")
 
 
-def _batch_count(questions: DataFrame, batch_size: int) -> int:
-    """Smallest power-of-two multiple of the even split whose hash buckets all fit."""
-    n_questions = questions.count()
-    if n_questions <= batch_size:
-        return 1
-    n = -(-n_questions // batch_size)
-    while True:
-        largest = questions.groupBy(_bucket(n).alias("b")).count().agg(F.max("count")).first()[0]
-        if largest <= batch_size:
-            return n
-        n *= 2
+def _every(cells: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))
 
 
 def top_k_similar(questions: DataFrame, docs: DataFrame, k: int = 3,
@@ -87,26 +72,11 @@ def top_k_similar(questions: DataFrame, docs: DataFrame, k: int = 3,
 
     ``questions``: ``(question_id, embedding)``; ``docs``: ``(note_id, embedding)``.
     """
-    spark = questions.sparkSession
-    n_batches = _batch_count(questions, batch_size)
-    results = []
-    for b in range(n_batches):
-        part = questions if n_batches == 1 else questions.where(_bucket(n_batches) == b)
-        rows = part.select("question_id", "embedding").limit(batch_size + 1).collect()
-        if len(rows) > batch_size:
-            raise ValueError("question batch exceeds its size bound")
-        if not rows:
-            continue
-        q_ids = np.array([r[0] for r in rows], dtype=np.int64)
-        q_mat = np.array([r[1] for r in rows], dtype=np.float32).astype(np.float64)
-        shared = spark.sparkContext.broadcast((q_ids, q_mat))
-        hits = docs.select("note_id", "embedding").mapInPandas(_block_top_k(shared, k, block_cells), HITS_SCHEMA)
-        results.append(hits)
-    if not results:
-        return spark.createDataFrame([], "question_id long, rank int, note_id long, score double")
-    hits = results[0]
-    for more in results[1:]:
-        hits = hits.unionByName(more)
+    q_cells, d_cells = _cells(questions, batch_size), _cells(docs, DOCUMENTS)
+    left = questions.select("question_id", "embedding", _own("question_id", q_cells).alias("q"), _every(d_cells).alias("d"))
+    right = docs.select("note_id", "embedding", _own("note_id", d_cells).alias("d"), _every(q_cells).alias("q"))
+    hits = left.groupBy("q", "d").cogroup(right.groupBy("q", "d")).applyInArrow(
+        _cell_top_k(k, block_cells), "question_id long, note_id long, score double, _rounded double")
     ranked = top_per_group(hits, ["question_id"],
                            [F.col("_rounded").desc(), F.col("note_id").asc()], k, rank_col="rank")
     return ranked.select("question_id", F.col("rank").cast("int").alias("rank"), "note_id", "score")

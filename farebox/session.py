@@ -23,12 +23,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "farebox",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "farebox",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    Without ``master`` and ``shuffle_partitions`` the values of the cluster, or of
+    ``spark-submit``, hold.
+    """
+    builder = SparkSession.builder.appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master:
+        conf["spark.master"] = master
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -65,6 +72,16 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The one place of a table that each run replaces.
+
+    ``spark.farebox.tables.dir`` names the folder for such tables; without it they
+    lie in this session's work folder.
+    """
+    root = spark.conf.get("spark.farebox.tables.dir", None) or f"{work_root(spark)}/tables"
+    return f"{root.rstrip('/')}/{name}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 RECORDS_SCHEMA = "struct<{field}: array<map<string,string>>>"
 OBJECT_SCHEMA = "map<string,string>"
+JSON_RULES = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def field_or_default(record: Column, key: str, default: str | None) -> Column:
@@ -20,26 +21,31 @@ def field_or_default(record: Column, key: str, default: str | None) -> Column:
     return F.when(present, record[key]).otherwise(F.lit(default))
 
 
+def _strict(body: Column) -> Column:
+    """The body if it ends as a JSON object does; text after the object makes it invalid."""
+    return F.when(F.rtrim(F.regexp_replace(body, r"\s+\z", "")).endswith("}"), body)
+
+
 def explode_records(df: DataFrame, body: str, field: str, keep: list[str]) -> DataFrame:
     """One row per element of the array ``field`` of each JSON ``body``.
 
     Adds ``position`` (0-based) and ``record`` (a map). Bodies that are not
     valid JSON, or lack the array, give no rows.
     """
-    parsed = F.from_json(F.col(body), RECORDS_SCHEMA.format(field=field))
+    parsed = F.from_json(_strict(F.col(body)), RECORDS_SCHEMA.format(field=field), JSON_RULES)
     return (df.select(*keep, parsed[field].alias("_records"))
               .select(*keep, F.posexplode("_records").alias("position", "record")))
 
 
 def unreadable(df: DataFrame, body: str, field: str) -> Column:
     """True where ``body`` is not valid JSON holding the array ``field``."""
-    parsed = F.from_json(F.col(body), RECORDS_SCHEMA.format(field=field))
+    parsed = F.from_json(_strict(F.col(body)), RECORDS_SCHEMA.format(field=field), JSON_RULES)
     return parsed.isNull() | parsed[field].isNull()
 
 
 def json_object(c: Column) -> Column:
     """A JSON object body as a map; null when the body is not a valid object."""
-    return F.from_json(c, OBJECT_SCHEMA)
+    return F.from_json(_strict(c), OBJECT_SCHEMA, JSON_RULES)
 
 
 def number(c: Column, dtype: str = "double") -> Column:

@@ -133,3 +133,10 @@ def test_inference_order_and_overrides(spark, tmp_path):
     assert [r["VendorID"] for r in inferred.orderBy("line_no").collect()] == [1, 2, 1]
     forced = dict(csv_scan_inferred(spark, root, "yellow").dtypes)
     assert forced["tpep_dropoff_datetime"] == "timestamp_ntz"
+
+
+def test_one_carriage_return_and_exact_time_form(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("a\r\r", "12019-1-01 10:00:00"), ("a\r", "2019-01-01 10:00:00")], "line string, t string")
+    got = df.select(csv_lines.strip_cr(F.col("line")), csv_lines.is_valid("timestamp_ntz", F.col("t"), csv_lines.ROW)).collect()
+    assert [tuple(r) for r in got] == [("a\r", False), ("a", True)]

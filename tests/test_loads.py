@@ -57,9 +57,32 @@ def test_merge_keeps_repeats_inside_a_batch(spark):
 
 
 def test_strict_scan_fails_on_a_bad_line(spark, sf001):
-    df = ingest.csv_scan_strict(spark, sf001, "yellow_tripdata_2019-01.csv")
-    with pytest.raises(Exception, match="bad line in yellow_tripdata_2019-01.csv at line"):
-        df.collect()
+    with pytest.raises(ValueError, match="bad line in yellow_tripdata_2019-01.csv at line"):
+        ingest.csv_scan_strict(spark, sf001, "yellow_tripdata_2019-01.csv").limit(3)
+
+
+@pytest.mark.parametrize("profile", ["row", "warehouse"])
+def test_loaded_tables_read_the_same_by_name(spark, sf0001, profile):
+    target = loads.new_target(spark, "green", profile)
+    for month in ("2019-01", "2019-02"):
+        loads.load_month(spark, sf0001, target, month)
+        assert spark.table(target.name).count() == spark.read.parquet(target.path).count() > 0
+    loads.backfill(spark, sf0001, target, "2019-01", "2019-06")
+    assert spark.table(target.name).count() == spark.read.parquet(target.path).count()
+
+
+def test_replaced_table_keeps_its_place(spark, sf0001):
+    first = ingest.ingest_zone_lookup(spark, sf0001).inputFiles()
+    second = ingest.ingest_zone_lookup(spark, sf0001)
+    assert {f.rpartition("/")[0] for f in first} == {f.rpartition("/")[0] for f in second.inputFiles()}
+    assert second.count() == 265
+
+
+def test_schedule_without_triggers_loads_nothing(spark, sf0001):
+    target = loads.new_target(spark, "green", "row")
+    loads.load_month(spark, sf0001, target, "2019-01")
+    before = spark.read.parquet(target.path).count()
+    assert loads.scheduled_monthly_load(spark, sf0001, triggers=[], target_path=target.path).count() == before
 
 
 def test_strict_scan_of_a_file_that_never_landed(spark, sf001):

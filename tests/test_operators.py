@@ -1,6 +1,7 @@
 """Distributed ordinals, order statistics and top-k against brute force."""
 
 import numpy as np
+import pytest
 from pyspark.sql import Window, functions as F
 
 from farebox.operators import quantiles
@@ -26,6 +27,42 @@ def test_kth_smallest_narrows_exactly(spark, monkeypatch):
     assert quantiles.kth_smallest(df, "x", ks) == [float(ordered[k]) for k in ks]
 
 
+def test_median_between_two_heavy_values(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "COLLECT_LIMIT", 10)
+    df = spark.createDataFrame([(1.0,)] * 700 + [(2.0,)] * 700 + [(float(v),) for v in range(3, 40)] +
+                               [(-float(v),) for v in range(37)], "x double").repartition(3)
+    assert quantiles.exact_median(df, "x") == 1.5
+
+
+def test_order_statistics_never_collect_more_than_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "COLLECT_LIMIT", 50)
+    sizes, sort = [], np.sort
+    monkeypatch.setattr(quantiles.np, "sort", lambda values: sizes.append(len(values)) or sort(values))
+    df = spark.range(20_000).select((F.col("id") * 7919 % 20_011).cast("double").alias("x"))
+    quantiles.kth_smallest(df, "x", [0, 9_999, 15_000])
+    assert len(sizes) <= 3 and max(sizes, default=0) <= 50
+
+
+def test_amounts_beyond_cents_fail(spark):
+    from farebox.functions.money import exact_sum
+    df = spark.createDataFrame([(0.1,), (0.2,), (None,), (float("nan"),)], "x double")
+    assert df.where("x < 1").agg(exact_sum(F.col("x"))).first()[0] == 0.3
+    with pytest.raises(Exception, match="amount too large for cents"):
+        spark.createDataFrame([(1e30,)], "x double").agg(exact_sum(F.col("x"))).collect()
+
+
+def test_number_text_does_not_depend_on_ansi_mode(spark):
+    from farebox.functions.text_forms import plain_number
+    df = spark.createDataFrame([(0.0,), (-0.0,), (12.5,), (-3.0,)], "x double")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            assert [r[0] for r in df.select(plain_number(F.col("x"))).collect()] == ["0", "0", "12.5", "-3"]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_exact_median_even_count(spark):
     df = spark.createDataFrame([(1.0,), (4.0,), (2.0,), (10.0,)], "x double")
     assert quantiles.exact_median(df, "x") == 3.0

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from farebox.plans.payloads import NOT_AVAILABLE, product_rows, pull_counts
 
 # Made-up product listing responses: absent, null, upper-case and padded brands,
@@ -57,3 +59,12 @@ def test_brand_prices_round_half_away_from_zero(spark, sf001):
         want = float((total / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
         assert got[brand] == want
     assert set(got) == {r["brand"] for r in records}
+
+
+def test_bodies_that_are_not_json_give_no_records(spark):
+    # Bodies made up for the test: single quotes, text after the object, and a good one.
+    from farebox.sources.payloads import explode_records, json_object
+    df = spark.createDataFrame([(1, "{'products': [{'price': 1}]}"), (2, '{"products": [{"price": 1}]} tail'),
+                                (3, '{"products": [{"price": 1}]}\n')], "id long, body string")
+    assert [r["id"] for r in explode_records(df, "body", "products", ["id"]).collect()] == [3]
+    assert [r["id"] for r in df.where(json_object(F.col("body")).isNotNull()).collect()] == [3]
