@@ -32,7 +32,7 @@ from farebox.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 4096
 LEAF_TOKENS = 4096
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 1_000_000
 # A position where matches of the split pattern end whatever stands around it.
 _STABLE = re.compile(r"\S(?=[ \n\r\t])")
 
