@@ -47,9 +47,25 @@ def parsed_csv(spark: SparkSession, root: str, taxi: str | None, columns, rules,
     return csv_lines.parse_lines(lines, files, columns, rules)
 
 
-def write_quarantine(bad: DataFrame, path: str) -> None:
-    """Store rejected lines by file; reloading a file replaces its own entries."""
-    replace_partitions(bad.withColumn("file", F.col("source_file")), path, ["file"])
+QUARANTINE_SCHEMA = "source_file string, line_no bigint, reason string, line string, file string"
+
+
+def write_quarantine(bad: DataFrame, path: str, file_names: list[str]) -> None:
+    """Store the rejected lines of the loaded files; a reload replaces a file's own entries.
+
+    Each file also gets one row without a line number, which says that it was
+    checked. So the entries of an earlier load go even if no line is bad any more.
+    """
+    spark = bad.sparkSession
+    checked = spark.createDataFrame([(n, None, None, None) for n in file_names],
+                                    "source_file string, line_no bigint, reason string, line string")
+    replace_partitions(bad.unionByName(checked).withColumn("file", F.col("source_file")), path, ["file"])
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines of all files loaded so far."""
+    stored = read_back(spark, path, StructType.fromDDL(QUARANTINE_SCHEMA))
+    return stored.where(F.col("line_no").isNotNull()).drop("file")
 
 
 # ---------------------------------------------------------------- scans
@@ -215,7 +231,7 @@ def ingest_trip_csv_replace(spark: SparkSession, root: str, month: str = "2019-0
     file_name = f"{taxi}_tripdata_{month}.csv"
     cols = schemas.profile_kinds(taxi, "frame")
     parsed = parsed_csv(spark, root, taxi, cols, csv_lines.FRAME, [file_name])
-    write_quarantine(csv_lines.bad_rows(parsed), f"{folder}/quarantine")
+    write_quarantine(csv_lines.bad_rows(parsed), f"{folder}/quarantine", [file_name])
     good = csv_lines.good_rows(parsed)
     indexed = dense_ordinal(good, "source_file", ["line_no"], "index")
     replace_table(indexed.select("index", *[c for c, _ in cols]), path)

@@ -1,50 +1,85 @@
 """Loading landed files as a stream into the row-profile trip table.
 
-The landing folder receives one Parquet file of stored lines
-(``source_file, line_no, line``) per landed CSV file. A file stream picks up the
-files that arrived since the last run; its checkpoint records which files were
-taken, so a restart resumes where the stream stopped and no file is processed
-twice.
-
-Each micro-batch is loaded with the insert-only merge. Inside a batch, files
-count in arrival order (``landed_at``, then file name): a row is kept only from
-the first file holding its key, and rows whose key the target already has are
-skipped. No watermark is used: a late row is never dropped, because a file's
-name, not its rows' pickup times, decides where it belongs. If a batch is
-replayed after a failure, the merge finds its rows already present and adds
-nothing, so the table ends the same however the files are batched.
+The landing folder receives the stored lines (``source_file, line_no, line``) of
+landed CSV files as Parquet, each file in one or more parts. A file stream picks up
+the parts that arrived since the last run; its checkpoint records which were taken,
+so a restart resumes where the stream stopped and no part is processed twice.
+
+Files count in arrival order (``landed_at``, then file name): a row is kept when no
+earlier file has its key, and a file's own repeats are all kept, also when they lie in
+different parts. So a batch is compared only with stored rows of other files. No
+watermark is used: a late row is never dropped, because a file's name, not its rows'
+pickup times, decides where it belongs.
+
+Each batch writes its rows and its rejected lines to partitions of its own,
+``load_batch``. If a batch is replayed after a failure, it writes the same partitions
+again, so the tables end the same however the parts are batched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
-from farebox.plans.ingest import write_quarantine
-from farebox.plans.loads import Target, first_arrivals, merge_into, stage_lines
-from farebox.sinks.tables import replace_table
+from farebox.functions.fingerprint import key_fields
+from farebox.plans.loads import (KEY, Target, accepted, batch_pickup_filter, first_arrivals, quarantine_path,
+                                 rejected, stage_lines)
+from farebox.sinks.tables import ensure_table, read_back, refresh_table, replace_partitions, replace_table
 
 LINE_SCHEMA = "source_file string, line_no bigint, line string"
+BATCH = "load_batch"
+
+
+def _stored(spark: SparkSession, target: Target) -> DataFrame:
+    return read_back(spark, target.path, StructType([*target.schema.fields]).add(BATCH, LongType()))
+
+
+def streamed_rows(spark: SparkSession, target: Target) -> DataFrame:
+    """The rows loaded so far, without their batch number."""
+    return _stored(spark, target).drop(BATCH)
+
+
+def streamed_rejects(spark: SparkSession, target: Target) -> DataFrame:
+    """The rejected lines of all batches, with their reason."""
+    schema = StructType.fromDDL(f"source_file string, line_no bigint, reason string, line string, {BATCH} bigint")
+    return read_back(spark, quarantine_path(target), schema).drop(BATCH)
 
 
 def start_file_stream(spark: SparkSession, landing_dir: str, files: DataFrame, target: Target,
                       checkpoint: str, max_files_per_trigger: int = 1,
                       available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the landed files are loaded."""
-    work = target.path.rsplit("/", 1)[0]
     # Arrival rank of every landed file: landed_at, then file name. One row per
     # landed file, computed over the small file list.
     arrivals = files.select(F.col("file_name").alias("filename"),
                             F.row_number().over(Window.orderBy("landed_at", "file_name")).alias("rank"))
+    pickup = key_fields(target.taxi)[1]
+    table_schema = StructType([*target.schema.fields]).add(BATCH, LongType())
+    ensure_table(spark, target.name, target.path, table_schema, [BATCH])
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows, bad = stage_lines(batch, files, target)
-        write_quarantine(bad, f"{work}/quarantine")
-        staging = f"{work}/staging/batch_{batch_id}"
-        replace_table(rows, staging)
-        staged = session.read.schema(target.schema).parquet(staging)
-        merge_into(session, target, first_arrivals(staged, arrivals))
+        lines = stage_lines(batch, files, target)
+        # Two places in turn hold the staged lines, so staging does not pile up.
+        staging = f"{target.path.rsplit('/', 1)[0]}/staging/batch_{batch_id % 2}"
+        replace_table(lines, staging)
+        staged = session.read.schema(lines.schema).parquet(staging)
+        number = F.lit(batch_id).cast("long").alias(BATCH)
+        replace_partitions(rejected(staged).select("*", number), quarantine_path(target), [BATCH])
+
+        rows = accepted(staged, target)
+        earlier = _stored(session, target).where(F.col(BATCH) < batch_id)
+        reachable = batch_pickup_filter(rows, pickup, None)
+        if reachable is not None:
+            earlier = earlier.where(reachable)
+        # One row per key: a key is stored from one file only.
+        owners = earlier.select(F.col(KEY).alias("_key"), F.col("filename").alias("_owner")).distinct()
+        fresh = first_arrivals(rows, arrivals).join(
+            owners, (F.col(KEY) == F.col("_key")) & (F.col("filename") != F.col("_owner")), "left_anti")
+        laid_out = fresh.repartitionByRange(pickup, KEY).sortWithinPartitions(pickup)
+        replace_partitions(laid_out.select("*", number), target.path, [BATCH])
+        refresh_table(session, target.name, [BATCH])
 
     stream = (spark.readStream.schema(LINE_SCHEMA)
                    .option("maxFilesPerTrigger", max_files_per_trigger)
