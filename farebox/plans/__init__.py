@@ -11,7 +11,8 @@ import importlib
 import inspect
 from collections.abc import Callable
 
-MODULES = ("reports", "trip_keys", "ingest", "loads", "audits", "storage", "tip", "payloads", "rag")
+MODULES = ("reports", "trip_keys", "ingest", "loads", "audits", "storage", "tip", "payloads", "rag",
+           "trip_tables", "demand")
 
 
 def jobs() -> dict[str, Callable]:

@@ -92,17 +92,18 @@ def trip_quality_by_file(spark: SparkSession, root: str,
         _count_if(unknown("PULocationID", "_pu") | unknown("DOLocationID", "_do")).alias("unknown_zone"))
 
 
-def approx_distinct_trip_keys(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct five-field keys per file.
+def approx_distinct_trip_keys(spark: SparkSession, root: str, sketch_bits: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct five-field keys per file.
 
     Each task keeps a fixed-size sketch per file, so memory does not grow with
-    the data. With ``rsd = 0.005`` the standard error is 0.5%; the estimate is
-    clipped to ``[1, row_count]`` for non-empty files.
+    the data. With 16 bits the standard error is 0.4%; the estimate is clipped to
+    ``[1, row_count]`` for non-empty files.
     """
     t = yellow_trips(spark, root)
     keyed = t.select("source_file", fingerprint_binary(t, key_fields("yellow")[:5]).alias("k"))
-    agg = keyed.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"),
-                                           F.approx_count_distinct("k", rsd).alias("_est"))
+    agg = keyed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("k", F.lit(sketch_bits))).alias("_est"))
     est = F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("row_count"))
     return agg.select("source_file", "row_count", est.cast("long").alias("approx_distinct_keys"))
 

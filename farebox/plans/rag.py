@@ -7,8 +7,12 @@ similar notes; the notes' texts then ground each question's prompt.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.retrieval import completion
+from farebox.retrieval.completion import Generate, digest_model
 from farebox.retrieval.embedding import embed
 from farebox.retrieval.prompts import grounded_prompts
 from farebox.retrieval.search import top_k_similar
@@ -44,6 +48,16 @@ def rag_grounded_prompts(spark: SparkSession, root: str, k: int = 3) -> DataFram
     return grounded_prompts(questions, hits, notes)
 
 
+def batch_complete(spark: SparkSession, root: str, make_generate: Callable[[], Generate] = digest_model,
+                   batch_size: int = 16, k: int = 3) -> DataFrame:
+    """Answer each chat question without and with its retrieved notes, one error per failed prompt.
+
+    ``make_generate`` builds the caller's language model in each task; the default one
+    answers with a digest of the request, which shows what a model would be asked.
+    """
+    return completion.batch_complete(rag_grounded_prompts(spark, root, k), make_generate, batch_size)
+
+
 # ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
 
 def _embed_sql(table: str, id_col: str, text_col: str) -> str:
@@ -85,3 +99,15 @@ ctx AS (
 SELECT c.question_id, c.system_message, coalesce(ctx.context, CAST([] AS VARCHAR[])) AS context, c.prompt
 FROM chat_questions c LEFT JOIN ctx ON ctx.question_id = c.question_id
 """
+
+BATCH_COMPLETE_SQL = rf"""
+WITH asked AS (
+  SELECT question_id, prompt, unnest([false, true]) AS with_context,
+         unnest([prompt, array_to_string(list_concat([system_message], context, [prompt]), chr(10))]) AS request
+  FROM ({RAG_GROUNDED_PROMPTS_SQL}))
+SELECT question_id, with_context,
+       CASE WHEN regexp_matches(prompt, '[^\s\p{{Z}}\x0B\x1C-\x1F\x85]') THEN md5(request) END AS answer,
+       CASE WHEN NOT coalesce(regexp_matches(prompt, '[^\s\p{{Z}}\x0B\x1C-\x1F\x85]'), false)
+            THEN 'ValueError: a question has no text' END AS error
+FROM asked
+"""

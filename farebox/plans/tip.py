@@ -14,7 +14,7 @@ import concurrent.futures
 import logging
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -193,22 +193,18 @@ def penalty_params(l1: float, l2: float, n: int, label_std: float) -> tuple[floa
     return reg, (a / reg if reg > 0 else 0.0)
 
 
-def tip_model_tune(spark: SparkSession, root: str, trials: int = 5, parallelism: int = 2,
-                   l1_range: tuple[float, float] = (0.0, 20.0),
-                   l2_values: tuple[float, ...] = (0.0, 0.1, 1.0, 10.0), seed: int = 7) -> DataFrame:
-    """Search penalty strengths for the tip regression and keep the best trial.
+def _with_numbers_as_double(rows: DataFrame) -> DataFrame:
+    """The labelled rows with numeric inputs under the type and names that the pipeline takes."""
+    return rows.withColumns({f"{c}_number": F.col(c).cast("double") for c in NUMERIC})
 
-    Each trial draws an L1 strength uniformly from ``l1_range`` and an L2
-    strength from ``l2_values`` (seeded). An MLlib pipeline (mean imputation,
-    category indexing that keeps unseen values, one-hot encoding) feeds
-    ``LinearRegression``; ``fitMultiple`` fits the trials ``parallelism`` at a time
-    on the train split, and each is scored on the evaluation split of the same
-    hash split. One row per trial; ``is_best`` marks the lowest evaluation error
-    (earlier trial on ties).
+
+def search_penalties(spark: SparkSession, root: str, trials: int, parallelism: int, l1_range: tuple[float, float],
+                     l2_values: tuple[float, ...], seed: int) -> tuple[list[tuple], PipelineModel | None]:
+    """Fit and rate the drawn penalties: one tuple per trial (``TUNE_SCHEMA``) and the best trial's model.
+
+    There is no best model where the evaluation split is empty.
     """
-    rows = with_split(labelled_rows(spark, root))
-    rows = rows.select(*[F.col(c).cast("double").alias(c) for c in NUMERIC], *CATEGORICAL,
-                       F.col(LABEL).cast("double").alias(LABEL), "split")
+    rows = _with_numbers_as_double(with_split(labelled_rows(spark, root)))
     train = rows.where(F.col("split") == "train")
     evals = rows.where(F.col("split") == "eval")
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(LABEL).alias("sy")).first()
@@ -221,37 +217,70 @@ def tip_model_tune(spark: SparkSession, root: str, trials: int = 5, parallelism:
     indexed = [f"{c}_index" for c in CATEGORICAL]
     encoded = [f"{c}_onehot" for c in CATEGORICAL]
     prep = Pipeline(stages=[
-        Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="mean"),
+        Imputer(inputCols=[f"{c}_number" for c in NUMERIC], outputCols=imputed, strategy="mean"),
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
     ]).fit(train)
     train_v = prep.transform(train).select("features", LABEL).persist()
     eval_v = prep.transform(evals).select("features", LABEL)
-    lr = LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=200, tol=1e-7)
-    maps = []
-    for l1, l2 in draws:
-        reg, mix = penalty_params(l1, l2, max(n, 1), sy)
-        maps.append({lr.regParam: reg, lr.elasticNetParam: mix})
+    lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol=f"predicted_{LABEL}", maxIter=200,
+                          tol=1e-7)
+    params = [penalty_params(l1, l2, max(n, 1), sy) for l1, l2 in draws]
     try:
-        fitted = lr.fitMultiple(train_v, maps)
+        fitted = lr.fitMultiple(train_v, [{lr.regParam: reg, lr.elasticNetParam: mix} for reg, mix in params])
         with concurrent.futures.ThreadPoolExecutor(max_workers=parallelism) as pool:
-            models = dict(pool.map(lambda _: next(fitted), range(len(maps))))
+            models = dict(pool.map(lambda _: next(fitted), range(len(params))))
     finally:
         train_v.unpersist()
 
     results = []
-    for i, (l1, l2) in enumerate(draws):
-        scored = models[i].transform(eval_v)
-        r = F.col(LABEL) - F.col("prediction")
-        m = scored.agg(F.avg(r * r).alias("mse"),
-                       (F.lit(1.0) - F.try_divide(F.sum(r * r), F.count(F.lit(1)) * F.var_pop(LABEL)))
-                       .alias("r2")).first()
-        reg, mix = penalty_params(l1, l2, max(n, 1), sy)
-        results.append((i, l1, l2, reg, mix, m["mse"], m["r2"]))
+    for i, (draw, param) in enumerate(zip(draws, params)):
+        r = F.col(LABEL) - F.col(f"predicted_{LABEL}")
+        m = models[i].transform(eval_v).agg(
+            F.avg(r * r).alias("mse"),
+            (F.lit(1.0) - F.try_divide(F.sum(r * r), F.count(F.lit(1)) * F.var_pop(LABEL))).alias("r2")).first()
+        results.append((i, *draw, *param, m["mse"], m["r2"]))
     finite = [x for x in results if x[5] is not None]
     best = min(finite, key=lambda x: (x[5], x[0]))[0] if finite else None
-    return spark.createDataFrame([(*x, x[0] == best) for x in results], TUNE_SCHEMA)
+    return ([(*x, x[0] == best) for x in results],
+            None if best is None else PipelineModel([*prep.stages, models[best]]))
+
+
+def tip_model_tune(spark: SparkSession, root: str, trials: int = 5, parallelism: int = 2,
+                   l1_range: tuple[float, float] = (0.0, 20.0),
+                   l2_values: tuple[float, ...] = (0.0, 0.1, 1.0, 10.0), seed: int = 7) -> DataFrame:
+    """Search penalty strengths for the tip regression: one row per trial.
+
+    Each trial draws an L1 strength uniformly from ``l1_range`` and an L2
+    strength from ``l2_values`` (seeded). An MLlib pipeline (mean imputation,
+    category indexing that keeps unseen values, one-hot encoding) feeds
+    ``LinearRegression``; ``fitMultiple`` fits the trials ``parallelism`` at a time
+    on the train split, and each is scored on the evaluation split of the same
+    hash split. ``is_best`` marks the lowest evaluation error (earlier trial on ties).
+    """
+    results, _ = search_penalties(spark, root, trials, parallelism, l1_range, l2_values, seed)
+    return spark.createDataFrame(results, TUNE_SCHEMA)
+
+
+def tip_tuned_model(spark: SparkSession, root: str, trials: int = 5, parallelism: int = 2,
+                    l1_range: tuple[float, float] = (0.0, 20.0),
+                    l2_values: tuple[float, ...] = (0.0, 0.1, 1.0, 10.0), seed: int = 7,
+                    model_path: str | None = None) -> DataFrame:
+    """Keep the best trial's model as ``tip_tuned_model`` and score all labelled rows with it.
+
+    The search is that of ``tip_model_tune``. The saved pipeline replaces an earlier one
+    and holds the imputation means and vocabularies, so it scores raw rows by itself.
+    """
+    results, model = search_penalties(spark, root, trials, parallelism, l1_range, l2_values, seed)
+    if model is None:
+        raise ValueError("no evaluation rows to choose a model by")
+    path = model_path or table_folder(spark, "tip_tuned_model")
+    model.write().overwrite().save(path)
+    _, l1, l2 = next(r for r in results if r[-1])[:3]
+    rows = _with_numbers_as_double(with_split(labelled_rows(spark, root)))
+    return PipelineModel.load(path).transform(rows).select(
+        *TABLE_COLUMNS, "split", F.lit(l1).alias("l1_reg"), F.lit(l2).alias("l2_reg"), f"predicted_{LABEL}")
 
 
 # ---------------------------------------------------------------- scoring requests

@@ -1,61 +1,72 @@
-"""Running prompts through a caller's text generator, in batches on the executors.
-
-The generator is supplied as a factory so that each task builds one handle
-(a client or a loaded model) and reuses it for all its prompts; prompts are
-sent in batches of ``batch_size``. A failure is recorded per prompt in an
-``error`` column instead of failing the job, so one bad prompt cannot stop a
-large run. Each prompt is answered twice when ``with_and_without_context`` is
-set, so grounded and ungrounded answers can be compared side by side.
+"""Running prompts through a caller's language model, in batches on the executors.
+
+The model is supplied as a factory so that each task builds one handle (a client or a
+loaded model) and reuses it for all its prompts. A failure is recorded per prompt in an
+``error`` column instead of failing the job, so one bad prompt cannot stop a large run.
+Each question is asked twice, without and with its retrieved context, so that the two
+answers can be compared side by side.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-Generate = Callable[[list[str]], list[str]]
+# Takes the requests and the questions in them; returns one answer per request.
+Generate = Callable[[list[str | None], list[str | None]], list[str]]
+
+OUTPUT_SCHEMA = "question_id long, with_context boolean, answer string, error string"
+
 
-OUTPUT_SCHEMA = "question_id long, grounded boolean, prompt_text string, answer string, error string"
+def digest_model() -> Generate:
+    """A stand-in for a language model: it answers with the MD5 of the request.
 
+    It refuses a batch that holds a question without text.
+    """
+    def generate(requests: list[str | None], questions: list[str | None]) -> list[str]:
+        if any(q is None or not q.strip() for q in questions):
+            raise ValueError("a question has no text")
+        return [hashlib.md5(r.encode("utf-8")).hexdigest() for r in requests]
+    return generate
 
-def prompt_text(system: F.Column, context: F.Column, question: F.Column) -> F.Column:
-    """System message, retrieved texts and question as one prompt."""
-    ctx = F.array_join(F.coalesce(context, F.array().cast("array<string>")), "\n\n")
-    return F.concat_ws("\n\n", system, F.when(ctx != "", F.concat(F.lit("Context:\n"), ctx)),
-                       F.concat(F.lit("Question: "), F.coalesce(question, F.lit(""))))
 
+def requests_of(prompts: DataFrame) -> DataFrame:
+    """Two requests per question: the prompt alone, and after its system message and context."""
+    parts = F.concat(F.array("system_message"), F.coalesce("context", F.array().cast("array<string>")),
+                     F.array("prompt"))
+    pair = F.array(F.struct(F.lit(False).alias("with_context"), F.col("prompt").alias("request")),
+                   F.struct(F.lit(True).alias("with_context"), F.array_join(parts, "\n").alias("request")))
+    return prompts.select("question_id", "prompt", F.inline(pair))
 
-def batch_complete(prompts: DataFrame, make_generate: Callable[[], Generate], batch_size: int = 16,
-                   with_and_without_context: bool = True) -> DataFrame:
-    """Answer every grounded prompt (``question_id, system_message, context, prompt``)."""
-    texts = [prompts.select("question_id", F.lit(True).alias("grounded"),
-                            prompt_text(F.col("system_message"), F.col("context"), F.col("prompt"))
-                            .alias("prompt_text"))]
-    if with_and_without_context:
-        texts.append(prompts.select("question_id", F.lit(False).alias("grounded"),
-                                    prompt_text(F.col("system_message"), F.lit(None), F.col("prompt"))
-                                    .alias("prompt_text")))
-    rows = texts[0] if len(texts) == 1 else texts[0].unionByName(texts[1])
 
+def _ask(generate: Generate, requests: list, questions: list) -> list[tuple[str | None, str | None]]:
+    """``(answer, error)`` per request; a failed batch is asked again one by one."""
+    try:
+        answers = list(generate(requests, questions))
+        if len(answers) != len(requests):
+            raise ValueError(f"{len(answers)} answers for {len(requests)} requests")
+        return [(a, None) for a in answers]
+    except Exception as failure:
+        if len(requests) == 1:
+            return [(None, f"{type(failure).__name__}: {failure}")]
+        return [_ask(generate, [r], [q])[0] for r, q in zip(requests, questions)]
+
+
+def batch_complete(prompts: DataFrame, make_generate: Callable[[], Generate] = digest_model,
+                   batch_size: int = 16) -> DataFrame:
+    """Answer every grounded prompt (``question_id, system_message, context, prompt``) twice."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         generate = make_generate()
-        for pdf in batches:
-            answers: list[str | None] = []
-            errors: list[str | None] = []
-            items = pdf["prompt_text"].tolist()
-            for start in range(0, len(items), batch_size):
-                chunk = items[start:start + batch_size]
-                try:
-                    out = list(generate(chunk))
-                    if len(out) != len(chunk):
-                        raise ValueError(f"generator returned {len(out)} answers for {len(chunk)} prompts")
-                    answers += out
-                    errors += [None] * len(chunk)
-                except Exception as exc:
-                    answers += [None] * len(chunk)
-                    errors += [f"{type(exc).__name__}: {exc}"] * len(chunk)
-            yield pdf.assign(answer=answers, error=errors)
-
-    return rows.mapInPandas(run, OUTPUT_SCHEMA)
+        for frame in batches:
+            found = []
+            texts = frame[["request", "prompt"]].astype(object).where(frame[["request", "prompt"]].notna(), None)
+            for start in range(0, len(frame), batch_size):
+                part = texts.iloc[start:start + batch_size]
+                found += _ask(generate, part["request"].tolist(), part["prompt"].tolist())
+            yield frame[["question_id", "with_context"]].assign(
+                answer=[a for a, _ in found], error=[e for _, e in found])
+
+    return requests_of(prompts).mapInPandas(run, OUTPUT_SCHEMA)

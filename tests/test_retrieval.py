@@ -4,6 +4,7 @@ import hashlib
 import math
 
 import numpy as np
+import pytest
 import regex
 
 from farebox.plans import rag
@@ -73,26 +74,26 @@ def test_prompts_keep_questions_without_hits(spark):
     assert got == {1: ["first", "second"], 2: []}
 
 
-def test_batch_complete_with_a_stub_generator(spark):
+@pytest.mark.parametrize("batch_size", [1, 16])
+def test_a_failed_prompt_changes_no_other_answer(spark, batch_size):
     from farebox.retrieval.completion import batch_complete
 
     def make_generate():
-        # A made-up generator for the test: echoes the prompt length, fails on one word.
-        def generate(prompts):
-            if any("explode" in p for p in prompts):
+        # A made-up model for the test: echoes the request, fails on one word.
+        def generate(requests, questions):
+            if any("explode" in (q or "") for q in questions):
                 raise RuntimeError("refused")
-            return [f"{len(p)} chars" for p in prompts]
+            return [f"<{r}>" for r in requests]
         return generate
 
     prompts = spark.createDataFrame(
-        [(1, "sys", ["ctx one"], "Which flow?"), (2, "sys", [], "Please explode"), (3, "sys", None, None)],
-        "question_id bigint, system_message string, context array<string>, prompt string")
-    rows = {(r["question_id"], r["grounded"]): r for r in batch_complete(prompts, make_generate, 1).collect()}
-    assert len(rows) == 6
-    assert "Context:\nctx one" in rows[(1, True)]["prompt_text"]
-    assert "Context" not in rows[(1, False)]["prompt_text"]
-    assert rows[(1, True)]["answer"].endswith("chars") and rows[(1, True)]["error"] is None
-    assert rows[(2, True)]["answer"] is None and "refused" in rows[(2, True)]["error"]
+        [(1, "sys", ["one", "two"], "Which flow?"), (2, "sys", [], "Please explode"), (3, "sys", None, "Why?")],
+        "question_id bigint, system_message string, context array<string>, prompt string").coalesce(1)
+    rows = {(r["question_id"], r["with_context"]): (r["answer"], r["error"])
+            for r in batch_complete(prompts, make_generate, batch_size).collect()}
+    assert rows == {(1, False): ("<Which flow?>", None), (1, True): ("<sys\none\ntwo\nWhich flow?>", None),
+                    (2, False): (None, "RuntimeError: refused"), (2, True): (None, "RuntimeError: refused"),
+                    (3, False): ("<Why?>", None), (3, True): ("<sys\nWhy?>", None)}
 
 
 def test_tied_scores_rank_the_smaller_id_first(spark):
