@@ -6,11 +6,12 @@ shingles, and their hash in the order of the text is one key. Documents that sha
 much text in the same order are very likely to share a key; the same sentences in
 another order are not.
 
-Documents that share a key are compared with the smallest of them, and in a second
-pass, where groups are still apart, with the largest. A comparison aligns the two
-shingle sequences inside the band that similar documents cannot leave, and links
-them when the aligned shingles make up 0.8 of all their shingles. So a key that
-very many documents share costs one comparison for each, not one for each pair.
+Documents that share a key are first compared with the smallest of them, which settles
+most keys. Where the others are still apart, every pair of them is linked, found in one
+class already or ruled out, in blocks of bounded size. The text that has most in common
+with the rest goes first, so edited copies meet their original early. A comparison
+aligns the two shingle sequences inside the band that similar documents cannot leave,
+and links them when the aligned shingles make up 0.8 of all their shingles.
 
 Words are runs of letters and digits without regard to case. Documents with equal
 words are one from the start. Shorter documents count as a single shingle. Texts
@@ -33,6 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 ORDERS = 16               # keys of a document
 SMALLEST = 4              # shingles that make up a key
+BLOCK_SHINGLES = 1 << 18  # shingles of documents with one key that a task compares with each other
 # At 0.8 a pair shares a key with probability 0.41, and one of 16 keys with 0.9998.
 
 _WORD_BYTES = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
@@ -107,16 +109,18 @@ def aligned_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILA
 
 
 def _sketches(batches):
-    """Id, two halves of a fingerprint of the words, and the keys of each document."""
+    """Id, two halves of a fingerprint of the words, the keys and the number of shingles of each document."""
     for batch in batches:
-        marks, keys = ([], []), []
+        marks, keys, sizes = ([], []), [], []
         for doc_id, text in zip(*batch.columns):
             text = text.as_py()
             words = word_hashes(text or "")
             if len(words):
                 places = np.arange(1, len(words) + 1, dtype=np.uint64)
                 pair = [int(_mix(words + places * m).sum(dtype=np.uint64).view(np.int64)) for m in _MULTIPLIERS[:2]]
-                keys.append(order_keys(shingles(words)).view(np.int64))
+                own = shingles(words)
+                keys.append(order_keys(own).view(np.int64))
+                sizes.append(len(own))
             else:
                 raw = np.frombuffer((text or "").encode(), np.uint8).astype(np.uint64)
                 places = np.arange(1, len(raw) + 1, dtype=np.uint64) << np.uint64(8)
@@ -124,10 +128,12 @@ def _sketches(batches):
                 if text is None:  # a fingerprint of its own
                     pair = [doc_id.as_py(), -1]
                 keys.append(np.zeros(0, np.int64))
+                sizes.append(0)
             marks[0].append(pair[0])
             marks[1].append(pair[1])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks[0], pa.int64()), pa.array(marks[1], pa.int64()),
-                                          pa.array(keys, pa.list_(pa.int64()))], names=["id", "mark_a", "mark_b", "keys"])
+                                          pa.array(keys, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
+                                         names=["id", "mark_a", "mark_b", "keys", "size"])
 
 
 def _linked(batches):
@@ -138,37 +144,91 @@ def _linked(batches):
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
+def linked_texts(ids: np.ndarray, classes: np.ndarray, blocks: np.ndarray, marks: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that unite all similar documents, given their shingles and the classes known so far.
+
+    With two blocks, only pairs across them are compared.
+    """
+    order = np.argsort([len(m) for m in marks], kind="stable")
+    ids, blocks, marks = ids[order], blocks[order], [marks[i] for i in order]
+    label = np.unique(classes[order], return_inverse=True)[1]
+    across = len(np.unique(blocks)) > 1
+    sizes = np.array([len(m) for m in marks])
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    _, codes, counts = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
+    central = np.add.reduceat(counts[codes], starts[:-1]) / sizes
+    own, waiting, links = np.zeros(len(counts), bool), np.ones(len(ids), bool), []
+    for pivot in np.argsort(-central, kind="stable"):
+        if (label == label[0]).all():
+            break
+        waiting[pivot] = False
+        # Similar documents differ in length by no more than this.
+        low = np.searchsorted(sizes, SIMILARITY * sizes[pivot] - 1)
+        high = np.searchsorted(sizes, sizes[pivot] / SIMILARITY + 1, "right")
+        open_ = waiting[low:high] & (label[low:high] != label[pivot])
+        if across:
+            open_ &= blocks[low:high] != blocks[pivot]
+        if not open_.any():
+            continue
+        own[codes[starts[pivot]:starts[pivot + 1]]] = True
+        common = np.add.reduceat(own[codes[starts[low]:starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+        own[codes[starts[pivot]:starts[pivot + 1]]] = False
+        near = open_ & (common >= SIMILARITY * (sizes[low:high] + sizes[pivot] - common))
+        for other in (np.flatnonzero(near) + low).tolist():
+            if label[other] != label[pivot] and aligned_similarity(marks[pivot], marks[other]) >= SIMILARITY:
+                label[label == label[other]] = label[pivot]
+                links.append((int(ids[pivot]), int(ids[other])))
+    return links
+
+
+def _link_block(table: pa.Table) -> pa.Table:
+    """Links between the documents of one block, or across two."""
+    links = []
+    if table["low"][0].as_py() == table["high"][0].as_py() or len(table["block"].unique()) > 1:
+        marks = [shingles(word_hashes(text.as_py())) for text in table["text"]]
+        links = linked_texts(*(table[c].to_numpy() for c in ("id", "component", "block")), marks)
+    return pa.table({name: pa.array([link[k] for link in links], pa.int64()) for k, name in enumerate("ab")})
+
+
+def _links_of_the_rest(buckets: DataFrame, pivots: DataFrame, components: DataFrame, texts: DataFrame, staging: Staging) -> DataFrame:
+    """Links among the documents of a key that were so far compared only with its pivot."""
+    members = staging.store(buckets.join(pivots.where("n > 2"), ["k", "key"]).where("id <> pivot")
+                            .join(components.withColumnRenamed("node", "id"), "id", "left")
+                            .select("k", "key", "id", "size", F.coalesce("component", "id").alias("component")))
+    apart = (members.groupBy("k", "key").agg(F.min("component").alias("first"), F.max("component").alias("last"),
+                                             F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+                                             F.bit_xor(F.xxhash64("id")).alias("members"), F.count(F.lit(1)).alias("n"))
+             .where("first < last")
+             .groupBy("members", "n").agg(F.min(F.struct("k", "key", "blocks")).alias("one"))  # keys of the same documents
+             .select("one.*"))
+    dealt = (members.join(apart, ["k", "key"])
+             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("k", "key", "id", "component", "block", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high")))
+    return staging.store(dealt.join(texts, "id").groupBy("k", "key", "low", "high").applyInArrow(_link_block, "a long, b long"))
+
+
 def document_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``class_id`` (the smallest id of its near-duplicates) for every row with an id."""
     staging = Staging(documents.sparkSession, "near-documents")
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    sketches = staging.store(rows.mapInArrow(_sketches, "id long, mark_a long, mark_b long, keys array<long>"))
+    sketches = staging.store(rows.mapInArrow(_sketches, "id long, mark_a long, mark_b long, keys array<long>, size long"))
     # Documents with equal words count as the one with the smallest id.
-    same = sketches.groupBy("mark_a", "mark_b").agg(F.min(F.struct("id", "keys")).alias("first"))
-    same = staging.store(same.select("mark_a", "mark_b", "first.id", "first.keys"))
-    buckets = staging.store(same.select("id", F.posexplode("keys").alias("k", "key")))
-
-    components, links, tried = None, None, None
-    for pick in (F.min, F.max):
-        members = buckets
-        if components is not None:  # one member for each group that is still apart
-            members = (buckets.join(components.withColumnRenamed("node", "id"), "id", "left")
-                       .groupBy("k", "key", F.coalesce("component", "id").alias("component")).agg(pick("id").alias("id")))
-        pivots = members.groupBy("k", "key").agg(pick("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        pairs = (members.join(pivots, ["k", "key"]).where("id <> pivot")
-                 .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        tried = staging.store(pairs)
-        texts = rows.groupBy("id").agg(F.first("text").alias("text")) if components is None and _repeats(sketches) else rows
-        found = (tried.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
-                 .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
-                 .select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long"))
-        found = staging.store(found)
-        if components is not None and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        components = connected_components(links, staging)
+    same = sketches.groupBy("mark_a", "mark_b").agg(F.min(F.struct("id", "keys", "size")).alias("first"))
+    same = staging.store(same.select("mark_a", "mark_b", "first.*"))
+    buckets = staging.store(same.select("id", "size", F.posexplode("keys").alias("k", "key")))
+    texts = rows.groupBy("id").agg(F.first("text").alias("text")) if _repeats(sketches) else rows
+
+    pivots = staging.store(buckets.groupBy("k", "key").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    pairs = buckets.join(pivots, ["k", "key"]).where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    links = staging.store(pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
+                          .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
+                          .select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long"))
+    components = connected_components(links, staging)
+    rest = _links_of_the_rest(buckets, pivots, components, texts, staging)
+    if not rest.isEmpty():
+        components = connected_components(links.union(rest), staging)
     first = same.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "mark_a", "mark_b", F.coalesce("component", "id").alias("class_id"))
     return sketches.join(first, ["mark_a", "mark_b"]).select(F.col("id").alias(id_col), "class_id")

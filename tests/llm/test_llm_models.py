@@ -34,6 +34,21 @@ def test_near_documents_by_hand(spark):
     assert near_documents.document_classes(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_documents.BLOCK_SHINGLES, 3000])
+def test_edited_copies_meet_their_original(spark, monkeypatch, block):
+    monkeypatch.setattr(near_documents, "BLOCK_SHINGLES", block)
+    draw = random.Random(9)
+    original = _text(draw, 200).split()
+    rows = [(30, " ".join(original)), (500, _text(draw, 200))]
+    for i in [*range(30), *range(31, 61)]:  # each 0.82 to the original, but not similar to each other
+        copy = list(original)
+        for place in draw.sample(range(5, 195, 6), 4):
+            copy[place] = f"edit{i}at{place}"
+        rows.append((i, " ".join(copy)))
+    got = near_documents.document_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {**dict.fromkeys(range(61), 0), 500: 500}
+
+
 def test_aligned_similarity_counts_shared_shingles():
     draw = random.Random(6)
     words = _text(draw, 200).split()
