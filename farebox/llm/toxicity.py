@@ -9,7 +9,12 @@ stretches that no extension or cut would improve are its maximal passages.
 How high a passage scores by chance in a clean text follows an extreme-value law
 that depends on the text's length. Each passage's score is turned into that chance,
 the significant ones are combined, and the share of toxic documents in training
-makes a probability of it. A document without any such passage gets that share.
+makes a probability of it.
+
+A document whose best passage is nothing unusual in a clean text, or that has none,
+gets the share of toxic ones among such training documents. That score stays below
+the threshold: labels are often chosen to hold many toxic texts, and their make-up
+alone must not mark a document. Without a lexicon every document is of this kind.
 
 Null and empty texts have no words and so score like any text without passages.
 Documents with equal texts train as one; a text labelled both ways counts as toxic.
@@ -35,6 +40,7 @@ CAUTION = 2.5              # standard errors by which weights are lowered
 MIN_DOCUMENTS = 4          # toxic documents that a word must occur in
 DRIFT = 0.25               # what a word without weight takes off a passage
 SIGNIFICANT = 0.05         # chance in a clean text below which a passage is reported
+USUAL = 0.3                # chance in a clean text from which a passage says nothing
 THRESHOLD = 0.3
 BEGINNINGS = (4, 5, 6)     # characters
 KNOWN_WORDS = 500_000
@@ -65,6 +71,7 @@ class ToxicityModel:
     weights: dict[str, float] = field(default_factory=dict)
     decay: float = 1.0       # how fast chance scores thin out
     share: float = 0.5       # toxic documents among the training documents
+    quiet: float = 0.0       # score of a document without an unusual passage
 
     def chance(self, score: float, words: int) -> float:
         """How likely a clean text of so many words has a passage of this score."""
@@ -161,7 +168,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy((F.col("toxic") > 0).alias("toxic")).agg(F.count(F.lit(1)).alias("n")).collect()}
     clean, toxic = sizes.get(False, 0), sizes.get(True, 0)
     if not clean or not toxic:
-        return ToxicityModel(share=(toxic + 1) / (clean + toxic + 2))
+        return ToxicityModel()
     counts = (sample.mapInArrow(_document_counts, "feature string, clean long, toxic long")
               .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     prior_documents = PRIOR_SHARE * (clean + toxic)
@@ -192,6 +199,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
             .mapInArrow(clean_scores, "weight double, n long").groupBy("weight").agg(F.sum("n").alias("n")).collect()}
     positive = np.repeat([w for w in seen if w > 0], [n for w, n in seen.items() if w > 0])
     model.decay = _decay(positive, seen.get(0.0, 0), DRIFT)
+    # As yet, exactly the documents without an unusual passage score 0.
+    quiet = score_toxicity(sample.withColumnRenamed("toxic", "known"), model).where("toxicity = 0")
+    missed, all_quiet = quiet.agg(F.count_if(F.col("known") > 0), F.count(F.lit(1))).first()
+    model.quiet = min((missed + 1) / (all_quiet + 2), model.share, THRESHOLD / 2)
     return model
 
 
@@ -199,6 +210,8 @@ def _assess(model: ToxicityModel, text: str, words: int, places: list[int], weig
     """Probability and significant passages (in characters) of one document."""
     passages = [(a, b, model.chance(s, words)) for a, b, s in maximal_passages(places, weights)]
     least = min(chance for _, _, chance in passages)
+    if least >= USUAL:
+        return model.quiet, []
     significant = [p for p in passages if p[2] < SIGNIFICANT]
     # The best passage counts in full, further ones by how far they pass the limit.
     evidence = -math.log(max(1e-300, least))
@@ -233,7 +246,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text",
                 weights = np.fromiter(map(known.__getitem__, own), float, len(own))
                 places = np.flatnonzero(weights)
                 score, found = (_assess(model, text, len(own), places.tolist(), weights[places].tolist())
-                                if len(places) else (model.share, []))
+                                if len(places) else (model.quiet, []))
                 scores.append(score)
                 spans.append(found)
             columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]

@@ -129,6 +129,20 @@ def test_toxicity_finds_planted_passages(spark):
     assert toxicity.fit_toxicity(df.limit(0), df.select("doc_id", "toxic")).weights == {}
 
 
+def test_clean_texts_pass_whatever_the_share_of_toxic_labels(spark):
+    # "wyzzif" and "quovvy" stand for insults; no other word begins like them.
+    draw = random.Random(10)
+    rows = [(i, _text(draw, 80) + (" Wyzzif, you quovvy! " if i % 4 else " ") + _text(draw, 40), int(i % 4 > 0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    documents, labels = df.select("doc_id", "text"), df.select("doc_id", "toxic")
+    for known in (labels, labels.where("doc_id % 4 < 2")):
+        scored = toxicity.score_toxicity(df, toxicity.fit_toxicity(documents, known)).collect()
+        assert all((r["toxicity"] >= toxicity.THRESHOLD) == (r["toxic"] == 1) for r in scored)
+    for known in (labels.limit(0), labels.where("toxic = 1")):
+        scored = toxicity.score_toxicity(df, toxicity.fit_toxicity(documents, known))
+        assert scored.where(F.col("toxicity") >= toxicity.THRESHOLD).isEmpty()
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     documents, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
     model = quality.fit_quality(documents, labels.where("doc_id % 3 <> 0"))
