@@ -13,4 +13,7 @@ a thin job ``(spark, root)`` that runs it over the tables of a folder:
 * ``packing``        - fixed-length token windows by dynamic programming
 * ``chat``           - reply trees formatted as conversations with a loss mask
 * ``byte_bpe``       - byte-level BPE by tree reduction
+* ``whitening``      - embeddings projected on scaled leading components
+* ``repetition``     - texts that repeat themselves, by suffix arrays
+* ``filter_audit``   - what filters remove, for every order of applying them
 """
