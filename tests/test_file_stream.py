@@ -3,7 +3,7 @@
 import datetime as dt
 
 from farebox.plans import ingest, loads
-from farebox.streaming.file_loads import run_file_stream, streamed_rejects, streamed_rows
+from farebox.streaming.file_loads import run_file_stream, start_file_stream, streamed_rejects, streamed_rows, waiting_lines
 
 HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,"
           "store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount,"
@@ -21,22 +21,31 @@ def land(spark, folder, rows):
          .write.mode("append").parquet(folder)
 
 
-def load_parts(spark, folder, parts, per_trigger, restart):
-    """Land the parts in turn; load after each one, or once at the end."""
-    files = spark.createDataFrame(
-        [(JAN, "yellow", "2019-01", "csv", dt.datetime(2019, 2, 1), HEADER),
-         (FEB, "yellow", "2019-02", "csv", dt.datetime(2019, 3, 1), HEADER)],
+def listed(spark, names=(JAN, FEB)):
+    """The list of landed files; January landed first."""
+    return spark.createDataFrame(
+        [(name, "yellow", name[-11:-4], "csv", dt.datetime(2019, 2 + (name == FEB), 1), HEADER) for name in names],
         "file_name string, taxi_type string, period string, file_format string, landed_at timestamp_ntz, "
         "header_line string")
+
+
+def contents(spark, target):
+    """The loaded rows and the rejected lines, in short."""
+    rows = sorted((r["filename"], r["tpep_pickup_datetime"].minute) for r in streamed_rows(spark, target).collect())
+    seen = spark.table(target.name)
+    assert seen.columns == target.schema.fieldNames() and seen.count() == len(rows)
+    return rows, sorted((r["source_file"], r["line_no"]) for r in streamed_rejects(spark, target).collect())
+
+
+def load_parts(spark, folder, parts, per_trigger, restart):
+    """Land the parts in turn; load after each one, or once at the end."""
     target = loads.new_target(spark, "yellow", "row")
     for part in parts:
         land(spark, f"{folder}/landing", part)
         if restart:
-            run_file_stream(spark, f"{folder}/landing", files, target, f"{folder}/progress", per_trigger)
-    run_file_stream(spark, f"{folder}/landing", files, target, f"{folder}/progress", per_trigger)
-    rows = sorted((r["filename"], r["tpep_pickup_datetime"].minute) for r in streamed_rows(spark, target).collect())
-    assert spark.table(target.name).count() == len(rows)
-    return rows, sorted((r["source_file"], r["line_no"]) for r in streamed_rejects(spark, target).collect())
+            run_file_stream(spark, f"{folder}/landing", listed, target, f"{folder}/progress", per_trigger)
+    run_file_stream(spark, f"{folder}/landing", listed, target, f"{folder}/progress", per_trigger)
+    return contents(spark, target)
 
 
 def test_parts_of_a_file_keep_their_repeats_and_bad_lines(spark, tmp_path):
@@ -48,6 +57,39 @@ def test_parts_of_a_file_keep_their_repeats_and_bad_lines(spark, tmp_path):
     parts = [january[:2], january[2:], february[:2], february[2:]]
     assert load_parts(spark, str(tmp_path / "parts"), parts, 1, True) == want
     assert load_parts(spark, str(tmp_path / "batches"), parts, 3, False) == want
+    mixed = [february[2:], january[2:], february[:2], january[:2]]
+    assert load_parts(spark, str(tmp_path / "mixed"), mixed, 1, True) == want
+
+
+def test_a_file_listed_while_the_stream_runs_loads_in_full(spark, tmp_path):
+    landing, seen = str(tmp_path / "landing"), [JAN]
+    target = loads.new_target(spark, "yellow", "row")
+    land(spark, landing, [(JAN, 1, trip(1))])
+    query = start_file_stream(spark, landing, lambda s: listed(s, seen), target, str(tmp_path / "progress"),
+                              available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, landing, [(FEB, 1, trip(1)), (FEB, 2, trip(2)), (FEB, 3, "bad")])  # lands before it is listed
+        query.processAllAvailable()
+        assert contents(spark, target) == ([(JAN, 1)], []) and waiting_lines(spark, target).count() == 3
+        seen.append(FEB)
+        land(spark, landing, [(FEB, 4, trip(4))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = [(JAN, 1), (FEB, 2), (FEB, 4)], [(FEB, 3)]
+    assert contents(spark, target) == want and waiting_lines(spark, target).isEmpty()
+    run_file_stream(spark, landing, listed, target, str(tmp_path / "progress"))
+    assert contents(spark, target) == want
+
+
+def test_waiting_lines_load_without_another_file(spark, tmp_path):
+    landing, progress = str(tmp_path / "landing"), str(tmp_path / "progress")
+    target = loads.new_target(spark, "yellow", "row")
+    land(spark, landing, [(JAN, 1, trip(1)), (FEB, 1, trip(1)), (FEB, 2, trip(2))])
+    for names, want in (([], []), ([FEB], [(FEB, 1), (FEB, 2)]), ([FEB, JAN], [(JAN, 1), (FEB, 2)]), ([FEB, JAN], [(JAN, 1), (FEB, 2)])):
+        run_file_stream(spark, landing, lambda s, names=names: listed(s, names), target, progress)
+        assert contents(spark, target) == (want, [])
 
 
 def test_reload_of_a_corrected_file_clears_its_quarantine(spark, tmp_path):
