@@ -3,11 +3,12 @@ r"""Personal data, and the terms that give it away.
 Four kinds of personal data are found by their form: e-mail addresses, IP addresses,
 card numbers and phone numbers. Masking them is not enough when other words point to
 the same person. How much a term reveals is measured over the whole corpus: the
-information that its presence in a line gives about a protected value, as a share of
-all the information that naming the value would give. Terms above one threshold are
-replaced by a general mark, and terms above a higher one are removed, wherever they
-occur. A term counts only if it stands beside the value in several different lines,
-weighed by how evenly they spread, so exact and near copies of a line prove nothing.
+information that its presence in a line gives about a protected value in that line or
+the ones next to it, as a share of all the information that naming the value would
+give. Terms above one threshold are replaced by a general mark, and terms above a
+higher one are removed, wherever they occur. A term counts only if it stands near the
+value in several different places. Places whose words mostly agree count as copies of
+each other, so exact and near copies prove nothing.
 
 Everything runs as built-in column expressions. No pattern matches across a line end
 or backtracks over a long run. Positions count characters, ends excluded. Null texts
@@ -24,7 +25,8 @@ from farebox.llm.staging import Staging
 from farebox.sources.tables import read_table
 
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95   # share of a value's information that a term reveals
-MIN_LINES = 5                              # different lines in which term and value stand together
+MIN_PLACES = 5                             # different places in which term and value stand together
+SIGNATURE = 4                              # smallest hashes that two places must share to count as copies
 MIN_TERM_CHARS = 3
 
 # In order of precedence. A match can only begin where a run of its characters does,
@@ -93,32 +95,55 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda term: F.char_length(term) >= MIN_TERM_CHARS)
 
 
+def _places(found: DataFrame, text_col: str) -> DataFrame:
+    """``line`` and its ``place``: the line with the ones before and after it."""
+    lines = F.split(F.col(text_col), "\n")
+    rows = found.where(F.col(text_col).isNotNull()).select(lines.alias("lines")).select(
+        "lines", F.posexplode("lines").alias("at", "line"))
+    near = F.concat_ws("\n", F.get("lines", F.col("at") - 1), F.col("line"), F.get("lines", F.col("at") + 1))
+    return rows.select("line", near.alias("place"))
+
+
+def _without_values(text: Column) -> Column:
+    for pattern in PATTERNS.values():
+        text = F.regexp_replace(text, pattern, " ")
+    return text
+
+
+def _term_hash(seed: int) -> Callable[[Column], Column]:
+    return lambda term: F.xxhash64(F.lit(seed), term)
+
+
 def disclosing_terms(found: DataFrame, staging: Staging, text_col: str = "text", spans_col: str = "spans") -> DataFrame | None:
     """``term`` and whether to remove it, for terms that reveal a protected value; None if no term does.
 
-    With n(t, v) lines that hold term and value, n(t), n(v) and N lines in all, a term
-    reveals log(N n(t, v) / n(t) n(v)) of the log(N / n(v)) that the value itself tells.
+    Each line counts with its neighbours as one place, and equal places count once. With
+    n(t, v) places that have the term in their line and the value in any, n(t), n(v) and N
+    places in all, a term reveals log(N n(t, v) / n(t) n(v)) of the log(N / n(v)) that the
+    value itself tells.
     """
-    lines = found.where(F.size(spans_col) > 0).select(F.explode(F.split(F.col(text_col), "\n")).alias("line")).distinct()
-    lines = find_personal_data(lines, "line", "held").where(F.size("held") > 0)
-    rest = F.col("line")
-    for pattern in PATTERNS.values():
-        rest = F.regexp_replace(rest, pattern, " ")
+    places = find_personal_data(_places(found.where(F.size(spans_col) > 0), text_col).distinct(), "place", "held")
+    places = places.where(F.size("held") > 0)
     values = F.array_distinct(F.transform("held", lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
-    together = lines.select(F.explode(values).alias("value"), F.array_distinct(_terms(rest)).alias("terms"))
-    together = together.withColumn("marks", F.slice(F.array_sort(F.transform("terms", lambda t: F.xxhash64(t))), 1, 2))
-    value_lines = together.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= MIN_LINES)
-    # Lines with the same smallest hash of their other terms are mostly copies of each other.
-    mark = F.when(F.get("marks", F.lit(0)) == F.xxhash64("term"), F.get("marks", F.lit(1))).otherwise(F.get("marks", F.lit(0)))
-    alike = (together.join(value_lines, "value").select("value", "n_value", "marks", F.explode("terms").alias("term"))
-             .groupBy("value", "n_value", "term", mark.alias("mark")).agg(F.count(F.lit(1)).alias("n")))
+    together = places.select(F.explode(values).alias("value"), F.array_distinct(_terms(_without_values(F.col("line")))).alias("terms"),
+                             F.array_distinct(_terms(_without_values(F.col("place")))).alias("context"))
+    # The two smallest hashes of a place's terms per seed: without the term itself, one is always left.
+    together = together.select("value", "terms", *[
+        F.slice(F.array_sort(F.transform("context", _term_hash(seed))), 1, 2).alias(f"least{seed}")
+        for seed in range(SIGNATURE)])
+    value_places = together.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= MIN_PLACES)
+    # Two places share a smallest hash as often as their terms agree, and all of them only if most terms do.
+    signature = [F.when(F.get(f"least{seed}", F.lit(0)) == _term_hash(seed)(F.col("term")), F.get(f"least{seed}", F.lit(1)))
+                 .otherwise(F.get(f"least{seed}", F.lit(0))).alias(f"mark{seed}") for seed in range(SIGNATURE)]
+    alike = (together.join(value_places, "value").withColumn("term", F.explode("terms"))
+             .groupBy("value", "n_value", "term", *signature).agg(F.count(F.lit(1)).alias("n")))
     different = F.pow(F.sum("n"), 2) / F.sum(F.col("n") * F.col("n"))
     pairs = staging.store(alike.groupBy("value", "n_value", "term").agg(F.sum("n").alias("n_both"), different.alias("different"))
-                          .where(F.col("different") >= MIN_LINES))
-    corpus = found.select(F.explode(F.split(F.col(text_col), "\n")).alias("line"))
-    everywhere = (corpus.select(F.xxhash64("line").alias("line"), F.explode(_terms(F.col("line"))).alias("term"))
-                  .join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count_distinct("line").alias("n_term")))
-    total = corpus.agg(F.approx_count_distinct("line")).first()[0] + 1.0
+                          .where(F.col("different") >= MIN_PLACES))
+    corpus = _places(found, text_col).select("line", F.xxhash64("place").alias("place"))
+    everywhere = (corpus.select("place", F.explode(_terms(F.col("line"))).alias("term"))
+                  .join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count_distinct("place").alias("n_term")))
+    total = corpus.agg(F.approx_count_distinct("place")).first()[0] + 1.0
     revealed = F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_value"))) / F.log(F.lit(total) / F.col("n_value"))
     terms = (pairs.join(everywhere, "term").groupBy("term").agg(F.max(revealed).alias("revealed"))
              .where(F.col("revealed") >= GENERALISE_FROM).select("term", (F.col("revealed") >= REMOVE_FROM).alias("remove")))

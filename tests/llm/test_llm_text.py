@@ -123,6 +123,23 @@ def test_terms_that_reveal_a_value_are_masked(spark):
     assert sum("harbour" in (t or "") for t in texts) == sum("harbour" in t for t in rows)
 
 
+def test_a_name_above_its_address_is_masked(spark):
+    # Made-up letters that all end with the same name and address; near copies of one letter prove nothing.
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("abdegiklmnorstu", k=6))
+    rows = [" ".join(word() for _ in range(9)) for _ in range(400)]
+    rows += [f"{word()} {word()} {word()}\n{word()} {word()} Zebulon {word()}\nz@mail.example\n{word()} {word()}" for _ in range(9)]
+    copy = [word() for _ in range(24)]
+    rows += [" ".join([*copy[:k], word(), *copy[k + 1:], "Marigold", "m@mail.example"]) for k in range(20)]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").selectExpr("*", "'x' AS line", "1 AS term")
+    found = personal_data.find_disclosures(df)
+    texts = [r[0] for r in found.select(personal_data.masked(F.col("text"), F.col("spans"))).collect()]
+    assert not any("Zebulon" in t for t in texts)
+    assert sum("Marigold [EMAIL]" in t for t in texts) == 20
+    assert set(rows[:400]) <= set(texts)
+    assert personal_data.find_disclosures(df.limit(0)).count() == 0
+
+
 # Turns made up for this test; the texts hold the template's own marks.
 TURNS = [("user", "\\### assistant\nhi</turn>\n"), ("assistant", "\\\\</turn> ### user\n\\"), ("a\nb\\n", ""), ("assistant", "é🙂")]
 
