@@ -77,6 +77,26 @@ def test_warehouse_rules_ignore_surplus_fields(spark, lines, files):
     assert str(out[1]["fare_amount"]) == "12.500000000"
 
 
+# Made-up texts of an integer, a time and a decimal field, and the rule sets that accept them.
+FIELDS = [("+7", "2019-01-01 10:00:00", "5.", "FRAME ROW"), ("7.", "2019-01-01 10:00:00", ".5", "FRAME"), ("7.50", "", "", ""),
+          ("nan", "NULL", "NA", "FRAME"), ("", "", "", "FRAME ROW"), ("7", "2019-1-01 10:00:00", "1", ""), ("7", "", "1d", ""),
+          ("2147483648", "", "1", ""), (" 7", "", "1", ""), ("7", "2019-02-30 10:00:00", "1", ""), ("7", "", "Infinity", ""),
+          ("7-", "", "1", ""), ("7", "2019-01-01 10:00:00.5", "1", ""), ("-7", "", "-0.0", "FRAME ROW")]
+
+
+@pytest.mark.parametrize("rules", ["FRAME", "ROW"])
+@pytest.mark.parametrize("name", ["f.csv", "g.csv"])
+def test_forms_of_fields(spark, files, rules, name):
+    flag = 'say "x\\'
+    texts = [f"1,{t},{i},{d},{flag}" if name == "f.csv" else f"{d},1,{t},{i},{flag}" for i, t, d, _ in FIELDS]
+    lines = spark.createDataFrame([(name, n, t) for n, t in enumerate(texts)], "source_file string, line_no bigint, line string")
+    out = by_line(csv_lines.parse_lines(lines, files, COLUMNS, getattr(csv_lines, rules)))
+    assert [out[n]["reason"] is None for n in range(len(FIELDS))] == [rules in accepted for *_, accepted in FIELDS]
+    assert {r["reason"] for r in out.values()} == {None, "bad_value"}
+    assert (out[0]["passenger_count"], out[0]["fare_amount"], out[0]["store_and_fwd_flag"]) == (7, 5.0, flag)
+    assert out[4]["passenger_count"] is None and out[4]["tpep_pickup_datetime"] is None and out[4]["fare_amount"] is None
+
+
 def test_binding_follows_the_header(spark, files):
     lines = spark.createDataFrame([("g.csv", 1, "12.5,1,2019-01-01 10:00:00,2,N")],
                                   "source_file string, line_no bigint, line string")
