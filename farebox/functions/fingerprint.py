@@ -52,3 +52,10 @@ def with_row_key_binary(df: DataFrame, taxi: str, out: str = "unique_row_id") ->
     """Prepend the five-field binary key."""
     key = fingerprint_binary(df, key_fields(taxi)[:5])
     return df.select(key.alias(out), *df.columns)
+
+
+def rows_fingerprint(df: DataFrame) -> str:
+    """A text that stands for the rows of ``df``, repeats included and in any order."""
+    hashes = [F.xxhash64(F.lit(seed), *df.columns).cast("decimal(20,0)") for seed in (1, 2)]
+    found = df.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(h), F.lit(0)) for h in hashes]).first()
+    return "_".join(str(part) for part in found)

@@ -12,17 +12,16 @@ has one column per category value, so instead of materializing it the fit
 computes the normal equations ``X'X`` and ``X'y`` directly as grouped sums:
 
 * one aggregation gives the numeric means;
-* one ``GROUPING SETS`` aggregation over the category columns gives every block
-  of ``X'X`` and ``X'y``: pair counts for category-by-category blocks, per-value
-  sums for category-by-number blocks, and global sums of products.
+* one ``GROUPING SETS`` aggregation gives sums per category value and over all rows;
+* another counts the pairs of values that occur together.
 
-Both run with map-side partial aggregation; what reaches the driver is bounded
-by the vocabulary sizes (a few hundred zone IDs here), never by the rows. The
-constrained system is solved on the driver in the null space of the
-constraints (minimum-norm if the data leave a direction undetermined).
+All run with map-side partial aggregation. Up to ``DENSE_PARAMETERS`` weights (a few
+hundred zone IDs here) the pair counts reach the driver too, which solves the system in
+the null space of the constraints (minimum-norm if the data leave a direction
+undetermined). With more weights the counts stay on the executors (``sparse_solver``).
 
-Scoring is a single projection: the weights become literal maps, so
-predictions stay inside generated JVM code with no Python in the path.
+Scoring adds up one term per input. Weights of a category with few values are part of
+the expression; others are looked up by a join with the small table of weights.
 """
 
 from __future__ import annotations
@@ -30,9 +29,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, functions as F
 
-MAX_PARAMETERS = 6_000
+from farebox.models.sparse_solver import solve_sparse
+from farebox.operators.joins import bounded_broadcast
+from farebox.session import run_folder
+
+DENSE_PARAMETERS = 6_000
+LITERAL_VALUES = 16
 
 
 @dataclass
@@ -48,67 +53,58 @@ class LinearModel:
 
     # ------------------------------------------------------------ scoring
 
-    def attribution_columns(self) -> dict[str, Column]:
-        """Per-input contribution to the prediction, relative to the baseline."""
-        out: dict[str, Column] = {}
+    def _attributed(self, df: DataFrame) -> DataFrame:
+        """Add ``_a_{input}``: each input's contribution relative to the baseline."""
+        parts: dict[str, Column] = {}
         for c in self.numeric:
             centred = F.coalesce(F.col(c).cast("double") - F.lit(self.means[c]), F.lit(0.0))
-            out[c] = F.lit(self.weights[c]) * centred
+            parts[c] = F.lit(self.weights[c]) * centred
+        out = df
         for c in self.categorical:
-            table = self.category_weights[c]
-            if table:
-                lookup = F.create_map(*[x for k, v in sorted(table.items())
-                                        for x in (F.lit(k), F.lit(float(v)))])
-                out[c] = F.coalesce(F.try_element_at(lookup, F.col(c).cast("string")), F.lit(0.0))
+            table, value = self.category_weights[c], F.col(c).cast("string")
+            if len(table) > LITERAL_VALUES:
+                weights = df.sparkSession.createDataFrame(list(table.items()), f"`_v_{c}` string, `_w_{c}` double")
+                out = out.join(bounded_broadcast(weights), value == F.col(f"_v_{c}"), "left")
+                found = F.col(f"_w_{c}")
             else:
-                out[c] = F.lit(0.0)
-        return out
+                found = F.lit(None).cast("double")
+                for v, weight in table.items():
+                    found = F.when(value == v, F.lit(float(weight))).otherwise(found)
+            parts[c] = F.coalesce(found, F.lit(0.0))
+        return out.select(*[df[c] for c in df.columns], *[part.alias(f"_a_{c}") for c, part in parts.items()])
 
-    def prediction(self) -> Column:
+    def _total(self) -> Column:
         total: Column = F.lit(self.baseline)
-        for col in self.attribution_columns().values():
-            total = total + col
+        for c in self.numeric + self.categorical:
+            total = total + F.col(f"_a_{c}")
         return total
 
     def predict(self, df: DataFrame, out: str | None = None) -> DataFrame:
-        return df.withColumn(out or f"predicted_{self.label}", self.prediction())
+        name = out or f"predicted_{self.label}"
+        return self._attributed(df).select(*[c for c in df.columns if c != name], self._total().alias(name))
 
     def explain(self, df: DataFrame, top_k: int = 3) -> DataFrame:
         """Prediction, baseline and the ``top_k`` largest attributions per row."""
-        attrs = self.attribution_columns()
         names = self.numeric + self.categorical
-        staged = df.select("*", *[attrs[n].alias(f"_a_{n}") for n in names])
-        ranked = F.sort_array(F.array(*[
-            F.struct((-F.abs(F.col(f"_a_{n}"))).alias("k"), F.lit(n).alias("feature"),
-                     F.col(f"_a_{n}").alias("attribution")) for n in names]))
-        top = F.transform(F.slice(ranked, 1, top_k),
-                          lambda s: F.struct(s["feature"].alias("feature"),
-                                             s["attribution"].alias("attribution")))
-        total: Column = F.lit(self.baseline)
-        for n in names:
-            total = total + F.col(f"_a_{n}")
-        explained = staged.select(*df.columns, total.alias("_pred"), top.alias("top_feature_attributions"),
-                                  self.prediction().alias("_direct"))
-        return explained.select(
-            *df.columns,
-            F.col("_direct").alias(f"predicted_{self.label}"),
-            "top_feature_attributions",
+        every = F.array(*[F.struct((-F.abs(F.col(f"_a_{n}"))).alias("k"), F.lit(n).alias("feature"),
+                                   F.col(f"_a_{n}").alias("attribution")) for n in names])
+        top = F.transform(F.slice(F.sort_array(every), 1, top_k),
+                          lambda s: F.struct(s["feature"].alias("feature"), s["attribution"].alias("attribution")))
+        summed = F.aggregate(every, F.lit(self.baseline), lambda total, s: total + s["attribution"])
+        return self._attributed(df).select(
+            *df.columns, self._total().alias(f"predicted_{self.label}"),
+            top.alias("top_feature_attributions"),
             F.lit(self.baseline).alias("baseline_prediction_value"),
-            F.col("_direct").alias("prediction_value"),
-            F.abs(F.col("_direct") - F.col("_pred")).alias("approximation_error"))
+            self._total().alias("prediction_value"),
+            F.abs(self._total() - summed).alias("approximation_error"))
 
 
-def fit_linear(train: DataFrame, label: str, numeric: list[str], categorical: list[str]) -> LinearModel:
+def fit_linear(train: DataFrame, label: str, numeric: list[str], categorical: list[str],
+               dense_parameters: int = DENSE_PARAMETERS) -> LinearModel:
     """Exact constrained least squares on ``train`` rows with a non-null label."""
     rows = train.where(F.col(label).isNotNull())
-    # One pass for the means and the vocabulary sizes; the sizes bound what the
-    # statistics pass sends to the driver, so they are checked before it runs.
-    first = rows.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in numeric],
-                     *[F.approx_count_distinct(c, 0.01).alias(f"_v_{c}") for c in categorical]).first()
+    first = rows.agg(F.count(F.lit(1)), *[F.avg(F.col(c).cast("double")).alias(c) for c in numeric]).first()
     means = {c: float(first[c]) if first[c] is not None else 0.0 for c in numeric}
-    expected = 1 + len(numeric) + sum(int(first[f"_v_{c}"]) for c in categorical)
-    if expected > MAX_PARAMETERS * 1.05:
-        raise ValueError(f"about {expected} parameters exceed the limit of {MAX_PARAMETERS}")
 
     zs = [F.coalesce(F.col(c).cast("double") - F.lit(means[c]), F.lit(0.0)).alias(f"_z{j}")
           for j, c in enumerate(numeric)]
@@ -120,65 +116,68 @@ def fit_linear(train: DataFrame, label: str, numeric: list[str], categorical: li
     sums += [F.sum(F.col(f"_z{j}") * F.col("_y")).alias(f"_szy{j}") for j in range(nz)]
     sums += [F.sum(F.col(f"_z{i}") * F.col(f"_z{j}")).alias(f"_szz{i}_{j}")
              for i in range(nz) for j in range(i, nz)]
+    # One row per category value, and one for all rows together.
+    stats = base.groupingSets([[c] for c in categorical] + [[]], *categorical).agg(*sums, F.grouping_id().alias("_gid")).collect()
     ncat = len(categorical)
-    sets = [[categorical[a], categorical[b]] for a in range(ncat) for b in range(a + 1, ncat)]
-    sets += [[c] for c in categorical] + [[]]
-    stats = base.groupingSets(sets, *categorical).agg(*sums, F.grouping_id().alias("_gid")).collect()
-
-    def grouped(gid: int) -> list[str]:
-        return [c for i, c in enumerate(categorical) if not (gid >> (ncat - 1 - i)) & 1]
-
-    counts: dict[str, dict[str, int]] = {c: {} for c in categorical}
-    for r in stats:
-        g = grouped(r["_gid"])
-        if len(g) == 1 and r[g[0]] is not None:
-            counts[g[0]][r[g[0]]] = int(r["_n"])
-    index: dict[tuple[str, str], int] = {}
-    p = 1 + nz
-    for c in categorical:
-        for v in sorted(counts[c]):
-            index[(c, v)] = p
-            p += 1
-    if p > MAX_PARAMETERS:
-        raise ValueError(f"{p} parameters exceed the limit of {MAX_PARAMETERS}")
-
-    a = np.zeros((p, p))
-    b = np.zeros(p)
-    for r in stats:
-        g = grouped(r["_gid"])
-        if any(r[c] is None for c in g):
-            continue  # a null category has no indicator column
-        n = float(r["_n"])
-        if not g:
-            a[0, 0] = n
-            b[0] = r["_sy"] or 0.0
-            for j in range(nz):
-                a[0, 1 + j] = a[1 + j, 0] = r[f"_sz{j}"] or 0.0
-                b[1 + j] = r[f"_szy{j}"] or 0.0
-                for i in range(j, nz):
-                    a[1 + j, 1 + i] = a[1 + i, 1 + j] = r[f"_szz{j}_{i}"] or 0.0
-        elif len(g) == 1:
-            k = index[(g[0], r[g[0]])]
-            a[0, k] = a[k, 0] = a[k, k] = n
-            b[k] = r["_sy"] or 0.0
-            for j in range(nz):
-                a[1 + j, k] = a[k, 1 + j] = r[f"_sz{j}"] or 0.0
-        else:
-            k1, k2 = index[(g[0], r[g[0]])], index[(g[1], r[g[1]])]
-            a[k1, k2] = a[k2, k1] = n
-
-    blocks = []
-    for c in categorical:
-        values = sorted(counts[c])
-        if values:
-            blocks.append((index[(c, values[0])], np.array([counts[c][v] for v in values], dtype=float)))
-    beta = _solve_constrained(a, b, blocks)
-
-    cat_weights = {c: {v: float(beta[index[(c, v)]]) for v in counts[c]} for c in categorical}
+    single = {2 ** ncat - 1 - 2 ** (ncat - 1 - k): c for k, c in enumerate(categorical)}
+    overall = next((r for r in stats if r["_gid"] == 2 ** ncat - 1), None)
+    # A null category has no indicator column.
+    values = {c: {r[c]: r for r in stats if single.get(r["_gid"]) == c and r[c] is not None} for c in categorical}
+    index = {key: 1 + nz + k for k, key in enumerate((c, v) for c in categorical for v in sorted(values[c]))}
+    p = 1 + nz + len(index)
+
+    border, diagonal, target = np.zeros((1 + nz, p)), np.zeros(p), np.zeros(p)
+    if overall is not None:
+        border[0, 0] = overall["_n"]
+        target[0] = overall["_sy"] or 0.0
+        for j in range(nz):
+            border[0, 1 + j] = border[1 + j, 0] = overall[f"_sz{j}"] or 0.0
+            target[1 + j] = overall[f"_szy{j}"] or 0.0
+            for i in range(j, nz):
+                border[1 + j, 1 + i] = border[1 + i, 1 + j] = overall[f"_szz{j}_{i}"] or 0.0
+    for (c, v), k in index.items():
+        r = values[c][v]
+        border[0, k] = diagonal[k] = r["_n"]
+        border[1:, k] = [r[f"_sz{j}"] or 0.0 for j in range(nz)]
+        target[k] = r["_sy"] or 0.0
+    blocks = [(index[c, min(found)], np.array([found[v]["_n"] for v in sorted(found)], float))
+              for c, found in values.items() if found]
+
+    pairs = [(a, b) for k, a in enumerate(categorical) for b in categorical[k + 1:]]
+    if p <= dense_parameters:
+        matrix = np.diag(diagonal)
+        matrix[:1 + nz] = border
+        matrix[:, :1 + nz] = border.T
+        if pairs:
+            for r in base.groupingSets([list(pair) for pair in pairs], *categorical).agg(F.count(F.lit(1)).alias("_n")).collect():
+                held = [(c, r[c]) for c in categorical if r[c] is not None]
+                if len(held) == 2:  # else one of the two is null
+                    one, other = index[held[0]], index[held[1]]
+                    matrix[one, other] = matrix[other, one] = r["_n"]
+        beta = _solve_constrained(matrix, target, blocks)
+    else:
+        beta = solve_sparse(border, diagonal, _stored_pairs(base, pairs, index), target, blocks)
+
     return LinearModel(label=label, numeric=list(numeric), categorical=list(categorical),
                        baseline=float(beta[0]), means=means,
                        weights={c: float(beta[1 + j]) for j, c in enumerate(numeric)},
-                       category_weights=cat_weights, category_counts=counts)
+                       category_weights={c: {v: float(beta[index[c, v]]) for v in values[c]} for c in categorical},
+                       category_counts={c: {v: int(r["_n"]) for v, r in found.items()} for c, found in values.items()})
+
+
+def _stored_pairs(base: DataFrame, pairs: list[tuple[str, str]], index: dict[tuple[str, str], int]) -> DataFrame:
+    """Counts of values that occur together, in both orders, by their places among the weights."""
+    spark = base.sparkSession
+    counted = spark.createDataFrame([], "i long, j long, n long")
+    for pair in pairs:
+        found = base.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
+        for c, place in zip(pair, "ij"):
+            places = spark.createDataFrame([(v, k) for (name, v), k in index.items() if name == c], f"`{c}` string, {place} long")
+            found = found.join(bounded_broadcast(places), c)
+        counted = counted.union(found.select("i", "j", "n")).union(found.select("j", "i", "n"))
+    path = f"{run_folder(spark, 'linear_model')}/pairs"
+    counted.repartition("i").write.parquet(path)
+    return spark.read.schema(counted.schema).parquet(path)
 
 
 def _solve_constrained(a: np.ndarray, b: np.ndarray,
@@ -283,11 +282,12 @@ def save_model(spark, model: LinearModel, root: str, version: int = 1) -> str:
     Writing the same version again replaces that version's folder only.
     """
     folder = f"{root.rstrip('/')}/{version}"
-    params = spark.createDataFrame(model_rows(model), PARAMETER_SCHEMA)
-    params.coalesce(1).write.mode("overwrite").json(f"{folder}/parameters")
     for c in model.categorical:
         vocab = spark.createDataFrame([(v,) for v in sorted(model.category_weights[c])], "value string")
         vocab.coalesce(1).write.mode("overwrite").text(f"{folder}/assets/{c}")
+    # Written last and as one file, so a model that can be read is whole.
+    params = spark.createDataFrame(model_rows(model), PARAMETER_SCHEMA)
+    params.coalesce(1).write.mode("overwrite").json(f"{folder}/parameters")
     return folder
 
 
@@ -295,3 +295,12 @@ def load_model(spark, root: str, version: int = 1) -> LinearModel:
     folder = f"{root.rstrip('/')}/{version}"
     rows = spark.read.schema(PARAMETER_SCHEMA).json(f"{folder}/parameters").collect()
     return model_from_rows([tuple(r) for r in rows])
+
+
+def load_if_saved(spark, root: str, version: int = 1) -> LinearModel | None:
+    """The saved model, or None if there is none."""
+    try:
+        model = load_model(spark, root, version)
+    except AnalysisException:
+        return None
+    return model if model.label else None

@@ -19,9 +19,10 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAsse
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from farebox.functions.fingerprint import rows_fingerprint
 from farebox.functions.text_forms import concat_texts, value_text
 from farebox.functions.time_parts import in_period
-from farebox.models.linear import LinearModel, fit_linear, load_model, save_model
+from farebox.models.linear import LinearModel, fit_linear, load_if_saved, load_model, save_model
 from farebox.operators.quantiles import exact_median
 from farebox.session import run_folder, table_folder
 from farebox.sinks.tables import replace_table
@@ -85,9 +86,18 @@ def tip_holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_tip_model(spark: SparkSession, root: str) -> LinearModel:
-    """Fit on the train split of the labelled training rows."""
+    """The model of the train split of the labelled training rows.
+
+    It is fitted once and kept under a fingerprint of these rows, whatever their order.
+    Later jobs load it; changed rows have another fingerprint and get a new fit.
+    """
     train = with_split(labelled_rows(spark, root)).where(F.col("split") == "train")
-    return fit_linear(train, LABEL, NUMERIC, CATEGORICAL)
+    folder = f"{table_folder(spark, 'fitted_tip_models')}/{rows_fingerprint(train.select(*TABLE_COLUMNS))}"
+    kept = load_if_saved(spark, folder)
+    if kept is None:
+        kept = fit_linear(train, LABEL, NUMERIC, CATEGORICAL)
+        save_model(spark, kept, folder)
+    return kept
 
 
 def tip_model_train(spark: SparkSession, root: str, model_root: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.models.linear import load_model, save_model
+from farebox.models.linear import fit_linear, load_model, save_model
 from farebox.plans import tip
 from farebox.session import run_folder
 
@@ -121,3 +121,37 @@ def test_tuning_trials(spark, sf001):
     assert best[0]["eval_mean_squared_error"] == min(r["eval_mean_squared_error"] for r in rows)
     again = tip.tip_model_tune(spark, sf001, trials=4, parallelism=2).collect()
     assert [(r["l1_reg"], r["l2_reg"]) for r in again] == [(r["l1_reg"], r["l2_reg"]) for r in rows]
+
+
+def made_up_trips(spark, values: int, rows: int):
+    """Rows with a known effect per value of ``a``, some values and numbers missing."""
+    return spark.range(rows).selectExpr(
+        f"if(id % 97 = 0, null, concat('v', id % {values})) a", "concat('w', pmod(hash(id), 7)) b", "pmod(hash(id, 1), 1000) / 100 x",
+        "if(id % 31 = 0, null, pmod(hash(id, 2), 50)) z", f"pmod(hash(id % {values}), 11) + pmod(hash(id), 7) * 0.5 + id % 5 y")
+
+
+def test_iterative_solution_equals_the_direct_one(spark):
+    rows = made_up_trips(spark, 40, 3000).persist()
+    direct, iterative = (fit_linear(rows, "y", ["x", "z"], ["a", "b"], limit).predict(rows).toPandas()["predicted_y"]
+                         for limit in (1000, 1))
+    np.testing.assert_allclose(iterative, direct, atol=1e-8)
+
+
+def test_very_many_categories_fit(spark):
+    rows = made_up_trips(spark, 100_000, 400_000)
+    model = fit_linear(rows, "y", ["x"], ["a", "b"])
+    assert len(model.category_weights["a"]) == 100_000
+    # At the least squares solution the errors of each value's rows add up to nothing, but for the centring.
+    error = model.predict(rows).where("a is not null").groupBy("b").agg(F.avg(F.col("y") - F.col("predicted_y")).alias("e"))
+    assert max(abs(r["e"]) for r in error.collect()) < 0.05
+
+
+def test_one_fit_serves_all_jobs_until_the_rows_change(spark, sf0001, tmp_path, monkeypatch):
+    fits = []
+    monkeypatch.setattr(tip, "fit_linear", lambda *args: fits.append(1) or fit_linear(*args))
+    trips = spark.read.parquet(f"{sf0001}/yellow_trips.parquet").where("passenger_count < 5")
+    for name, rows in (("one", trips), ("same", trips.orderBy("total_amount")), ("other", trips.where("fare_amount < 40"))):
+        rows.write.parquet(str(tmp_path / name / "yellow_trips.parquet"))
+        tip.tip_model_predict(spark, str(tmp_path / name)).collect()
+        tip.tip_model_evaluate(spark, str(tmp_path / name)).collect()
+    assert len(fits) == 2
