@@ -73,7 +73,8 @@ def product_records_inferred(spark: SparkSession, root: str, json_path: str | No
     schema over all of them. One row per product of every readable body, with
     every key any product carries; bodies that are not valid JSON are dropped.
     """
-    payloads = read_table(spark, root, "product_payloads").where(F.col("body").isNotNull())
+    payloads = read_table(spark, root, "product_payloads")
+    payloads = payloads.where(~unreadable(payloads, "body", "products"))
     lines = payloads.select(F.concat(F.lit('{"payload_id": '), F.col("payload_id").cast("string"),
                                      F.lit(', "body": '), F.regexp_replace("body", r"[\r\n]+", " "),
                                      F.lit("}")).alias("value"))

@@ -229,7 +229,8 @@ def search_penalties(spark: SparkSession, root: str, trials: int, parallelism: i
     prep = Pipeline(stages=[
         Imputer(inputCols=[f"{c}_number" for c in NUMERIC], outputCols=imputed, strategy="mean"),
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        # The last index is that of null and unseen values; without a column of its own it adds nothing.
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
         VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
     ]).fit(train)
     train_v = prep.transform(train).select("features", LABEL).persist()

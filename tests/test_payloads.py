@@ -68,3 +68,16 @@ def test_bodies_that_are_not_json_give_no_records(spark):
                                 (3, '{"products": [{"price": 1}]}\n')], "id long, body string")
     assert [r["id"] for r in explode_records(df, "body", "products", ["id"]).collect()] == [3]
     assert [r["id"] for r in df.where(json_object(F.col("body")).isNotNull()).collect()] == [3]
+
+
+def test_text_around_an_object_makes_a_body_invalid(spark):
+    # Made-up broken responses: text, another object or a bracket after the object, and no object at all.
+    bodies = ['{"pull_count": 5} \n', '{"pull_count": 5} garbage }', '{"pull_count": 5}{"pull_count": 6}', '{"pull_count": 5}, {"a": 1}',
+              '{"pull_count": 5}}', '{"pull_count": 5}]', '', '5', '[{"pull_count": 5}]', '{"pull_count": {"a": 1}}', 'null']
+    df = spark.createDataFrame([(i, "a/b", 200, b) for i, b in enumerate(bodies)],
+                               "payload_id bigint, image_name string, status_code int, body string")
+    got = {r["payload_id"]: r["downloads"] for r in pull_counts(df).collect()}
+    assert got == {**dict.fromkeys(range(len(bodies)), NOT_AVAILABLE), 0: "5", 9: '{"a":1}'}
+    lists = [b.replace('"pull_count": 5', '"products": [{"price": 5}]') for b in bodies[:7]]
+    df = spark.createDataFrame(list(enumerate(lists)), "payload_id bigint, body string")
+    assert [(r["payload_id"], r["price"]) for r in product_rows(df).collect()] == [(0, 5.0)]

@@ -155,3 +155,15 @@ def test_one_fit_serves_all_jobs_until_the_rows_change(spark, sf0001, tmp_path,
         tip.tip_model_predict(spark, str(tmp_path / name)).collect()
         tip.tip_model_evaluate(spark, str(tmp_path / name)).collect()
     assert len(fits) == 2
+
+
+def test_missing_categories_add_nothing_to_the_tuned_model(spark, odd):
+    _, model = tip.search_penalties(spark, odd, 1, 1, (0.0, 0.0), (0.0,), 7)
+    # Made-up rows: no categories, and values never seen in training.
+    rows = spark.createDataFrame([(1, 2.0, None, None, None, 10.0, 0.0), (1, 2.0, "999", "999", "9", 10.0, 0.0)],
+                                 "passenger_count bigint, trip_distance double, PULocationID string, "
+                                 "DOLocationID string, payment_type string, fare_amount double, tolls_amount double")
+    scored = model.transform(tip._with_numbers_as_double(rows)).select("predicted_tip_amount").collect()
+    weights = model.stages[-1]
+    want = weights.intercept + float(np.dot(weights.coefficients[:4], [1, 2.0, 10.0, 0.0]))
+    assert [r[0] for r in scored] == pytest.approx([want, want])
