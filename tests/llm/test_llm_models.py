@@ -87,6 +87,28 @@ def test_linked_vectors_equal_all_comparisons(spark, tmp_path):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(3000, 3007))
 
 
+def test_pairs_among_vectors_that_share_a_direction(spark):
+    draw = np.random.default_rng(12)
+    x = draw.standard_normal((3000, 48)) / np.sqrt(48)
+    x[:, 0] += 2  # cosines are about 0.8 on average
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = draw.standard_normal((300, 48))
+    aside -= (aside * x[:300]).sum(1, keepdims=True) * x[:300]
+    pairs = 0.94 * x[:300] + np.sqrt(1 - 0.94 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    x = np.vstack([x, pairs])
+    linked = (x @ x.T >= near_vectors.COSINE) & ~np.eye(len(x), dtype=bool)
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors.link_vectors(df.selectExpr("*", "0 AS id", "0 AS grp")).collect()}
+    assert sum(got.values()) >= 0.999 * linked.sum() and linked.sum() >= 600
+
+
+def test_very_many_equal_vectors(spark):
+    df = spark.range(60_000).selectExpr("id AS vec_id", "if(id = 7, array(1D, 0.1D), array(1D, 0D)) AS embedding", "1 AS label")
+    got = near_vectors.link_vectors(df).groupBy("n_links", "component_id").count().collect()
+    assert [tuple(r) for r in got] == [(59_999, 0, 60_000)]
+    assert near_vectors.link_vectors(df.limit(0)).count() == 0
+
+
 def test_vector_search_recall(spark):
     rows, odd = _vectors()
     df = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>, label int")
