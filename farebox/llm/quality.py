@@ -9,8 +9,9 @@ pages that it is surest about, and the other one trains on those labels too.
 Pages kept out of training calibrate the two scores and weigh them against each
 other, which gives one probability per document.
 
-Fitting uses bounded samples of labelled and unlabelled pages, chosen by a hash of
-the id; scoring covers every whole text. Null and empty texts get the lowest score.
+Every document takes part in fitting: its views are worked out once and stored, and
+Spark sums over them in each round. Pages get their labels anew in every round, as
+both classifiers learn. Null and empty texts get the lowest score.
 Without labels of both kinds every other document scores one half and is kept.
 """
 
@@ -22,20 +23,22 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from farebox.llm.staging import Staging
 from farebox.sources.tables import read_table
 
-LABELLED_ROWS = 6_000
-UNLABELLED_ROWS = 4_000
 ROUNDS = 3
-SURE = 0.97               # probability from which a classifier labels a page for the other
-NEW_LABELS = 400          # pages of each kind that a classifier labels per round
+SURE_LOGIT = 3.5          # log odds from which a classifier labels a page for the other: a probability of 0.97
+MOST_LOGIT = 8.0          # log odds beyond this count no further when the two scores are combined
 KEEP_FROM = 0.3
 BUCKETS = 256
 SOURCES, LANGUAGES = 16, 8
 _LAYOUT = 8
 PAGE_COLUMNS = ("lang", "source")
+VIEWS = ("content", "page")
 
 
 def content_view(data: bytes) -> np.ndarray:
@@ -76,27 +79,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Logistic:
-    """Logistic regression on standardised columns."""
-    mean: np.ndarray
-    scale: np.ndarray
+    """Weights of a fitted logistic regression."""
     weights: np.ndarray
     bias: float
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 10.0, steps: int = 8) -> "Logistic":
-        mean, scale = x.mean(0), x.std(0) + 1e-4
-        z = np.column_stack([(x - mean) / scale, np.ones(len(x))]).astype(np.float64)
-        ridge = np.full(z.shape[1], penalty)
-        ridge[-1] = 1e-3
-        w = np.zeros(z.shape[1])
-        for _ in range(steps):  # Newton steps
-            p = _sigmoid(z @ w)
-            curve = (z * (p * (1 - p) + 1e-6)[:, None]).T @ z + np.diag(ridge)
-            w -= np.linalg.solve(curve, z.T @ (p - y) + ridge * w)
-        return cls(mean, scale, w[:-1], float(w[-1]))
+    def of(cls, fitted: LogisticRegressionModel) -> "Logistic":
+        return cls(fitted.coefficients.toArray(), fitted.intercept)
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return ((x - self.mean) / self.scale) @ self.weights + self.bias
+        return x @ self.weights + self.bias
 
 
 @dataclass
@@ -107,32 +99,52 @@ class QualityModel:
 
     def score(self, content: np.ndarray, page: np.ndarray) -> np.ndarray:
         both = np.column_stack([self.content.logit(content), self.page.logit(page)])
-        return _sigmoid(self.combined.logit(np.clip(both, -8, 8)))
-
-
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, unlabelled: tuple[np.ndarray, np.ndarray],
-             rounds: int = ROUNDS) -> QualityModel:
-    """Two classifiers that pass each other their surest labels, and their calibrated combination."""
-    calibration = np.arange(len(labels)) % 4 == 0
-    train = ~calibration if len(set(labels[~calibration])) == 2 else np.ones(len(labels), bool)
-    x, y = [[v[train]] for v in views], [[labels[train]], [labels[train]]]
-    free = [np.ones(len(unlabelled[0]), bool) for _ in views]
-    models = []
-    for turn in range(rounds + 1):
-        models = [Logistic.fit(np.concatenate(x[k]), np.concatenate(y[k])) for k in (0, 1)]
-        if turn == rounds or not len(unlabelled[0]):
-            break
-        for teacher, learner in ((0, 1), (1, 0)):
-            sure = _sigmoid(models[teacher].logit(unlabelled[teacher]))
-            for label, certainty in ((1, sure), (0, 1 - sure)):
-                chosen = np.flatnonzero((certainty >= SURE) & free[learner])
-                chosen = chosen[np.argsort(-certainty[chosen], kind="stable")[:NEW_LABELS]]
-                free[learner][chosen] = False
-                x[learner].append(unlabelled[learner][chosen])
-                y[learner].append(np.full(len(chosen), label))
-    held = calibration if len(set(labels[calibration])) == 2 else train
-    logits = np.column_stack([m.logit(v[held]) for m, v in zip(models, views)])
-    return QualityModel(*models, Logistic.fit(np.clip(logits, -8, 8), labels[held], penalty=1.0))
+        return _sigmoid(self.combined.logit(np.clip(both, -MOST_LOGIT, MOST_LOGIT)))
+
+
+def _fit(rows: DataFrame, view: str, total: float, penalty: float = 10.0) -> LogisticRegressionModel:
+    """Fit ``target`` by one view; ``total`` is the sum of the weights. Its logit lands in ``<view>_logit``."""
+    return LogisticRegression(featuresCol=view, labelCol="target", weightCol="weight", regParam=penalty / total, maxIter=30,
+                              rawPredictionCol=f"{view}_logit", probabilityCol="", predictionCol="").fit(rows)
+
+
+def co_train(pages: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
+    """Two classifiers that pass each other their surest labels, and their calibrated combination.
+
+    ``pages`` holds the vectors ``content`` and ``page``, ``target`` (0, 1 or null) and ``held`` (kept for calibration).
+    """
+    counts = {(r["held"], r["target"]): r["count"] for r in pages.where("target is not null").groupBy("held", "target").count().collect()}
+    both = {held: (held, 0) in counts and (held, 1) in counts for held in (False, True)}
+    known = [counts.get((False, c), 0) + (0 if both[False] else counts.get((True, c), 0)) for c in (0, 1)]
+    if not all(known):
+        return None
+    train = F.col("target").isNotNull() & (~F.col("held") if both[False] else F.lit(True))
+    labelled = pages.where(train).withColumn("weight", F.lit(1.0))
+    models = {view: _fit(labelled, view, sum(known)) for view in VIEWS}
+
+    def judged(rows: DataFrame) -> DataFrame:
+        for view in VIEWS:
+            rows = models[view].transform(rows).withColumn(f"{view}_logit", vector_to_array(f"{view}_logit")[1])
+        return rows
+
+    for _ in range(rounds):
+        scored = judged(pages)
+        given = {view: F.when(F.col(f"{view}_logit") >= SURE_LOGIT, 1).when(F.col(f"{view}_logit") <= -SURE_LOGIT, 0) for view in VIEWS}
+        found = scored.where("target is null").agg(*(F.count_if(given[view] == c).alias(f"{view}{c}") for view in VIEWS for c in (0, 1))).first()
+        fitted = {}
+        for teacher, learner in (VIEWS, VIEWS[::-1]):
+            # However many pages the teacher is sure about, they weigh no more than the labelled ones of their kind.
+            share = [min(1.0, known[c] / max(1, found[f"{teacher}{c}"])) for c in (0, 1)]
+            total = sum(known) + sum(share[c] * found[f"{teacher}{c}"] for c in (0, 1))
+            lesson = scored.select(learner, F.when(train, F.col("target")).when(F.col("target").isNull(), given[teacher]).alias("target"),
+                                   F.when(train, 1.0).when(given[teacher] == 1, share[1]).otherwise(share[0]).alias("weight"))
+            fitted[learner] = _fit(lesson.where("target is not null"), learner, total)
+        models = fitted
+    chosen = F.col("target").isNotNull() & F.col("held") if both[True] else train
+    logits = [F.greatest(F.lit(-MOST_LOGIT), F.least(F.lit(MOST_LOGIT), F.col(f"{view}_logit"))) for view in VIEWS]
+    views = judged(pages.where(chosen)).select("target", F.lit(1.0).alias("weight"), array_to_vector(F.array(*logits)).alias("both"))
+    combined = _fit(views, "both", sum(counts.get((True, c), 0) for c in (0, 1)) if both[True] else sum(known), penalty=1.0)
+    return QualityModel(*(Logistic.of(m) for m in (models["content"], models["page"], combined)))
 
 
 def _page_columns(df: DataFrame) -> list:
@@ -140,39 +152,24 @@ def _page_columns(df: DataFrame) -> list:
             else F.lit(None).cast("string").alias(c) for c in PAGE_COLUMNS]
 
 
+def _page_views(batches):
+    """Id and both views of each page."""
+    for batch in batches:
+        made = [_views(*(value.as_py() for value in row)) for row in zip(*batch.columns[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([m[k] for m in made], pa.list_(pa.float32())) for k in (0, 1))],
+                                         names=["id", *VIEWS])
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", labelled_rows: int = LABELLED_ROWS,
-                unlabelled_rows: int = UNLABELLED_ROWS) -> QualityModel | None:
-    """Co-train on samples of at most about the given sizes; None without labels of both kinds."""
-    known = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.min(label_col).alias("label"))
-    n_labels, n_documents = known.count(), documents.count()
-    place = F.pmod(F.xxhash64(id_col, F.lit("quality")), F.lit(1_000_000))
-    chosen = known.where(place < int(1_000_000 * min(1, labelled_rows / max(1, n_labels))))
-    # Rows that might be labelled are drawn first, then those that have no label.
-    pool = documents.select(id_col, F.col(text_col).alias("text"), *_page_columns(documents)).where(F.col("text") != "")
-    with_label = pool.join(F.broadcast(chosen), id_col).drop(id_col)  # about ``labelled_rows`` ids at most
-    drawn = pool.where(place < int(1_000_000 * min(1, unlabelled_rows / max(1, n_documents))))
-    without = drawn.join(known.select(id_col), id_col, "left_anti").drop(id_col).withColumn("label", F.lit(None).cast("int"))
-
-    def views(batches):
-        for batch in batches:
-            rows = batch.to_pylist()
-            made = [_views(r["text"], r["lang"], r["source"]) for r in rows]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([r["label"] for r in rows], pa.int32()), pa.array([a.tobytes() for a, _ in made], pa.binary()),
-                pa.array([b.tobytes() for _, b in made], pa.binary())], names=["label", "content", "page"])
-
-    rows = (with_label.withColumn("label", F.col("label").cast("int")).unionByName(without)
-            .mapInArrow(views, "label int, content binary, page binary").toPandas())
-    # Sorted, so that the model does not depend on the order in which tasks finish.
-    rows = rows.sort_values(["content", "page", "label"], ignore_index=True)
-    content, page = (np.frombuffer(b"".join(rows[c]), np.float32).reshape(len(rows), -1) if len(rows) else None
-                     for c in ("content", "page"))
-    labelled = rows["label"].notna().to_numpy()
-    target = (rows["label"][labelled].to_numpy() > 0).astype(int)
-    if len(set(target)) < 2:
-        return None
-    return co_train((content[labelled], page[labelled]), target, (content[~labelled], page[~labelled]))
+                label_col: str = "quality") -> QualityModel | None:
+    """Co-train on all documents; None without labels of both kinds."""
+    known = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+             .agg((F.min(label_col) > 0).cast("int").alias("target")))
+    pages = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *_page_columns(documents)).where("text <> ''")
+    views = pages.mapInArrow(_page_views, f"id {documents.schema[id_col].dataType.simpleString()}, content array<float>, page array<float>")
+    held = F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(4)) == 0
+    stored = Staging(documents.sparkSession, "quality").store(views.join(known, "id", "left").select("target", held.alias("held"), *VIEWS))
+    return co_train(stored.select("target", "held", *(array_to_vector(view).alias(view) for view in VIEWS)))
 
 
 def score_quality(df: DataFrame, model: QualityModel | None, text_col: str = "text", keep_text: bool = False) -> DataFrame:
