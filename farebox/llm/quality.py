@@ -9,30 +9,32 @@ pages that it is surest about, and the other one trains on those labels too.
 Pages kept out of training calibrate the two scores and weigh them against each
 other, which gives one probability per document.
 
-Every document takes part in fitting: its views are worked out once and stored, and
-Spark sums over them in each round. Pages get their labels anew in every round, as
-both classifiers learn. Null and empty texts get the lowest score.
+Labelled pages are sampled by a hash of the id when there are very many. All other
+pages take part in fitting: their views are worked out once and stored, and tasks sum
+over them in each round. They get their labels anew every time, as both classifiers
+learn. Null and empty texts get the lowest score.
 Without labels of both kinds every other document scores one half and is kept.
 """
 
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from farebox.llm.staging import Staging
 from farebox.sources.tables import read_table
 
+LABELLED_ROWS = 6_000
 ROUNDS = 3
-SURE_LOGIT = 3.5          # log odds from which a classifier labels a page for the other: a probability of 0.97
-MOST_LOGIT = 8.0          # log odds beyond this count no further when the two scores are combined
+STEPS = 3                 # fitting steps per round, each of which reads all unlabelled pages
+SURE = 3.5                # log odds from which a classifier labels a page for the other: a probability of 0.97
+TRUST = 0.1               # most that such labels weigh together, against the labelled pages of their kind
+MOST_SPREAD = 8.0         # standard deviations
 KEEP_FROM = 0.3
 BUCKETS = 256
 SOURCES, LANGUAGES = 16, 8
@@ -79,16 +81,41 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Logistic:
-    """Weights of a fitted logistic regression."""
+    """Logistic regression on standardised columns; the last weight is the bias."""
+    mean: np.ndarray
+    scale: np.ndarray
     weights: np.ndarray
-    bias: float
+    penalty: float
 
     @classmethod
-    def of(cls, fitted: LogisticRegressionModel) -> "Logistic":
-        return cls(fitted.coefficients.toArray(), fitted.intercept)
+    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 10.0, steps: int = 40) -> "Logistic":
+        model = cls(x.mean(0), x.std(0) + 1e-4, np.zeros(x.shape[1] + 1), penalty)
+        for _ in range(steps):
+            model = model.stepped(model.sums(x, y))
+        return model
+
+    def columns(self, x: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.clip((x - self.mean) / self.scale, -MOST_SPREAD, MOST_SPREAD), np.ones(len(x))]).astype(np.float64)
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return x @ self.weights + self.bias
+        return self.columns(x) @ self.weights
+
+    def sums(self, x: np.ndarray, y: np.ndarray | int) -> np.ndarray:
+        """A bound on the curvature and, as the last row, the gradient of the rows given.
+
+        With this bound no step overshoots, also where a row's label contradicts its score.
+        """
+        z = self.columns(x)
+        logit = z @ self.weights
+        size = np.maximum(np.abs(logit), 1e-6)
+        return np.vstack([(z * (np.tanh(size / 2) / (2 * size))[:, None]).T @ z, z.T @ (_sigmoid(logit) - y)])
+
+    def stepped(self, sums: np.ndarray) -> "Logistic":
+        """The model after one step down."""
+        ridge = np.full(len(self.weights), self.penalty)
+        ridge[-1] = 1e-3
+        step = np.linalg.solve(sums[:-1] + np.diag(ridge), sums[-1] + ridge * self.weights)
+        return replace(self, weights=self.weights - step)
 
 
 @dataclass
@@ -99,52 +126,63 @@ class QualityModel:
 
     def score(self, content: np.ndarray, page: np.ndarray) -> np.ndarray:
         both = np.column_stack([self.content.logit(content), self.page.logit(page)])
-        return _sigmoid(self.combined.logit(np.clip(both, -MOST_LOGIT, MOST_LOGIT)))
+        return _sigmoid(self.combined.logit(np.clip(both, -8, 8)))
 
 
-def _fit(rows: DataFrame, view: str, total: float, penalty: float = 10.0) -> LogisticRegressionModel:
-    """Fit ``target`` by one view; ``total`` is the sum of the weights. Its logit lands in ``<view>_logit``."""
-    return LogisticRegression(featuresCol=view, labelCol="target", weightCol="weight", regParam=penalty / total, maxIter=30,
-                              rawPredictionCol=f"{view}_logit", probabilityCol="", predictionCol="").fit(rows)
+def _lessons(pages: DataFrame, teachers: list[Logistic], learners: list[Logistic]) -> list[list[tuple[int, np.ndarray]]]:
+    """For each learner and label: how many pages the other view's teacher is sure about, and their sums.
 
+    Each task adds up its own pages. The tasks' sums are added in about as many groups
+    as each group has members, so neither a group nor the caller holds many of them.
+    """
+    sizes = [(len(m.weights) + 1) * len(m.weights) for m in learners for _ in (0, 1)]
 
-def co_train(pages: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
+    def added(batches):
+        counts, sums = np.zeros(4), [np.zeros((len(m.weights) + 1, len(m.weights))) for m in learners for _ in (0, 1)]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            views = [batch.column(k).flatten().to_numpy().reshape(batch.num_rows, -1) for k in (0, 1)]
+            for k in (0, 1):
+                sure = teachers[1 - k].logit(views[1 - k])
+                for label, chosen in enumerate((sure <= -SURE, sure >= SURE)):
+                    counts[2 * k + label] += chosen.sum()
+                    sums[2 * k + label] += learners[k].sums(views[k][chosen], label)
+        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([counts, *map(np.ravel, sums)]).tobytes()], pa.binary())], names=["sums"])
+
+    def total(table: pa.Table) -> pa.Table:
+        return pa.table({"sums": pa.array([sum(np.frombuffer(s.as_py()) for s in table["sums"]).tobytes()], pa.binary())})
+
+    parts = pages.select(*VIEWS).mapInArrow(added, "sums binary")
+    groups = int(np.ceil(len(pages.inputFiles()) ** 0.5))
+    rows = parts.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups))).applyInArrow(total, "sums binary").collect()
+    flat = sum((np.frombuffer(r["sums"]) for r in rows), np.zeros(4 + sum(sizes)))
+    tables = np.split(flat[4:], np.cumsum(sizes)[:-1])
+    return [[(int(flat[2 * k + c]), tables[2 * k + c].reshape(-1, len(m.weights))) for c in (0, 1)] for k, m in enumerate(learners)]
+
+
+def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, unlabelled: DataFrame, rounds: int = ROUNDS) -> QualityModel:
     """Two classifiers that pass each other their surest labels, and their calibrated combination.
 
-    ``pages`` holds the vectors ``content`` and ``page``, ``target`` (0, 1 or null) and ``held`` (kept for calibration).
+    ``views`` and ``labels`` describe the labelled pages; ``unlabelled`` holds the views of all others.
     """
-    counts = {(r["held"], r["target"]): r["count"] for r in pages.where("target is not null").groupBy("held", "target").count().collect()}
-    both = {held: (held, 0) in counts and (held, 1) in counts for held in (False, True)}
-    known = [counts.get((False, c), 0) + (0 if both[False] else counts.get((True, c), 0)) for c in (0, 1)]
-    if not all(known):
-        return None
-    train = F.col("target").isNotNull() & (~F.col("held") if both[False] else F.lit(True))
-    labelled = pages.where(train).withColumn("weight", F.lit(1.0))
-    models = {view: _fit(labelled, view, sum(known)) for view in VIEWS}
-
-    def judged(rows: DataFrame) -> DataFrame:
-        for view in VIEWS:
-            rows = models[view].transform(rows).withColumn(f"{view}_logit", vector_to_array(f"{view}_logit")[1])
-        return rows
-
+    calibration = np.arange(len(labels)) % 4 == 0
+    train = ~calibration if len(set(labels[~calibration])) == 2 else np.ones(len(labels), bool)
+    x, y = [v[train] for v in views], labels[train]
+    known = np.bincount(y, minlength=2)
+    models = [Logistic.fit(v, y) for v in x]
     for _ in range(rounds):
-        scored = judged(pages)
-        given = {view: F.when(F.col(f"{view}_logit") >= SURE_LOGIT, 1).when(F.col(f"{view}_logit") <= -SURE_LOGIT, 0) for view in VIEWS}
-        found = scored.where("target is null").agg(*(F.count_if(given[view] == c).alias(f"{view}{c}") for view in VIEWS for c in (0, 1))).first()
-        fitted = {}
-        for teacher, learner in (VIEWS, VIEWS[::-1]):
-            # However many pages the teacher is sure about, they weigh no more than the labelled ones of their kind.
-            share = [min(1.0, known[c] / max(1, found[f"{teacher}{c}"])) for c in (0, 1)]
-            total = sum(known) + sum(share[c] * found[f"{teacher}{c}"] for c in (0, 1))
-            lesson = scored.select(learner, F.when(train, F.col("target")).when(F.col("target").isNull(), given[teacher]).alias("target"),
-                                   F.when(train, 1.0).when(given[teacher] == 1, share[1]).otherwise(share[0]).alias("weight"))
-            fitted[learner] = _fit(lesson.where("target is not null"), learner, total)
-        models = fitted
-    chosen = F.col("target").isNotNull() & F.col("held") if both[True] else train
-    logits = [F.greatest(F.lit(-MOST_LOGIT), F.least(F.lit(MOST_LOGIT), F.col(f"{view}_logit"))) for view in VIEWS]
-    views = judged(pages.where(chosen)).select("target", F.lit(1.0).alias("weight"), array_to_vector(F.array(*logits)).alias("both"))
-    combined = _fit(views, "both", sum(counts.get((True, c), 0) for c in (0, 1)) if both[True] else sum(known), penalty=1.0)
-    return QualityModel(*(Logistic.of(m) for m in (models["content"], models["page"], combined)))
+        teachers = models
+        for _ in range(STEPS):
+            stepped = []
+            for model, own, lessons in zip(models, x, _lessons(unlabelled, teachers, models)):
+                # However many pages the teacher is sure about, they weigh no more than this share of the labelled ones.
+                taught = sum(min(1.0, TRUST * known[c] / max(1, n)) * sums for c, (n, sums) in enumerate(lessons))
+                stepped.append(model.stepped(model.sums(own, y) + taught))
+            models = stepped
+    held = calibration if len(set(labels[calibration])) == 2 else train
+    logits = np.column_stack([m.logit(v[held]) for m, v in zip(models, views)])
+    return QualityModel(*models, Logistic.fit(np.clip(logits, -8, 8), labels[held], penalty=1.0))
 
 
 def _page_columns(df: DataFrame) -> list:
@@ -161,15 +199,21 @@ def _page_views(batches):
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality") -> QualityModel | None:
-    """Co-train on all documents; None without labels of both kinds."""
+                label_col: str = "quality", labelled_rows: int = LABELLED_ROWS) -> QualityModel | None:
+    """Co-train on about ``labelled_rows`` labelled pages at most and all unlabelled ones; None without labels of both kinds."""
     known = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
              .agg((F.min(label_col) > 0).cast("int").alias("target")))
     pages = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *_page_columns(documents)).where("text <> ''")
     views = pages.mapInArrow(_page_views, f"id {documents.schema[id_col].dataType.simpleString()}, content array<float>, page array<float>")
-    held = F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(4)) == 0
-    stored = Staging(documents.sparkSession, "quality").store(views.join(known, "id", "left").select("target", held.alias("held"), *VIEWS))
-    return co_train(stored.select("target", "held", *(array_to_vector(view).alias(view) for view in VIEWS)))
+    stored = Staging(documents.sparkSession, "quality").store(views.join(known, "id", "left"))
+    place = F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(1_000_000))
+    total = stored.where("target is not null").count()
+    rows = stored.where(F.col("target").isNotNull() & (place < int(1_000_000 * min(1, labelled_rows / max(1, total))))).toPandas()
+    if rows["target"].nunique() < 2:
+        return None
+    # In a fixed order, so that the model does not depend on which task finishes first.
+    rows = rows.iloc[np.lexsort((rows["target"], rows["content"].map(np.sum), rows["id"]))]
+    return co_train(tuple(np.stack(rows[view]) for view in VIEWS), rows["target"].to_numpy(int), stored.where("target is null"))
 
 
 def score_quality(df: DataFrame, model: QualityModel | None, text_col: str = "text", keep_text: bool = False) -> DataFrame:
