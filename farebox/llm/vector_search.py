@@ -11,13 +11,15 @@ further away than the neighbours found so far; the rest get their exact cosine.
 
 Large lists, and lists that many queries look into, are split into cells of bounded
 size. Null or zero vectors, and those with null or non-finite components, take no
-part, nor do vectors whose length is not the most common one. Rows that share an id
-count as one vector. Ties go to the smaller id.
+part. Vectors of different lengths are searched apart, each length with an index of
+its own. A query that finds too few vectors in its lists looks into all of them. Rows
+that share an id count as one vector. Ties go to the smaller id.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -140,12 +142,15 @@ def nearest_vectors(df: DataFrame, queries: DataFrame, neighbours: int = NEAREST
         return (one_row_per_vector(table, id_col, vector_col).where(usable(vector_col))
                 .select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")))
 
-    rows = staging.store(prepared(df))
-    widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").limit(1).collect()
-    if not widths:
-        return df.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    width, total = widths[0]["width"], widths[0]["count"]
-    rows = rows.where(F.size("vector") == width)
+    rows, asked = staging.store(prepared(df)), staging.store(prepared(queries))
+    totals = rows.groupBy(F.size("vector").alias("width")).count().orderBy("width").collect()  # a row per kind of embedding
+    found = [_nearest_of_one_length(*(t.where(F.size("vector") == width) for t in (rows, asked)), width, total, neighbours, staging)
+             for width, total in totals]
+    empty = df.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
+    return reduce(DataFrame.unionByName, found or [empty]).withColumnRenamed("id", id_col)
+
+
+def _nearest_of_one_length(rows: DataFrame, asked: DataFrame, width: int, total: int, neighbours: int, staging: Staging) -> DataFrame:
     drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1, SAMPLE_ROWS / total)))
     sample = np.array([r["vector"] for r in drawn.orderBy("id").collect()]).reshape(-1, width)
     if not len(sample):
@@ -160,23 +165,30 @@ def nearest_vectors(df: DataFrame, queries: DataFrame, neighbours: int = NEAREST
                                                  names=["id", "vector", "lists"])
         return run
 
-    kind = "id long, vector array<double>, lists array<int>"
-    placed = staging.store(rows.mapInArrow(listed(1), kind).select("id", "vector", F.col("lists")[0].alias("list")))
-    asked = prepared(queries).where(F.size("vector") == width)
-    asked = staging.store(asked.mapInArrow(listed(index.probes), kind)).select("id", "vector", F.explode("lists").alias("list"))
-
     def cells(table: DataFrame, size: int, name: str) -> DataFrame:
         return table.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
 
-    splits = F.broadcast(cells(placed, CELL_VECTORS, "v_cells").join(cells(asked, CELL_QUERIES, "q_cells"), "list"))  # one row per list
-    own_v, own_q = (F.pmod(F.xxhash64("id"), F.col(c)).cast("int") for c in ("v_cells", "q_cells"))
-    every_v, every_q = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("v_cells", "q_cells"))
-    left = placed.join(splits, "list").select("id", "vector", "list", own_v.alias("v"), every_q.alias("q"))
-    right = asked.join(splits, "list").select("id", "vector", "list", own_q.alias("q"), every_v.alias("v"))
-    found = (left.groupBy("list", "v", "q").cogroup(right.groupBy("list", "v", "q"))
-             .applyInArrow(_search_cell(index, neighbours), "query_id long, id long, score double"))
-    best = top_per_group(found, ["query_id"], [F.col("score").desc(), F.col("id")], neighbours, "rank")
-    return best.select("query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias(id_col), "score")
+    kind = "id long, vector array<double>, lists array<int>"
+    placed = staging.store(rows.mapInArrow(listed(1), kind).select("id", "vector", F.col("lists")[0].alias("list")))
+
+    def search(some: DataFrame, probes: int) -> DataFrame:
+        probed = staging.store(some.mapInArrow(listed(probes), kind)).select("id", "vector", F.explode("lists").alias("list"))
+        splits = F.broadcast(cells(placed, CELL_VECTORS, "v_cells").join(cells(probed, CELL_QUERIES, "q_cells"), "list"))  # one row per list
+        own_v, own_q = (F.pmod(F.xxhash64("id"), F.col(c)).cast("int") for c in ("v_cells", "q_cells"))
+        every_v, every_q = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("v_cells", "q_cells"))
+        left = placed.join(splits, "list").select("id", "vector", "list", own_v.alias("v"), every_q.alias("q"))
+        right = probed.join(splits, "list").select("id", "vector", "list", own_q.alias("q"), every_v.alias("v"))
+        found = (left.groupBy("list", "v", "q").cogroup(right.groupBy("list", "v", "q"))
+                 .applyInArrow(_search_cell(index, neighbours), "query_id long, id long, score double"))
+        best = top_per_group(found, ["query_id"], [F.col("score").desc(), F.col("id")], neighbours, "rank")
+        return staging.store(best.select("query_id", F.col("rank").cast("int").alias("rank"), "id", "score"))
+
+    best = search(asked, index.probes)
+    if index.probes == len(index.centres):
+        return best
+    full = best.where(F.col("rank") == min(neighbours, total - 1)).select("query_id")
+    short = asked.join(full, F.col("id") == F.col("query_id"), "left_anti")
+    return best if short.isEmpty() else best.join(full, "query_id", "left_semi").unionByName(search(short, len(index.centres)))
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
