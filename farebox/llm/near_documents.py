@@ -37,6 +37,7 @@ SMALLEST = 4              # shingles that make up a key
 BLOCK_SHINGLES = 1 << 18  # shingles of documents with one key that a task compares with each other
 # At 0.8 a pair shares a key with probability 0.41, and one of 16 keys with 0.9998.
 
+_ROW = "_near_documents_row"
 _WORD_BYTES = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 _MULTIPLIERS = np.random.default_rng(5).integers(1 << 62, size=ORDERS + SHINGLE_WORDS, dtype=np.uint64) * 2 + 1
 
@@ -211,43 +212,63 @@ def _links_of_the_rest(buckets: DataFrame, pivots: DataFrame, components: DataFr
 
 def document_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``class_id`` (the smallest id of its near-duplicates) for every row with an id."""
-    staging = Staging(documents.sparkSession, "near-documents")
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    if not _repeats(rows, "id"):
+        return _classes(rows).withColumnRenamed("id", id_col)
+    numbered = _numbered(rows, "id")
+    ids = numbered.select(F.col(_ROW).alias("row"), F.col("id").alias(id_col))
+    classes = _classes(numbered.select(F.col(_ROW).alias("id"), "text")).withColumnRenamed("id", "row")
+    firsts = ids.select(F.col("row").alias("class_row"), F.col(id_col).alias("first"))
+    return (classes.withColumnRenamed("class_id", "class_row").join(ids, "row").join(firsts, "class_row")
+            .select(id_col, F.col("first").alias("class_id")))
+
+
+def _numbered(rows: DataFrame, id_col: str) -> DataFrame:
+    """A stored copy of ``rows`` in which each has a number of its own, rising with the id."""
+    return Staging(rows.sparkSession, "numbered-documents").store(rows.orderBy(id_col).withColumn(_ROW, F.monotonically_increasing_id()))
+
+
+def _classes(rows: DataFrame) -> DataFrame:
+    """``id`` and ``class_id`` of documents with unique ids."""
+    staging = Staging(rows.sparkSession, "near-documents")
     sketches = staging.store(rows.mapInArrow(_sketches, "id long, mark_a long, mark_b long, keys array<long>, size long"))
     # Documents with equal words count as the one with the smallest id.
     same = sketches.groupBy("mark_a", "mark_b").agg(F.min(F.struct("id", "keys", "size")).alias("first"))
     same = staging.store(same.select("mark_a", "mark_b", "first.*"))
     buckets = staging.store(same.select("id", "size", F.posexplode("keys").alias("k", "key")))
-    texts = rows.groupBy("id").agg(F.first("text").alias("text")) if _repeats(sketches) else rows
 
     pivots = staging.store(buckets.groupBy("k", "key").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     pairs = buckets.join(pivots, ["k", "key"]).where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = staging.store(pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
-                          .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
+    links = staging.store(pairs.join(rows.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
+                          .join(rows.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
                           .select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long"))
     components = connected_components(links, staging)
-    rest = _links_of_the_rest(buckets, pivots, components, texts, staging)
+    rest = _links_of_the_rest(buckets, pivots, components, rows, staging)
     if not rest.isEmpty():
         components = connected_components(links.union(rest), staging)
     first = same.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "mark_a", "mark_b", F.coalesce("component", "id").alias("class_id"))
-    return sketches.join(first, ["mark_a", "mark_b"]).select(F.col("id").alias(id_col), "class_id")
+    return sketches.join(first, ["mark_a", "mark_b"]).select("id", "class_id")
 
 
-def _repeats(sketches: DataFrame) -> bool:
+def _repeats(rows: DataFrame, id_col: str) -> bool:
     """Whether any id stands on more than one row."""
-    return not sketches.groupBy("id").count().where("count > 1").isEmpty()
+    return not rows.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").isEmpty()
 
 
 def distinct_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each class, the one with the smallest id. Rows without an id stay."""
-    classes = document_classes(documents, id_col, text_col)
-    copies = classes.where(F.col(id_col) != F.col("class_id")).select(id_col)
-    kept = documents.join(copies, id_col, "left_anti")
-    if _repeats(classes.select(F.col(id_col).alias("id"))):
-        single = F.coalesce(F.col(id_col).cast("string"), F.uuid())
-        kept = kept.withColumn("_row", single).dropDuplicates(["_row"]).drop("_row")
-    return kept
+    """One document of each class, the one with the smallest id. Rows without an id stay.
+
+    Different texts that share an id are documents of their own; repeated rows count once.
+    """
+    if not _repeats(documents, id_col):
+        classes = document_classes(documents, id_col, text_col)
+        return documents.join(classes.where(F.col(id_col) != F.col("class_id")).select(id_col), id_col, "left_anti")
+    numbered = _numbered(documents.where(F.col(id_col).isNotNull()), id_col)
+    classes = _classes(numbered.select(F.col(_ROW).alias("id"), F.col(text_col).alias("text")))
+    copies = classes.where("id <> class_id").select(F.col("id").alias(_ROW))
+    kept = numbered.join(copies, _ROW, "left_anti").drop(_ROW).dropDuplicates([id_col, text_col])  # null texts are never alike
+    return kept.unionByName(documents.where(F.col(id_col).isNull()))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,19 @@ def test_near_documents_by_hand(spark):
     assert near_documents.document_classes(df.limit(0)).count() == 0
 
 
+def test_different_texts_that_share_an_id_stay(spark):
+    draw = random.Random(15)
+    one, two, three = (_text(draw) for _ in range(3))
+    rows = [(4, one), (4, two), (4, two), (2, one + " end"), (9, three), (9, None), (9, None), (None, one)]
+    df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, class_id string")
+    kept = near_documents.distinct_documents(df)
+    assert kept.columns == df.columns
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(
+        map(str, df.select("doc_id", "text").where(~F.col("doc_id").eqNullSafe(4) | (F.col("text") == two)).distinct().collect()))
+    classes = near_documents.document_classes(df).collect()
+    assert sorted(map(tuple, classes)) == [(2, 2), (4, 2), (4, 4), (4, 4), (9, 9), (9, 9), (9, 9)]
+
+
 @pytest.mark.parametrize("block", [near_documents.BLOCK_SHINGLES, 3000])
 def test_edited_copies_meet_their_original(spark, monkeypatch, block):
     monkeypatch.setattr(near_documents, "BLOCK_SHINGLES", block)
@@ -131,6 +144,17 @@ def test_vector_search_recall(spark):
     assert vector_search.nearest_vectors(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_each_vector_finds_five_of_its_own_length(spark):
+    draw = np.random.default_rng(3)
+    tight = [(i, [1.0, *(0.01 * draw.standard_normal(7)).tolist()]) for i in range(2000)]
+    stray = [(5000 + i, (-np.eye(8)[i]).tolist()) for i in range(3)]  # alone in their lists
+    short = [(6000 + i, draw.standard_normal(3).tolist()) for i in range(7)]
+    df = spark.createDataFrame([*tight, *stray, *short], "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(df, df.where("vec_id >= 5000")).toPandas()
+    assert got.groupby("query_id").size().to_dict() == {i: 5 for i, _ in [*stray, *short]}
+    assert (got[got.query_id >= 6000].vec_id >= 6000).all() and (got[got.query_id < 6000].vec_id < 6000).all()
+
+
 def test_maximal_passages():
     # Two words close together join, a far one stands alone.
     assert toxicity.maximal_passages([3, 5, 60], [2.0, 2.0, 2.0], 0.25) == [(3, 6, 3.75), (60, 61, 2.0)]
