@@ -4,38 +4,46 @@ Two classifiers look at different sides of a page. One sees what the text is mad
 of: frequencies of hashed three-byte sequences. The other sees what is known about
 the page: its source and language, its length and how its lines are laid out. Both
 start from the labelled pages. In each round, each classifier labels the unlabelled
-pages that it is surest about, and the other one trains on those labels too.
+pages that it is surest about, and the other one trains on those labels too. As most
+pages are good, a poor one is easily taken for good, so that label needs more certainty.
 
 Pages kept out of training calibrate the two scores and weigh them against each
 other, which gives one probability per document.
 
-Fitting uses bounded samples of labelled and unlabelled pages, chosen by a hash of
-the id; scoring covers every whole text. Null and empty texts get the lowest score.
+Labelled pages are sampled by a hash of the id when there are very many. All other
+pages take part in fitting: their views are worked out once and stored, and tasks sum
+over them in each round. They get their labels anew every time, as both classifiers
+learn. Null and empty texts get the lowest score.
 Without labels of both kinds every other document scores one half and is kept.
 """
 
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from farebox.llm.staging import Staging
 from farebox.sources.tables import read_table
 
 LABELLED_ROWS = 6_000
-UNLABELLED_ROWS = 4_000
 ROUNDS = 3
-SURE = 0.97               # probability from which a classifier labels a page for the other
-NEW_LABELS = 400          # pages of each kind that a classifier labels per round
+STEPS = 3                 # fitting steps per round, each of which reads all unlabelled pages
+SURE = (3.5, 7.0)         # log odds from which a classifier labels a page as poor, or as good, for the other
+TRUST = 0.1               # most that such labels weigh together, against the labelled pages of their kind
+MOST_SPREAD = 8.0         # standard deviations
+# These penalties gave the least log loss on labelled pages left out of fitting, at 250 and at 1,200 labels.
+VIEW_PENALTY, COMBINED_PENALTY = 1.0, 0.1
 KEEP_FROM = 0.3
 BUCKETS = 256
 SOURCES, LANGUAGES = 16, 8
 _LAYOUT = 8
 PAGE_COLUMNS = ("lang", "source")
+VIEWS = ("content", "page")
 
 
 def content_view(data: bytes) -> np.ndarray:
@@ -76,27 +84,41 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Logistic:
-    """Logistic regression on standardised columns."""
+    """Logistic regression on standardised columns; the last weight is the bias."""
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    bias: float
+    penalty: float
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 10.0, steps: int = 8) -> "Logistic":
-        mean, scale = x.mean(0), x.std(0) + 1e-4
-        z = np.column_stack([(x - mean) / scale, np.ones(len(x))]).astype(np.float64)
-        ridge = np.full(z.shape[1], penalty)
-        ridge[-1] = 1e-3
-        w = np.zeros(z.shape[1])
-        for _ in range(steps):  # Newton steps
-            p = _sigmoid(z @ w)
-            curve = (z * (p * (1 - p) + 1e-6)[:, None]).T @ z + np.diag(ridge)
-            w -= np.linalg.solve(curve, z.T @ (p - y) + ridge * w)
-        return cls(mean, scale, w[:-1], float(w[-1]))
+    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = VIEW_PENALTY, steps: int = 40) -> "Logistic":
+        model = cls(x.mean(0), x.std(0) + 1e-4, np.zeros(x.shape[1] + 1), penalty)
+        for _ in range(steps):
+            model = model.stepped(model.sums(x, y))
+        return model
+
+    def columns(self, x: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.clip((x - self.mean) / self.scale, -MOST_SPREAD, MOST_SPREAD), np.ones(len(x))]).astype(np.float64)
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return ((x - self.mean) / self.scale) @ self.weights + self.bias
+        return self.columns(x) @ self.weights
+
+    def sums(self, x: np.ndarray, y: np.ndarray | int) -> np.ndarray:
+        """A bound on the curvature and, as the last row, the gradient of the rows given.
+
+        With this bound no step overshoots, also where a row's label contradicts its score.
+        """
+        z = self.columns(x)
+        logit = z @ self.weights
+        size = np.maximum(np.abs(logit), 1e-6)
+        return np.vstack([(z * (np.tanh(size / 2) / (2 * size))[:, None]).T @ z, z.T @ (_sigmoid(logit) - y)])
+
+    def stepped(self, sums: np.ndarray) -> "Logistic":
+        """The model after one step down."""
+        ridge = np.full(len(self.weights), self.penalty)
+        ridge[-1] = 1e-3
+        step = np.linalg.solve(sums[:-1] + np.diag(ridge), sums[-1] + ridge * self.weights)
+        return replace(self, weights=self.weights - step)
 
 
 @dataclass
@@ -110,29 +132,60 @@ class QualityModel:
         return _sigmoid(self.combined.logit(np.clip(both, -8, 8)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, unlabelled: tuple[np.ndarray, np.ndarray],
-             rounds: int = ROUNDS) -> QualityModel:
-    """Two classifiers that pass each other their surest labels, and their calibrated combination."""
+def _lessons(pages: DataFrame, teachers: list[Logistic], learners: list[Logistic]) -> list[list[tuple[int, np.ndarray]]]:
+    """For each learner and label: how many pages the other view's teacher is sure about, and their sums.
+
+    Each task adds up its own pages. The tasks' sums are added in about as many groups
+    as each group has members, so neither a group nor the caller holds many of them.
+    """
+    sizes = [(len(m.weights) + 1) * len(m.weights) for m in learners for _ in (0, 1)]
+
+    def added(batches):
+        counts, sums = np.zeros(4), [np.zeros((len(m.weights) + 1, len(m.weights))) for m in learners for _ in (0, 1)]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            views = [batch.column(k).flatten().to_numpy().reshape(batch.num_rows, -1) for k in (0, 1)]
+            for k in (0, 1):
+                sure = teachers[1 - k].logit(views[1 - k])
+                for label, chosen in enumerate((sure <= -SURE[0], sure >= SURE[1])):
+                    counts[2 * k + label] += chosen.sum()
+                    sums[2 * k + label] += learners[k].sums(views[k][chosen], label)
+        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([counts, *map(np.ravel, sums)]).tobytes()], pa.binary())], names=["sums"])
+
+    def total(table: pa.Table) -> pa.Table:
+        return pa.table({"sums": pa.array([sum(np.frombuffer(s.as_py()) for s in table["sums"]).tobytes()], pa.binary())})
+
+    parts = pages.select(*VIEWS).mapInArrow(added, "sums binary")
+    groups = int(np.ceil(len(pages.inputFiles()) ** 0.5))
+    rows = parts.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups))).applyInArrow(total, "sums binary").collect()
+    flat = sum((np.frombuffer(r["sums"]) for r in rows), np.zeros(4 + sum(sizes)))
+    tables = np.split(flat[4:], np.cumsum(sizes)[:-1])
+    return [[(int(flat[2 * k + c]), tables[2 * k + c].reshape(-1, len(m.weights))) for c in (0, 1)] for k, m in enumerate(learners)]
+
+
+def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, unlabelled: DataFrame, rounds: int = ROUNDS) -> QualityModel:
+    """Two classifiers that pass each other their surest labels, and their calibrated combination.
+
+    ``views`` and ``labels`` describe the labelled pages; ``unlabelled`` holds the views of all others.
+    """
     calibration = np.arange(len(labels)) % 4 == 0
     train = ~calibration if len(set(labels[~calibration])) == 2 else np.ones(len(labels), bool)
-    x, y = [[v[train]] for v in views], [[labels[train]], [labels[train]]]
-    free = [np.ones(len(unlabelled[0]), bool) for _ in views]
-    models = []
-    for turn in range(rounds + 1):
-        models = [Logistic.fit(np.concatenate(x[k]), np.concatenate(y[k])) for k in (0, 1)]
-        if turn == rounds or not len(unlabelled[0]):
-            break
-        for teacher, learner in ((0, 1), (1, 0)):
-            sure = _sigmoid(models[teacher].logit(unlabelled[teacher]))
-            for label, certainty in ((1, sure), (0, 1 - sure)):
-                chosen = np.flatnonzero((certainty >= SURE) & free[learner])
-                chosen = chosen[np.argsort(-certainty[chosen], kind="stable")[:NEW_LABELS]]
-                free[learner][chosen] = False
-                x[learner].append(unlabelled[learner][chosen])
-                y[learner].append(np.full(len(chosen), label))
+    x, y = [v[train] for v in views], labels[train]
+    known = np.bincount(y, minlength=2)
+    models = [Logistic.fit(v, y) for v in x]
+    for _ in range(rounds):
+        teachers = models
+        for _ in range(STEPS):
+            stepped = []
+            for model, own, lessons in zip(models, x, _lessons(unlabelled, teachers, models)):
+                # However many pages the teacher is sure about, they weigh no more than this share of the labelled ones.
+                taught = sum(min(1.0, TRUST * known[c] / max(1, n)) * sums for c, (n, sums) in enumerate(lessons))
+                stepped.append(model.stepped(model.sums(own, y) + taught))
+            models = stepped
     held = calibration if len(set(labels[calibration])) == 2 else train
     logits = np.column_stack([m.logit(v[held]) for m, v in zip(models, views)])
-    return QualityModel(*models, Logistic.fit(np.clip(logits, -8, 8), labels[held], penalty=1.0))
+    return QualityModel(*models, Logistic.fit(np.clip(logits, -8, 8), labels[held], penalty=COMBINED_PENALTY))
 
 
 def _page_columns(df: DataFrame) -> list:
@@ -140,39 +193,30 @@ def _page_columns(df: DataFrame) -> list:
             else F.lit(None).cast("string").alias(c) for c in PAGE_COLUMNS]
 
 
+def _page_views(batches):
+    """Id and both views of each page."""
+    for batch in batches:
+        made = [_views(*(value.as_py() for value in row)) for row in zip(*batch.columns[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([m[k] for m in made], pa.list_(pa.float32())) for k in (0, 1))],
+                                         names=["id", *VIEWS])
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", labelled_rows: int = LABELLED_ROWS,
-                unlabelled_rows: int = UNLABELLED_ROWS) -> QualityModel | None:
-    """Co-train on samples of at most about the given sizes; None without labels of both kinds."""
-    known = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.min(label_col).alias("label"))
-    n_labels, n_documents = known.count(), documents.count()
-    place = F.pmod(F.xxhash64(id_col, F.lit("quality")), F.lit(1_000_000))
-    chosen = known.where(place < int(1_000_000 * min(1, labelled_rows / max(1, n_labels))))
-    # Rows that might be labelled are drawn first, then those that have no label.
-    pool = documents.select(id_col, F.col(text_col).alias("text"), *_page_columns(documents)).where(F.col("text") != "")
-    with_label = pool.join(F.broadcast(chosen), id_col).drop(id_col)  # about ``labelled_rows`` ids at most
-    drawn = pool.where(place < int(1_000_000 * min(1, unlabelled_rows / max(1, n_documents))))
-    without = drawn.join(known.select(id_col), id_col, "left_anti").drop(id_col).withColumn("label", F.lit(None).cast("int"))
-
-    def views(batches):
-        for batch in batches:
-            rows = batch.to_pylist()
-            made = [_views(r["text"], r["lang"], r["source"]) for r in rows]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([r["label"] for r in rows], pa.int32()), pa.array([a.tobytes() for a, _ in made], pa.binary()),
-                pa.array([b.tobytes() for _, b in made], pa.binary())], names=["label", "content", "page"])
-
-    rows = (with_label.withColumn("label", F.col("label").cast("int")).unionByName(without)
-            .mapInArrow(views, "label int, content binary, page binary").toPandas())
-    # Sorted, so that the model does not depend on the order in which tasks finish.
-    rows = rows.sort_values(["content", "page", "label"], ignore_index=True)
-    content, page = (np.frombuffer(b"".join(rows[c]), np.float32).reshape(len(rows), -1) if len(rows) else None
-                     for c in ("content", "page"))
-    labelled = rows["label"].notna().to_numpy()
-    target = (rows["label"][labelled].to_numpy() > 0).astype(int)
-    if len(set(target)) < 2:
+                label_col: str = "quality", labelled_rows: int = LABELLED_ROWS) -> QualityModel | None:
+    """Co-train on about ``labelled_rows`` labelled pages at most and all unlabelled ones; None without labels of both kinds."""
+    known = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+             .agg((F.min(label_col) > 0).cast("int").alias("target")))
+    pages = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *_page_columns(documents)).where("text <> ''")
+    views = pages.mapInArrow(_page_views, f"id {documents.schema[id_col].dataType.simpleString()}, content array<float>, page array<float>")
+    stored = Staging(documents.sparkSession, "quality").store(views.join(known, "id", "left"))
+    place = F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(1_000_000))
+    total = stored.where("target is not null").count()
+    rows = stored.where(F.col("target").isNotNull() & (place < int(1_000_000 * min(1, labelled_rows / max(1, total))))).toPandas()
+    if rows["target"].nunique() < 2:
         return None
-    return co_train((content[labelled], page[labelled]), target, (content[~labelled], page[~labelled]))
+    # In a fixed order, so that the model does not depend on which task finishes first.
+    rows = rows.iloc[np.lexsort((rows["target"], rows["content"].map(np.sum), rows["id"]))]
+    return co_train(tuple(np.stack(rows[view]) for view in VIEWS), rows["target"].to_numpy(int), stored.where("target is null"))
 
 
 def score_quality(df: DataFrame, model: QualityModel | None, text_col: str = "text", keep_text: bool = False) -> DataFrame:
