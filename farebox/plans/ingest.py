@@ -16,7 +16,8 @@ from farebox.functions.time_parts import month_list
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.ordinal import dense_ordinal
 from farebox.session import run_folder, table_folder
-from farebox.sinks.tables import read_back, replace_partitions, replace_table
+from farebox.sinks.tables import read_back, replace_partitions
+from farebox.sinks.versions import publish_table
 from farebox.sources import csv_lines
 from farebox.sources.tables import landed_files, taxi_zones, trip_file_lines
 
@@ -234,17 +235,13 @@ def ingest_trip_csv_replace(spark: SparkSession, root: str, month: str = "2019-0
     write_quarantine(csv_lines.bad_rows(parsed), f"{folder}/quarantine", [file_name])
     good = csv_lines.good_rows(parsed)
     indexed = dense_ordinal(good, "source_file", ["line_no"], "index")
-    replace_table(indexed.select("index", *[c for c, _ in cols]), path)
-    schema = _schema(cols, [StructField("index", _spark_type(schemas.LONG))])
-    return read_back(spark, path, schema)
+    return publish_table(indexed.select("index", *[c for c, _ in cols]), path)
 
 
 def ingest_zone_lookup(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Copy the zone lookup into a zone table, replacing it, with no index column."""
     path = table_path or table_folder(spark, "zone_lookup")
-    zones = taxi_zones(spark, root)
-    replace_table(zones, path)
-    return read_back(spark, path, zones.schema)
+    return publish_table(taxi_zones(spark, root), path)
 
 
 # ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests

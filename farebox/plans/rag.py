@@ -17,7 +17,7 @@ from farebox.retrieval.embedding import embed
 from farebox.retrieval.prompts import grounded_prompts
 from farebox.retrieval.search import top_k_similar
 from farebox.session import table_folder
-from farebox.sinks.tables import replace_table
+from farebox.sinks.versions import publish_table
 from farebox.sources.tables import read_table
 
 
@@ -29,9 +29,7 @@ def note_vectors(spark: SparkSession, root: str) -> DataFrame:
 def release_notes_embed(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Embed every release note into the vector store, replacing the store."""
     path = store_path or table_folder(spark, "release_note_vectors")
-    vectors = note_vectors(spark, root)
-    replace_table(vectors, path)
-    return spark.read.schema(vectors.schema).parquet(path)
+    return publish_table(note_vectors(spark, root), path)
 
 
 def rag_retrieve_top_k(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

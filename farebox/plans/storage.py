@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StructField
 
 from farebox.functions.time_parts import in_days
-from farebox.session import run_folder
+from farebox.session import run_folder, table_folder
 from farebox.sinks.tables import (read_back, read_jdbc, replace_partitions, replace_table, safe_name,
                                   write_jdbc)
+from farebox.sinks.versions import publish_table
 from farebox.sources.tables import table_path, yellow_trips
 
 log = logging.getLogger(__name__)
@@ -30,10 +31,9 @@ def external_to_native_trips(spark: SparkSession, root: str, external: str = "ye
     """Register the yellow files as an external table, copy it to a native one, compare counts."""
     spark.sql(f"DROP TABLE IF EXISTS {safe_name(external)}")
     spark.catalog.createTable(safe_name(external), path=table_path(root, "yellow_trips"), source="parquet")
-    native_path = f"{run_folder(spark, 'native_tables')}/{safe_name(native)}"
+    copy = publish_table(spark.table(safe_name(external)), table_folder(spark, safe_name(native)))
     spark.sql(f"DROP TABLE IF EXISTS {safe_name(native)}")
-    (spark.table(safe_name(external)).write.mode("overwrite").format("parquet")
-          .option("path", native_path).saveAsTable(safe_name(native)))
+    spark.catalog.createTable(safe_name(native), path=copy.inputFiles()[0].rpartition("/")[0], source="parquet")
     counts = {}
     for name in (external, native):
         row = spark.table(safe_name(name)).agg(F.count(F.lit(1)).alias("rows"),

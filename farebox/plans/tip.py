@@ -26,6 +26,7 @@ from farebox.models.linear import LinearModel, fit_linear, load_if_saved, load_m
 from farebox.operators.quantiles import exact_median
 from farebox.session import run_folder, table_folder
 from farebox.sinks.tables import replace_table
+from farebox.sinks.versions import publish_table
 from farebox.sources.payloads import explode_records, number, unreadable
 from farebox.sources.tables import read_table, yellow_trips
 
@@ -55,9 +56,7 @@ def training_rows(spark: SparkSession, root: str, start: str = "2019-02-01 00:00
 def tip_training_table(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Build the training table and store it under its own name, replacing it."""
     path = table_path or table_folder(spark, "tip_training_table")
-    rows = training_rows(spark, root)
-    replace_table(rows, path)
-    table = spark.read.schema(rows.schema).parquet(path)
+    table = publish_table(training_rows(spark, root), path)
     table.createOrReplaceTempView("tip_training_table")
     return table
 

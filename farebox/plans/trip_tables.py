@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farebox.operators.joins import attach_zone
 from farebox.session import table_folder
-from farebox.sinks.tables import read_back, replace_table
+from farebox.sinks.versions import publish_table
 from farebox.sources.tables import green_trips, taxi_zones, yellow_trips
 
 # These columns together identify a trip, whichever file it came in.
@@ -39,9 +39,7 @@ def corrected_trip_table(spark: SparkSession, root: str, table_path: str | None
     Rows of the latest file that differ, such as a fare and its refund, all stay.
     """
     path = table_path or table_folder(spark, "corrected_yellow_trips")
-    rows = latest_versions(yellow_trips(spark, root))
-    replace_table(rows, path)
-    return read_back(spark, path, rows.schema)
+    return publish_table(latest_versions(yellow_trips(spark, root)), path)
 
 
 def _whole(name: str) -> Column:
@@ -74,8 +72,7 @@ def combined_trip_table(spark: SparkSession, root: str, table_path: str | None =
         trips = attach_zone(trips, zones, zone_id, {"Borough": f"{end}_borough", "Zone": f"{end}_zone"}, "left")
     stored = trips.withColumn("pickup_date", F.to_date("pickup_datetime"))
     laid_out = stored.repartitionByRange("pickup_date", "pickup_datetime", "PULocationID", "DOLocationID")
-    replace_table(laid_out.sortWithinPartitions("pickup_date"), path, ["pickup_date"])
-    return read_back(spark, path, stored.schema).select(*trips.columns)
+    return publish_table(laid_out.sortWithinPartitions("pickup_date"), path, ["pickup_date"]).select(*trips.columns)
 
 
 # ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests
