@@ -12,7 +12,7 @@ import inspect
 from collections.abc import Callable
 
 MODULES = ("reports", "trip_keys", "ingest", "loads", "audits", "storage", "tip", "payloads", "rag",
-           "trip_tables", "demand")
+           "trip_tables", "trip_history", "compaction", "demand")
 
 
 def jobs() -> dict[str, Callable]:
