@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from farebox.session import run_folder
 from farebox.sources.payloads import explode_records, field_or_default, json_object, unreadable
@@ -87,6 +87,38 @@ def product_records_inferred(spark: SparkSession, root: str, json_path: str | No
     return rows.select("payload_id", F.col("position").cast("int").alias("position"), "product.*")
 
 
+def _versions(sightings: DataFrame, keys: list[str]) -> DataFrame:
+    """Successive sightings with one brand and price as one row; ``version`` counts them within ``keys``."""
+    order = Window.partitionBy(*keys).orderBy("seen")
+    same = (F.lag("seen").over(order).isNotNull() & F.col("brand").eqNullSafe(F.lag("brand").over(order))
+            & F.col("price").eqNullSafe(F.lag("price").over(order)))
+    numbered = sightings.withColumn("same", same).withColumn("version", F.sum(F.when(F.col("same"), 0).otherwise(1)).over(order))
+    return numbered.groupBy(*keys, "version", "brand", "price").agg(
+        F.min("seen").alias("seen"), F.sum("sightings").alias("sightings"))
+
+
+def product_price_history(spark: SparkSession, root: str, default_brand: str = "N/A") -> DataFrame:
+    """Every brand and price that a product was listed with, and from when until when.
+
+    Products are told apart by their id; those whose id is not a JSON integer are left out. A
+    price that returns after a change is a new version. Each day's sightings of a product are
+    merged first, so that one seen in very many payloads is not sorted by a single task.
+    """
+    payloads = read_table(spark, root, "product_payloads")
+    elements = F.expr("try_variant_get(try_parse_json(body), '$.products', 'array<variant>')")
+    ids = F.transform(elements, lambda e: F.try_variant_get(e, "$.id", "variant"))
+    records = explode_records(payloads.withColumn("ids", ids), "body", "products", ["payload_id", "fetched_at", "ids"])
+    product = F.get("ids", F.col("position"))
+    sightings = records.where(F.schema_of_variant(product) == "BIGINT").select(
+        F.try_variant_get(product, "$", "bigint").alias("product_id"), F.to_date("fetched_at").alias("day"),
+        field_or_default(F.col("record"), "brand", default_brand).alias("brand"), F.col("record")["price"].try_cast("double").alias("price"),
+        F.struct("fetched_at", "payload_id", "position").alias("seen"), F.lit(1).cast("long").alias("sightings"))
+    history = _versions(_versions(sightings, ["product_id", "day"]).drop("version"), ["product_id"])
+    start = F.col("seen.fetched_at")
+    return history.select("product_id", F.col("version").cast("int").alias("version"), "brand", "price", start.alias("valid_from"),
+                          F.lead(start).over(Window.partitionBy("product_id").orderBy("version")).alias("valid_to"), "sightings")
+
+
 def registry_pull_counts(spark: SparkSession, root: str) -> DataFrame:
     """Each stored registry response's pull count, or ``'Not available'``."""
     return pull_counts(read_table(spark, root, "registry_payloads"))
@@ -127,6 +159,24 @@ SELECT payload_id, CAST(position AS INTEGER) AS position,
 FROM items
 """
 
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH records AS ({PRODUCT_RECORDS_SQL}),
+seen AS (
+  SELECT r.*, p.fetched_at, json_extract(p.body, '$.products[' || r.position || '].id') AS id
+  FROM records r JOIN product_payloads p USING (payload_id)),
+sightings AS (
+  SELECT CAST(id AS BIGINT) AS product_id, *, row_number() OVER (PARTITION BY CAST(id AS BIGINT) ORDER BY fetched_at, payload_id, position) AS n
+  FROM seen WHERE json_type(id) IN ('BIGINT', 'UBIGINT')),
+changes AS (
+  SELECT s.*, CASE WHEN b.n IS NOT NULL AND s.brand IS NOT DISTINCT FROM b.brand AND s.price IS NOT DISTINCT FROM b.price
+                   THEN 0 ELSE 1 END AS changed
+  FROM sightings s LEFT JOIN sightings b ON b.product_id = s.product_id AND b.n = s.n - 1),
+numbered AS (SELECT *, sum(changed) OVER (PARTITION BY product_id ORDER BY n) AS version FROM changes)
+SELECT product_id, CAST(version AS INTEGER) AS version, brand, price,
+       min(fetched_at) AS valid_from, lead(min(fetched_at)) OVER (PARTITION BY product_id ORDER BY version) AS valid_to, count(*) AS sightings
+FROM numbered GROUP BY product_id, version, brand, price
+"""
+
 PRODUCT_BRAND_PRICES_SQL = f"""
 SELECT brand, CAST(round(sum(CAST(price AS DECIMAL(38,9))) / count(price), 2) AS DOUBLE) AS avg_price
 FROM ({PRODUCT_RECORDS_SQL}) GROUP BY brand ORDER BY avg_price DESC NULLS LAST

@@ -81,3 +81,16 @@ def test_text_around_an_object_makes_a_body_invalid(spark):
     lists = [b.replace('"pull_count": 5', '"products": [{"price": 5}]') for b in bodies[:7]]
     df = spark.createDataFrame(list(enumerate(lists)), "payload_id bigint, body string")
     assert [(r["payload_id"], r["price"]) for r in product_rows(df).collect()] == [(0, 5.0)]
+
+
+def test_price_history_by_hand(spark, tmp_path):
+    # Bodies made up for this test.
+    bodies = ['{"id": 1, "brand": "A", "price": 5}, {"id": "1", "price": 9}, {"id": 1.5, "price": 9}, {"price": 9}',
+              '{"id": 1, "brand": "A", "price": 5.0}', '{"id": 1, "brand": "A", "price": 6}, {"id": null}', '{"id": 1, "brand": "A", "price": 5}']
+    rows = [(n, f'{{"products": [{body}]}}', f"2024-01-0{1 + n // 2} 0{n}:00:00") for n, body in enumerate(bodies)]
+    rows += [(9, '{"products": [{"id": 1', "2024-01-09 00:00:00"), (10, None, "2024-01-09 00:00:00")]
+    table = spark.createDataFrame(rows, "payload_id long, body string, at string").selectExpr("payload_id", "CAST(at AS timestamp_ntz) AS fetched_at", "body")
+    table.write.parquet(f"{tmp_path}/product_payloads.parquet")
+    got = payloads.product_price_history(spark, str(tmp_path)).orderBy("version").collect()
+    assert [(r["product_id"], r["version"], r["price"], r["valid_from"].hour, r["valid_to"] and r["valid_to"].hour, r["sightings"]) for r in got] == [
+        (1, 1, 5.0, 0, 2, 2), (1, 2, 6.0, 2, 3, 1), (1, 3, 5.0, 3, None, 1)]
