@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from farebox.plans.payloads import NOT_AVAILABLE, product_rows, pull_counts
+from farebox.plans.payloads import NOT_AVAILABLE, product_price_history, product_rows, pull_counts
 
 # Made-up product listing responses: absent, null, upper-case and padded brands,
 # integer and missing prices, an empty list, a cut-off body and a missing array.
@@ -91,6 +91,6 @@ def test_price_history_by_hand(spark, tmp_path):
     rows += [(9, '{"products": [{"id": 1', "2024-01-09 00:00:00"), (10, None, "2024-01-09 00:00:00")]
     table = spark.createDataFrame(rows, "payload_id long, body string, at string").selectExpr("payload_id", "CAST(at AS timestamp_ntz) AS fetched_at", "body")
     table.write.parquet(f"{tmp_path}/product_payloads.parquet")
-    got = payloads.product_price_history(spark, str(tmp_path)).orderBy("version").collect()
+    got = product_price_history(spark, str(tmp_path)).orderBy("version").collect()
     assert [(r["product_id"], r["version"], r["price"], r["valid_from"].hour, r["valid_to"] and r["valid_to"].hour, r["sightings"]) for r in got] == [
         (1, 1, 5.0, 0, 2, 2), (1, 2, 6.0, 2, 3, 1), (1, 3, 5.0, 3, None, 1)]
