@@ -20,7 +20,7 @@ from farebox.operators.topk import top_per_group
 
 BATCH_SIZE = 4_096
 DOCUMENTS = 16_384
-BLOCK_CELLS = 4_000_000
+BLOCK_CELLS = 250_000
 HITS = pa.schema([("question_id", pa.int64()), ("note_id", pa.int64()), ("score", pa.float64()), ("_rounded", pa.float64())])
 
 
@@ -32,25 +32,30 @@ def _vectors(table: pa.Table) -> np.ndarray:
 def _cell_top_k(k: int, block_cells: int):
     """The best ``k`` documents of a cell for each of its questions.
 
-    Documents are scored in blocks of at most ``block_cells`` scores; one
-    vectorized sort per block keeps the best so far.
+    Documents are widened to doubles and scored in blocks of at most ``block_cells`` scores.
+    Only scores that reach a question's ``k`` best so far are sorted, so a task holds
+    little more than its cell's vectors.
     """
     def run(questions: pa.Table, docs: pa.Table) -> pa.Table:
         if not questions.num_rows or not docs.num_rows:
             return HITS.empty_table()
         q_ids, q_mat = questions["question_id"].to_numpy(), _vectors(questions)
-        ids_all, docs_all = docs["note_id"].to_numpy(), _vectors(docs)
         block = max(1, block_cells // len(q_ids))
-        best_ids = np.empty((0, len(q_ids)), dtype=np.int64)
-        best_scores = np.empty((0, len(q_ids)))
-        for start in range(0, len(ids_all), block):
-            scores = docs_all[start:start + block] @ q_mat.T          # documents x questions
-            ids = np.broadcast_to(ids_all[start:start + block, None], scores.shape)
-            scores, ids = np.concatenate([best_scores, scores]), np.concatenate([best_ids, ids])
-            order = np.lexsort((ids, -np.round(scores, 6)), axis=0)[:k]
-            best_scores, best_ids = np.take_along_axis(scores, order, axis=0), np.take_along_axis(ids, order, axis=0)
-        return pa.table([np.tile(q_ids, len(best_ids)), best_ids.reshape(-1), best_scores.reshape(-1),
-                         np.round(best_scores, 6).reshape(-1)], schema=HITS)
+        least = np.full(len(q_ids), -np.inf)                         # the k-th best rounded score so far
+        asked, ids, best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for start in range(0, docs.num_rows, block):
+            part = docs.slice(start, block)
+            scores = _vectors(part) @ q_mat.T                        # documents x questions
+            row, question = np.nonzero(~(np.round(scores, 6) < least))
+            asked = np.concatenate([asked, question])
+            ids = np.concatenate([ids, part["note_id"].to_numpy()[row]])
+            best = np.concatenate([best, scores[row, question]])
+            order = np.lexsort((ids, -np.round(best, 6), asked))
+            rank = np.arange(len(order)) - np.searchsorted(asked[order], asked[order])
+            order, rank = order[rank < k], rank[rank < k]
+            asked, ids, best = asked[order], ids[order], best[order]
+            least[asked[rank == k - 1]] = np.round(best[rank == k - 1], 6)
+        return pa.table([q_ids[asked], ids, best, np.round(best, 6)], schema=HITS)
     return run
 
 

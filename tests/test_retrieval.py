@@ -2,15 +2,17 @@
 
 import hashlib
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
 from farebox.plans import rag
 from farebox.retrieval.embedding import embed
 from farebox.retrieval.prompts import grounded_prompts
-from farebox.retrieval.search import top_k_similar
+from farebox.retrieval.search import BATCH_SIZE, BLOCK_CELLS, _cell_top_k, top_k_similar
 
 TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 
@@ -103,3 +105,21 @@ def test_tied_scores_rank_the_smaller_id_first(spark):
     questions = spark.createDataFrame([(1, "trigger flow?")], "question_id bigint, prompt string")
     hits = top_k_similar(embed(questions, "question_id", "prompt"), embed(notes, "note_id", "body"), 3)
     assert [r["note_id"] for r in hits.orderBy("rank").collect()] == [3, 7, 5]
+
+
+def _random_vectors(rows, id_col, seed):
+    """Made-up unit vectors for the test."""
+    vectors = np.random.default_rng(seed).random((rows, 256), dtype=np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    offsets = np.arange(rows + 1, dtype=np.int32) * 256
+    return pa.table({id_col: np.arange(rows), "embedding": pa.ListArray.from_arrays(offsets, vectors.reshape(-1))})
+
+
+def test_a_full_cell_is_searched_in_little_memory():
+    questions, notes = _random_vectors(BATCH_SIZE, "question_id", 1), _random_vectors(3_000, "note_id", 2)
+    tracemalloc.start()
+    hits = _cell_top_k(3, BLOCK_CELLS)(questions, notes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert hits.num_rows == 3 * BATCH_SIZE
+    assert peak < 50_000_000
