@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 # Takes the requests and the questions in them; returns one answer per request.
@@ -55,18 +55,25 @@ def _ask(generate: Generate, requests: list, questions: list) -> list[tuple[str
         return [_ask(generate, [r], [q])[0] for r, q in zip(requests, questions)]
 
 
+def _answers(batches: Iterator[pa.RecordBatch], make_generate: Callable[[], Generate],
+             batch_size: int) -> Iterator[pa.RecordBatch]:
+    """Answer the requests of one task.
+
+    Only the texts of ``batch_size`` requests at a time become Python strings, as retrieved
+    notes can be long.
+    """
+    generate = make_generate()
+    for batch in batches:
+        found = []
+        for start in range(0, batch.num_rows, batch_size):
+            part = batch.slice(start, batch_size)
+            found += _ask(generate, part["request"].to_pylist(), part["prompt"].to_pylist())
+        yield pa.RecordBatch.from_arrays(
+            [batch["question_id"], batch["with_context"], pa.array([a for a, _ in found], pa.string()),
+             pa.array([e for _, e in found], pa.string())], ["question_id", "with_context", "answer", "error"])
+
+
 def batch_complete(prompts: DataFrame, make_generate: Callable[[], Generate] = digest_model,
                    batch_size: int = 16) -> DataFrame:
     """Answer every grounded prompt (``question_id, system_message, context, prompt``) twice."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        generate = make_generate()
-        for frame in batches:
-            found = []
-            texts = frame[["request", "prompt"]].astype(object).where(frame[["request", "prompt"]].notna(), None)
-            for start in range(0, len(frame), batch_size):
-                part = texts.iloc[start:start + batch_size]
-                found += _ask(generate, part["request"].tolist(), part["prompt"].tolist())
-            yield frame[["question_id", "with_context"]].assign(
-                answer=[a for a, _ in found], error=[e for _, e in found])
-
-    return requests_of(prompts).mapInPandas(run, OUTPUT_SCHEMA)
+    return requests_of(prompts).mapInArrow(lambda batches: _answers(batches, make_generate, batch_size), OUTPUT_SCHEMA)

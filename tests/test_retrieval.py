@@ -123,3 +123,17 @@ def test_a_full_cell_is_searched_in_little_memory():
     tracemalloc.stop()
     assert hits.num_rows == 3 * BATCH_SIZE
     assert peak < 50_000_000
+
+
+def test_long_requests_are_unpacked_one_batch_at_a_time():
+    # Made-up requests of 20,000 characters each.
+    from farebox.retrieval.completion import _answers, digest_model
+    rows = 2_000
+    batch = pa.RecordBatch.from_pydict({"question_id": list(range(rows)), "with_context": [True] * rows,
+                                        "prompt": ["Why?"] * rows, "request": ["flow " * 4_000] * rows})
+    tracemalloc.start()
+    answers = [r for part in _answers(iter([batch]), digest_model, 16) for r in part["answer"].to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert answers == [hashlib.md5(b"flow " * 4_000).hexdigest()] * rows
+    assert peak < 5_000_000
