@@ -34,14 +34,21 @@ def fingerprint_disagreements(spark: SparkSession, root: str) -> DataFrame:
     """Five-field keys under which rows carry more than one seven-field key.
 
     These are trips re-sent with another fare or distance: the warehouse merge
-    keeps only the first, the row merge keeps both. Distinct counts are planned
-    as a two-level aggregation, so a key shared by many rows is collapsed
-    map-side before any shuffle.
+    keeps only the first, the row merge keeps both. Rows that share the five fields
+    can only differ in the other key if their fares or distances differ, so a first
+    grouping on the smallest and largest of both leaves few keys to compare. Distinct
+    counts are planned as a two-level aggregation, so a key shared by many rows is
+    collapsed map-side before any shuffle.
     """
     t = yellow_trips(spark, root)
     cols = key_fields("yellow")
-    keyed = t.select(fingerprint_binary(t, cols[:5]).alias("k5"),
-                     fingerprint_hex(t, cols).alias("k7"), "source_file")
+    keyed = t.select(fingerprint_binary(t, cols[:5]).alias("k5"), "fare_amount", "trip_distance",
+                     F.unhex(fingerprint_hex(t, cols)).alias("k7"), "source_file")
+    differs = F.lit(False)
+    for c in cols[5:]:
+        differs = differs | (F.min(c) != F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1)
+    varied = keyed.groupBy("k5").agg(differs.alias("differs")).where("differs").select("k5")
+    keyed = keyed.select("k5", "k7", "source_file").join(varied, "k5", "left_semi")
     per_key = keyed.groupBy("k5").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.countDistinct("k7").alias("hex_key_count"),

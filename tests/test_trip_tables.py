@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from farebox.plans import demand, tip, trip_tables
+from farebox.plans import audits, demand, tip, trip_history, trip_keys, trip_tables
+from farebox.schemas import YELLOW_COLUMNS
 from farebox.sources.tables import yellow_trips
 
 
@@ -41,3 +42,27 @@ def test_tuned_model_is_kept_and_as_good_as_the_plain_fit(spark, sf001):
 
     assert len(tuned) == len(plain) and tuned.predicted_tip_amount.notna().all()
     assert error(tuned) <= 1.01 * error(plain)
+
+
+def _stored_trips(spark, folder, rows):
+    """A made-up yellow trip table of ``(file, minute, fare)`` rows; other columns are null or fixed."""
+    typed = {"tpep_pickup_datetime": "timestamp_ntz", "tpep_dropoff_datetime": "timestamp_ntz", "store_and_fwd_flag": "string"}
+    whole = ("VendorID", "passenger_count", "RatecodeID", "PULocationID", "DOLocationID", "payment_type")
+    made = spark.createDataFrame(rows, "source_file string, minute int, fare_amount double")
+    time = F.make_timestamp_ntz(F.lit(2019), F.lit(1), F.lit(1), F.lit(10), "minute", F.lit(0))
+    columns = [F.col(c) if c == "fare_amount" else time.alias(c) if c.endswith("_datetime")
+               else F.lit(None).cast(typed.get(c, "bigint" if c in whole else "double")).alias(c) for c in YELLOW_COLUMNS]
+    made.select(*columns, "source_file").write.parquet(f"{folder}/yellow_trips.parquet")
+    return str(folder)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_trips_with_other_fares_are_compared_by_both_keys(spark, tmp_path):
+    rows = [("a", 1, 5.0), ("a", 1, 5.0), ("b", 1, 6.0), ("a", 2, 7.0), ("b", 2, 7.0), ("a", 3, None), ("a", 3, 1.0),
+            ("a", 4, 0.0), ("a", 4, -0.0), ("a", 5, None), ("b", 5, None)]
+    found = trip_keys.fingerprint_disagreements(spark, _stored_trips(spark, tmp_path, rows))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(2, 2, 1), (3, 2, 2)]
+    assert "Join LeftSemi" in _plan(found).partition("Expand")[2]
