@@ -26,23 +26,29 @@ def _count_if(cond) -> F.Column:
 def duplicate_trips_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeats within each file and rows already present in an earlier file.
 
-    Rows are compared on all 18 trip columns, null matching null. The first
-    aggregation collapses identical rows per file (a hot row value costs one
-    row per task); the earliest file of each row value is then found over
-    groups that hold at most one row per file.
+    Rows are compared on all 18 trip columns, null matching null. Equal rows have equal
+    hashes, so rows whose hash occurs once are only counted, and tasks keep no table of
+    whole rows that hardly ever repeat. Of the others, the first aggregation collapses
+    identical rows per file (a hot row value costs one row per task); the earliest file of
+    each row value is then found over groups that hold at most one row per file.
     """
     t = yellow_trips(spark, root)
-    per_value = t.groupBy(*YELLOW_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    hashed = t.withColumn("_hash", F.xxhash64(*YELLOW_COLUMNS))
+    shared = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    per_value = (hashed.join(shared, "_hash", "left_semi")
+                       .groupBy(*YELLOW_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n")))
     w = Window.partitionBy(*YELLOW_COLUMNS)
     with_first = per_value.withColumn("_first_file", F.min("source_file").over(w))
-    return (with_first.groupBy("source_file")
-                      .agg(F.sum("_n").alias("row_count"),
-                           F.count(F.lit(1)).alias("distinct_rows"),
-                           F.sum(F.when(F.col("_first_file") < F.col("source_file"), F.col("_n"))
-                                  .otherwise(0)).alias("rows_seen_earlier"))
-                      .select("source_file", "row_count", "distinct_rows",
-                              (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
-                              F.col("rows_seen_earlier").cast("long").alias("rows_seen_earlier")))
+    seen_earlier = F.when(F.col("_first_file") < F.col("source_file"), F.col("_n")).otherwise(0)
+    counts = (t.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+               .withColumns({"repeated_rows": F.lit(0).cast("long"), "rows_seen_earlier": F.lit(0).cast("long")}))
+    repeats = with_first.groupBy("source_file").agg(
+        F.lit(0).cast("long").alias("row_count"), F.sum(F.col("_n") - 1).alias("repeated_rows"),
+        F.sum(seen_earlier).alias("rows_seen_earlier"))
+    return (counts.unionByName(repeats).groupBy("source_file")
+                  .agg(*[F.sum(c).alias(c) for c in ("row_count", "repeated_rows", "rows_seen_earlier")])
+                  .select("source_file", "row_count", (F.col("row_count") - F.col("repeated_rows")).alias("distinct_rows"),
+                          "repeated_rows", "rows_seen_earlier"))
 
 
 def late_rows_by_file(spark: SparkSession, root: str) -> DataFrame:

@@ -66,3 +66,11 @@ def test_only_trips_with_other_fares_are_compared_by_both_keys(spark, tmp_path):
     found = trip_keys.fingerprint_disagreements(spark, _stored_trips(spark, tmp_path, rows))
     assert sorted(tuple(r)[1:] for r in found.collect()) == [(2, 2, 1), (3, 2, 2)]
     assert "Join LeftSemi" in _plan(found).partition("Expand")[2]
+
+
+def test_only_trips_with_a_shared_hash_are_compared_whole(spark, tmp_path):
+    rows = [("a", 1, 5.0), ("a", 1, 5.0), ("b", 1, 5.0), ("b", 1, 6.0), ("a", 2, None), ("b", 2, None),
+            ("b", 3, 0.0), ("b", 3, -0.0), ("c", 4, 1.0)]
+    found = audits.duplicate_trips_by_file(spark, _stored_trips(spark, tmp_path, rows))
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 3, 2, 1, 0), ("b", 5, 4, 1, 2), ("c", 1, 1, 0, 0)]
+    assert "Join LeftSemi" in _plan(found).partition("Window")[2]
