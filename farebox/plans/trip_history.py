@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from farebox.functions.fingerprint import with_row_key_hex
 from farebox.functions.money import cents_to_amount, sum_cents
 from farebox.operators.joins import bounded_broadcast
+from farebox.plans.loads import file_ranks
 from farebox.plans.trip_keys import TRIP_FINGERPRINT_HEX_SQL
 from farebox.plans.trip_tables import TRIP_KEY
-from farebox.session import table_folder
+from farebox.session import run_folder, table_folder
 from farebox.sinks.versions import current_table, publish_table
 from farebox.sources.tables import green_trips, landed_files, yellow_trips
 
@@ -89,21 +90,45 @@ def revenue_restatement_history(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- withdrawing a file
 
-def _first_rows(rows: DataFrame) -> DataFrame:
-    """Rows that stand in the first file, by name, that holds their key."""
-    first = rows.groupBy(F.col(KEY).alias("_key")).agg(F.min("source_file").alias("_first"))
-    return rows.join(first, (F.col(KEY) == F.col("_key")) & (F.col("source_file") == F.col("_first")), "left_semi")
+def keys_in_several_files(rows: DataFrame) -> DataFrame:
+    """``_key`` of the rows that stand in more than one file, and the first of these files by name.
+
+    Files are compared by number, which keeps the grouping small and free of sorting. The
+    keys are written once, as each step of a withdrawal reads them.
+    """
+    spark = rows.sparkSession
+    files = file_ranks(spark, sorted(r[0] for r in rows.select("source_file").distinct().collect() if r[0] is not None))
+    ranked = rows.select(KEY, "source_file").join(F.broadcast(files), F.col("source_file") == F.col("filename"))
+    several = ranked.groupBy(F.col(KEY).alias("_key")).agg(F.min("rank").alias("rank"), F.max("rank").alias("_last"))
+    found = several.where(F.col("rank") < F.col("_last")).join(F.broadcast(files), "rank").select("_key", F.col("filename").alias("_first"))
+    path = run_folder(spark, "keys_in_several_files")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def _first_rows(rows: DataFrame, several: DataFrame) -> DataFrame:
+    """Rows that stand in the first file, by name, that holds their key.
+
+    Most keys stand in one file only, so whole rows are not moved unless the other keys are many.
+    """
+    later = (F.col(KEY) == F.col("_key")) & (F.col("source_file") > F.col("_first"))
+    return rows.where(F.col("source_file").isNotNull()).join(bounded_broadcast(several), later, "left_anti")
 
 
-def withdraw_file(stored: DataFrame, delivered: DataFrame, file_name: str) -> DataFrame:
+def withdraw_file(stored: DataFrame, delivered: DataFrame, file_name: str, several: DataFrame | None = None) -> DataFrame:
     """``stored`` without the rows of a file, and with the later rows that it had kept out.
 
-    Only keys that the withdrawn file had brought can return, so of ``delivered``, all files'
-    rows with their keys, no others are compared.
+    Only keys that the withdrawn file had brought and that stand in another file too can
+    return, so of ``delivered``, all files' rows with their keys, no others are compared.
+    ``several`` are the ``keys_in_several_files`` of ``delivered``, if known.
     """
-    own = stored.where(F.col("source_file") == file_name).select(KEY)
-    skipped = delivered.where(F.col("source_file") != file_name).join(own, KEY, "left_semi")
-    return stored.where(F.col("source_file") != file_name).unionByName(_first_rows(skipped))
+    several = keys_in_several_files(delivered) if several is None else several
+    own = (several.select(F.col("_key").alias(KEY))
+           .join(stored.where(F.col("source_file") == file_name).select(KEY), KEY, "left_semi"))
+    skipped = delivered.where(F.col("source_file") != file_name).join(bounded_broadcast(own), KEY, "left_semi")
+    first = skipped.groupBy(F.col(KEY).alias("_key")).agg(F.min("source_file").alias("_first"))
+    returned = skipped.join(first, (F.col(KEY) == F.col("_key")) & (F.col("source_file") == F.col("_first")), "left_semi")
+    return stored.where(F.col("source_file") != file_name).unionByName(returned)
 
 
 def withdraw_trip_file(spark: SparkSession, root: str, file_name: str = "yellow_tripdata_2019-03.parquet",
@@ -115,8 +140,9 @@ def withdraw_trip_file(spark: SparkSession, root: str, file_name: str = "yellow_
     """
     path = table_path or table_folder(spark, "loaded_yellow_trips")
     delivered = with_row_key_hex(yellow_trips(spark, root), "yellow")
-    publish_table(_first_rows(delivered), path)
-    return publish_table(withdraw_file(current_table(spark, path, delivered.schema), delivered, file_name), path)
+    several = keys_in_several_files(delivered)
+    publish_table(_first_rows(delivered, several), path)
+    return publish_table(withdraw_file(current_table(spark, path, delivered.schema), delivered, file_name, several), path)
 
 
 # ---------------------------------------------------------------- the same answers in SQL (DuckDB), for tests

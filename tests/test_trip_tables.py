@@ -74,3 +74,18 @@ def test_only_trips_with_a_shared_hash_are_compared_whole(spark, tmp_path):
     found = audits.duplicate_trips_by_file(spark, _stored_trips(spark, tmp_path, rows))
     assert sorted(tuple(r) for r in found.collect()) == [("a", 3, 2, 1, 0), ("b", 5, 4, 1, 2), ("c", 1, 1, 0, 0)]
     assert "Join LeftSemi" in _plan(found).partition("Window")[2]
+
+
+def test_a_withdrawn_file_moves_no_whole_rows_of_other_keys(spark):
+    # Made-up keys: k1 stands in three files, k2 twice in one, k3 in the last two.
+    rows = spark.createDataFrame([("k1", "a"), ("k1", "b"), ("k1", "c"), ("k2", "b"), ("k2", "b"), ("k3", "b"), ("k3", "c")],
+                                 "unique_row_id string, source_file string")
+    several = trip_history.keys_in_several_files(rows)
+    assert sorted(tuple(r) for r in several.collect()) == [("k1", "a"), ("k3", "b")]
+    stored = trip_history._first_rows(rows, several)
+    assert sorted(tuple(r) for r in stored.collect()) == [("k1", "a"), ("k2", "b"), ("k2", "b"), ("k3", "b")]
+    assert "hashpartitioning" not in stored._jdf.queryExecution().executedPlan().toString()
+    left = trip_history.withdraw_file(stored, rows, "b", several)
+    assert sorted(tuple(r) for r in left.collect()) == [("k1", "a"), ("k3", "c")]
+    left = trip_history.withdraw_file(stored, rows, "a")
+    assert sorted(tuple(r) for r in left.collect()) == [("k1", "b"), ("k2", "b"), ("k2", "b"), ("k3", "b")]
