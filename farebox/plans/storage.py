@@ -20,7 +20,7 @@ from farebox.functions.time_parts import in_days
 from farebox.session import run_folder, table_folder
 from farebox.sinks.tables import (read_back, read_jdbc, replace_partitions, replace_table, safe_name,
                                   write_jdbc)
-from farebox.sinks.versions import publish_table
+from farebox.sinks.versions import newest_files, publish_table
 from farebox.sources.tables import table_path, yellow_trips
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,10 @@ def external_to_native_trips(spark: SparkSession, root: str, external: str = "ye
     """Register the yellow files as an external table, copy it to a native one, compare counts."""
     spark.sql(f"DROP TABLE IF EXISTS {safe_name(external)}")
     spark.catalog.createTable(safe_name(external), path=table_path(root, "yellow_trips"), source="parquet")
-    copy = publish_table(spark.table(safe_name(external)), table_folder(spark, safe_name(native)))
+    folder = table_folder(spark, safe_name(native))
+    publish_table(spark.table(safe_name(external)), folder)
     spark.sql(f"DROP TABLE IF EXISTS {safe_name(native)}")
-    spark.catalog.createTable(safe_name(native), path=copy.inputFiles()[0].rpartition("/")[0], source="parquet")
+    spark.catalog.createTable(safe_name(native), path=folder, source="parquet", **newest_files(spark, folder))
     counts = {}
     for name in (external, native):
         row = spark.table(safe_name(name)).agg(F.count(F.lit(1)).alias("rows"),
