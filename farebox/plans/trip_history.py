@@ -90,6 +90,14 @@ def revenue_restatement_history(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- withdrawing a file
 
+def _written_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table of this run, for steps that would each find them again."""
+    spark = rows.sparkSession
+    path = run_folder(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def keys_in_several_files(rows: DataFrame) -> DataFrame:
     """``_key`` of the rows that stand in more than one file, and the first of these files by name.
 
@@ -101,9 +109,7 @@ def keys_in_several_files(rows: DataFrame) -> DataFrame:
     ranked = rows.select(KEY, "source_file").join(F.broadcast(files), F.col("source_file") == F.col("filename"))
     several = ranked.groupBy(F.col(KEY).alias("_key")).agg(F.min("rank").alias("rank"), F.max("rank").alias("_last"))
     found = several.where(F.col("rank") < F.col("_last")).join(F.broadcast(files), "rank").select("_key", F.col("filename").alias("_first"))
-    path = run_folder(spark, "keys_in_several_files")
-    found.write.parquet(path)
-    return spark.read.schema(found.schema).parquet(path)
+    return _written_once(found, "keys_in_several_files")
 
 
 def _first_rows(rows: DataFrame, several: DataFrame) -> DataFrame:
@@ -120,12 +126,13 @@ def withdraw_file(stored: DataFrame, delivered: DataFrame, file_name: str, sever
 
     Only keys that the withdrawn file had brought and that stand in another file too can
     return, so of ``delivered``, all files' rows with their keys, no others are compared.
+    These rows are few, so they are written once instead of reading all files twice.
     ``several`` are the ``keys_in_several_files`` of ``delivered``, if known.
     """
     several = keys_in_several_files(delivered) if several is None else several
-    own = (several.select(F.col("_key").alias(KEY))
-           .join(stored.where(F.col("source_file") == file_name).select(KEY), KEY, "left_semi"))
-    skipped = delivered.where(F.col("source_file") != file_name).join(bounded_broadcast(own), KEY, "left_semi")
+    brought = stored.where(F.col("source_file") == file_name).select(KEY)
+    own = _written_once(brought.join(bounded_broadcast(several), F.col(KEY) == F.col("_key"), "left_semi").distinct(), "withdrawn_keys")
+    skipped = _written_once(delivered.where(F.col("source_file") != file_name).join(bounded_broadcast(own), KEY, "left_semi"), "skipped_rows")
     first = skipped.groupBy(F.col(KEY).alias("_key")).agg(F.min("source_file").alias("_first"))
     returned = skipped.join(first, (F.col(KEY) == F.col("_key")) & (F.col("source_file") == F.col("_first")), "left_semi")
     return stored.where(F.col("source_file") != file_name).unionByName(returned)

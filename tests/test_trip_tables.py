@@ -89,3 +89,16 @@ def test_a_withdrawn_file_moves_no_whole_rows_of_other_keys(spark):
     assert sorted(tuple(r) for r in left.collect()) == [("k1", "a"), ("k3", "c")]
     left = trip_history.withdraw_file(stored, rows, "a")
     assert sorted(tuple(r) for r in left.collect()) == [("k1", "b"), ("k2", "b"), ("k2", "b"), ("k3", "b")]
+
+
+def test_a_withdrawal_reads_the_delivered_rows_once(spark, tmp_path):
+    # Made-up keys: k1 stands twice in b and in c, k2 in b only; two rows lack a key or a file.
+    rows = [("k1", "a"), ("k1", "b"), ("k1", "b"), ("k1", "c"), ("k2", "b"), (None, "a"), (None, "b"), ("k3", None)]
+    spark.createDataFrame(rows, "unique_row_id string, source_file string").write.parquet(f"{tmp_path}/delivered")
+    delivered = spark.read.parquet(f"{tmp_path}/delivered")
+    stored = trip_history._first_rows(delivered, trip_history.keys_in_several_files(delivered)).localCheckpoint()
+    left = trip_history.withdraw_file(stored, delivered, "a")
+    assert sorted(map(str, map(tuple, left.collect()))) == ["('k1', 'b')", "('k1', 'b')", "('k2', 'b')", "(None, 'b')"]
+    assert left.inputFiles() and not any("/delivered/" in name for name in left.inputFiles())
+    again = trip_history.withdraw_file(left.localCheckpoint(), delivered, "a")
+    assert again.exceptAll(left).isEmpty() and again.count() == 4
