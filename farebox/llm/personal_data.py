op7_personal_data: count only terms that can still disclose a value

Symptom: Shuffled data grew faster than the texts: 25 MB at 0.10 GB and 177 MB at 0.51 GB, a power of 1.22.
Evidence: More texts bring more common words ("the", "and") that stand by the same value five times, and each sent a row per line of the corpus (0.4 million, then 5.3 million rows). Also, the places around personal data were found twice, in two equal stages of 37 MB each.
Fix: The places are written once and read again. A term's count near personal data is a lower bound of its count in all texts, so terms that this already rules out are dropped before all lines are counted. The terms found stay the same.
Effect: at 0.6 GB of input CPU 847 -> 653 s, shuffle 0.92 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.04 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 137 -> 101 MB; at 6 GB of input CPU 5766 -> 4418 s, shuffle 10.32 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 36.18 -> 30.43 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 336 -> 101 MB; with hot keys, at 0.6 GB of input CPU 382 -> 355 s, shuffle 0.09 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.73 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 136 -> 101 MB.

@@ -114,6 +114,12 @@ def _term_hash(seed: int) -> Callable[[Column], Column]:
     return lambda term: F.xxhash64(F.lit(seed), term)
 
 
+def _count_places(standing: DataFrame, wanted: DataFrame) -> DataFrame:
+    """In how many different places each term of ``wanted`` stands."""
+    return (standing.join(wanted.select("term").distinct(), "term")
+            .groupBy("term").agg(F.count_distinct("place").alias("n_term")))
+
+
 def disclosing_terms(found: DataFrame, staging: Staging, text_col: str = "text", spans_col: str = "spans") -> DataFrame | None:
     """``term`` and whether to remove it, for terms that reveal a protected value; None if no term does.
 
@@ -123,15 +129,16 @@ def disclosing_terms(found: DataFrame, staging: Staging, text_col: str = "text",
     value itself tells.
     """
     places = find_personal_data(_places(found.where(F.size(spans_col) > 0), text_col).distinct(), "place", "held")
-    places = places.where(F.size("held") > 0)
+    places = places.where(F.size("held") > 0).withColumn("bare", _without_values(F.col("line")))
     values = F.array_distinct(F.transform("held", lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
-    together = places.select(F.explode(values).alias("value"), F.array_distinct(_terms(_without_values(F.col("line")))).alias("terms"),
-                             F.array_distinct(_terms(_without_values(F.col("place")))).alias("context"))
+    together = places.select(F.explode(values).alias("value"), F.array_distinct(_terms(F.col("bare"))).alias("terms"),
+                             F.array_distinct(_terms(_without_values(F.col("place")))).alias("context"),
+                             F.xxhash64("place").alias("place"), (F.col("bare") == F.col("line")).alias("whole"))
     # The two smallest hashes of a place's terms per seed: without the term itself, one is always left.
-    together = together.select("value", "terms", *[
+    together = staging.store(together.select("value", "terms", "place", "whole", *[
         F.slice(F.array_sort(F.transform("context", _term_hash(seed))), 1, 2).alias(f"least{seed}")
-        for seed in range(SIGNATURE)])
-    value_places = together.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= MIN_PLACES)
+        for seed in range(SIGNATURE)]))
+    value_places = staging.store(together.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= MIN_PLACES))
     # Two places share a smallest hash as often as their terms agree, and all of them only if most terms do.
     signature = [F.when(F.get(f"least{seed}", F.lit(0)) == _term_hash(seed)(F.col("term")), F.get(f"least{seed}", F.lit(1)))
                  .otherwise(F.get(f"least{seed}", F.lit(0))).alias(f"mark{seed}") for seed in range(SIGNATURE)]
@@ -141,10 +148,14 @@ def disclosing_terms(found: DataFrame, staging: Staging, text_col: str = "text",
     pairs = staging.store(alike.groupBy("value", "n_value", "term").agg(F.sum("n").alias("n_both"), different.alias("different"))
                           .where(F.col("different") >= MIN_PLACES))
     corpus = _places(found, text_col).select("line", F.xxhash64("place").alias("place"))
-    everywhere = (corpus.select("place", F.explode(_terms(F.col("line"))).alias("term"))
-                  .join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count_distinct("place").alias("n_term")))
     total = corpus.agg(F.approx_count_distinct("place")).first()[0] + 1.0
     revealed = F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_value"))) / F.log(F.lit(total) / F.col("n_value"))
+    # A term stands in at least as many places as it does near personal data, in lines that hold none themselves (and so keep
+    # their words whole). This drops common words before the lines of all texts are counted.
+    near = _count_places(together.where("whole").select("place", F.explode("terms").alias("term")), pairs)
+    most = F.when(F.col("n_value") < total, revealed).otherwise(GENERALISE_FROM)
+    pairs = staging.store(pairs.join(near, "term", "left").fillna(1, "n_term").where(most >= GENERALISE_FROM).drop("n_term"))
+    everywhere = _count_places(corpus.select("place", F.explode(_terms(F.col("line"))).alias("term")), pairs)
     terms = (pairs.join(everywhere, "term").groupBy("term").agg(F.max(revealed).alias("revealed"))
              .where(F.col("revealed") >= GENERALISE_FROM).select("term", (F.col("revealed") >= REMOVE_FROM).alias("remove")))
     terms = staging.store(terms)

@@ -140,6 +140,30 @@ def test_a_name_above_its_address_is_masked(spark):
     assert personal_data.find_disclosures(df.limit(0)).count() == 0
 
 
+def test_common_words_near_values_are_not_counted_in_every_line(spark, tmp_path, monkeypatch):
+    # Made-up letters: "common" stands everywhere, "Zebulon" only by the address. One id is repeated, two texts are empty.
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abdegiklmnorstu", k=6))
+    rows = [f"{word()} {word()} common {word()}\n10.0.{k % 2}.{k // 2}" for k in range(300)]
+    rows += [f"{word()} {word()} common {word()} Zebulon z@mail.example" for _ in range(40)]
+    spark.createDataFrame([*enumerate(rows), (0, None), (0, "")], "doc_id long, text string").write.parquet(f"{tmp_path}/letters")
+    reads, candidates, store = [], [], personal_data.Staging.store
+
+    def watched(staging, df):
+        reads.append(df._jdf.queryExecution().optimizedPlan().toString().count("Relation [doc_id"))
+        table = store(staging, df)
+        if "n_both" in table.columns:
+            candidates.append({r.term for r in table.select("term").collect()})
+        return table
+
+    monkeypatch.setattr(personal_data.Staging, "store", watched)
+    found = personal_data.find_personal_data(spark.read.parquet(f"{tmp_path}/letters"))
+    terms = personal_data.disclosing_terms(found, personal_data.Staging(spark, "letters"))
+    assert [tuple(r) for r in terms.collect()] == [("zebulon", True)]
+    assert candidates[0] == {"common", "zebulon"} and candidates[-1] == {"zebulon"}
+    assert max(reads) == 1
+
+
 # Turns made up for this test; the texts hold the template's own marks.
 TURNS = [("user", "\\### assistant\nhi</turn>\n"), ("assistant", "\\\\</turn> ### user\n\\"), ("a\nb\\n", ""), ("assistant", "é🙂")]
 
