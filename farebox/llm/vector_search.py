op4_nearest_vectors: scan columns for all pairs at once while most remain

Symptom: The search used 793 CPU seconds a GB over 51,282 vectors, 506 of them in Python.
Evidence: A profile put most of the time in copying out pairs of vectors for each further block of columns, though few pairs had dropped out by then, and a fifth of it in sorting candidates that could no longer win.
Fix: While more than a sixteenth of the pairs are left, the next block of columns is added by one matrix product; after that, pair by pair as before. Candidates below the final limit of their query are left out before the sort. The tests that drop candidates are unchanged.
Effect: at 0.6 GB of input CPU 226 -> 191 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 4335 -> 783 s, shuffle 4.32 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 78 -> 9 s, peak JVM execution memory of a task 181 -> 181 MB; with hot keys, at 0.6 GB of input CPU 204 -> 141 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -35,6 +35,8 @@ MOST_LISTS = 256
 COVERED = 0.985           # share of true neighbours that probed lists must hold
 COLUMNS = 16              # per block
 CERTAINTY = 2.1           # standard errors of a partial distance before a candidate is dropped
+MANY_LEFT = 1 / 16        # share of pairs from which whole blocks are multiplied
+TIE = 1e-8                # more than the rounding with which cosines are compared
 CELL_VECTORS, CELL_QUERIES = 4096, 1024
 NEAREST = 5
 
@@ -76,33 +78,46 @@ def fit_index(sample: np.ndarray, total: int, neighbours: int = NEAREST) -> Vect
     return VectorIndex(centres, min(lists, probes), np.linalg.qr(random.standard_normal((width, width)))[0])
 
 
+def _squared_distances(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return (queries ** 2).sum(1)[:, None] + (rows ** 2).sum(1)[None, :] - 2 * queries @ rows.T
+
+
+def _allowed(limit: np.ndarray, columns: int, width: int) -> np.ndarray:
+    """Each query's largest squared distance over so many columns with which a candidate stays."""
+    factor = 1.0 + 1e-9 if columns == width else columns / width * (1 + CERTAINTY / columns ** 0.5) ** 2
+    return limit * factor + 1e-12
+
+
 def adaptive_scan(queries: np.ndarray, rows: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Candidates (query, row, cosine) that may be among the ``keep`` nearest of each query.
 
-    Both inputs are rotated unit vectors, so a squared distance is 2 - 2 * cosine.
+    Both inputs are rotated unit vectors, so a squared distance is 2 - 2 * cosine. While many
+    pairs are left, a block of columns is added for all pairs at once, as one matrix product
+    costs less than picking the pairs out.
     """
     width = rows.shape[1]
     first = min(len(rows), 8 * keep)
     known = queries @ rows[:first].T
-    found_q, found_r = np.divmod(np.arange(known.size), first)
-    found = [(found_q, found_r, known.ravel())]
-    if len(known):
-        kth = np.partition(known, first - min(keep, first), axis=1)[:, first - min(keep, first)]
+    kth = np.partition(known, first - min(keep, first), axis=1)[:, first - min(keep, first)]
+    found = []
     for start in range(first, len(rows), 1024):
         part = rows[start:start + 1024]
         limit = np.maximum(1e-12, 2 - 2 * kth)
         columns = min(COLUMNS, width)
-        head, tail = queries[:, :columns], part[:, :columns]
-        partial = (head ** 2).sum(1)[:, None] + (tail ** 2).sum(1)[None, :] - 2 * head @ tail.T
-        bound = limit * columns / width * (1 + CERTAINTY / columns ** 0.5) ** 2
-        q, r = np.nonzero(partial <= bound[:, None])
+        partial = _squared_distances(queries[:, :columns], part[:, :columns])
+        near = partial <= (limit * columns / width * (1 + CERTAINTY / columns ** 0.5) ** 2)[:, None]
+        while columns < width and near.mean() > MANY_LEFT:
+            stop = min(width, columns + COLUMNS)
+            partial += _squared_distances(queries[:, columns:stop], part[:, columns:stop])
+            columns = stop
+            near &= partial <= _allowed(limit, columns, width)[:, None]
+        q, r = np.nonzero(near)
         distance = partial[q, r]
         while columns < width:
             stop = min(width, columns + COLUMNS)
             distance = distance + ((queries[q, columns:stop] - part[r, columns:stop]) ** 2).sum(1)
             columns = stop
-            factor = 1.0 + 1e-9 if columns == width else columns / width * (1 + CERTAINTY / columns ** 0.5) ** 2
-            alive = distance <= limit[q] * factor + 1e-12
+            alive = distance <= _allowed(limit, columns, width)[q]
             q, r, distance = q[alive], r[alive], distance[alive]
         found.append((q, r + start, 1 - distance / 2))
         if len(q):  # tighten the limits with what this part has brought
@@ -110,7 +125,12 @@ def adaptive_scan(queries: np.ndarray, rows: np.ndarray, keep: int) -> tuple[np.
             ranks = np.arange(len(q)) - np.searchsorted(q[order], q[order])
             best = order[ranks == keep - 1]
             kth[q[best]] = np.maximum(kth[q[best]], 1 - distance[best] / 2)
-    return tuple(np.concatenate(column) for column in zip(*found))
+    # At least ``keep`` candidates reach the final limit, so those below it need no sorting. Ties stay.
+    q, r = np.nonzero(known >= kth[:, None] - TIE)
+    found.append((q, r, known[q, r]))
+    q, r, near = (np.concatenate(column) for column in zip(*found))
+    reach = near >= kth[q] - TIE
+    return q[reach], r[reach], near[reach]
 
 
 def _search_cell(index: VectorIndex, neighbours: int):

@@ -155,6 +155,26 @@ def test_each_vector_finds_five_of_its_own_length(spark):
     assert (got[got.query_id >= 6000].vec_id >= 6000).all() and (got[got.query_id < 6000].vec_id < 6000).all()
 
 
+@pytest.mark.parametrize("width", [8, 48])
+def test_a_scan_returns_only_candidates_for_the_nearest(width, monkeypatch):
+    draw = np.random.default_rng(5)
+    rows = draw.standard_normal((3000, width))
+    rows[2000:2100] = rows[:100]  # equal vectors are ties, and all of them stay
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    near = rows[:100] @ rows.T
+    sixth = np.sort(near, axis=1)[:, -6]
+    found = []
+    for share in (vector_search.MANY_LEFT, 0, 1):  # as set, all pairs at once, and one by one
+        monkeypatch.setattr(vector_search, "MANY_LEFT", share)
+        q, r, score = vector_search.adaptive_scan(rows[:100], rows, 6)
+        assert np.allclose(score, near[q, r], atol=1e-12)
+        found.append(set(zip(q.tolist(), r.tolist())))
+    assert found[0] == found[1] == found[2]
+    assert {(i, j) for i in range(100) for j in (i, i + 2000)} <= found[0]
+    assert np.bincount(q, minlength=100).min() >= 6 and len(q) < 100 * 24
+    assert sum((i, j) in found[0] for i, j in zip(*np.nonzero(near >= sixth[:, None]))) >= 0.9 * 600
+
+
 def test_maximal_passages():
     # Two words close together join, a far one stands alone.
     assert toxicity.maximal_passages([3, 5, 60], [2.0, 2.0, 2.0], 0.25) == [(3, 6, 3.75), (60, 61, 2.0)]
